@@ -58,36 +58,48 @@ def mean_rates(rates: DataFrame, grain: str | int) -> DataFrame:
     )
 
 
-def legs_with_rates(
-    trades: DataFrame, rates: DataFrame, grain: str | int, base: str = BASE_CURRENCY
+def leg_rows(trades: DataFrame, grain: str | int) -> DataFrame:
+    """Valid trades as one-trade legs: bucket_s, currency, price_sum, n."""
+    return valid_trades(trades).select(
+        bucket_start("epoch_s", grain).alias("bucket_s"),
+        "currency",
+        F.col("price").alias("price_sum"),
+        F.lit(1).cast("long").alias("n"),
+    )
+
+
+def rate_legs(
+    legs: DataFrame, rates: DataFrame, grain: str | int, base: str = BASE_CURRENCY
 ) -> DataFrame:
-    """Trade legs with the bucket's mean rate of their currency.
+    """Legs (bucket_s, currency, price_sum, n; one row per trade or already
+    summed) with the bucket's mean quoted rate of their currency.
 
     Columns: bucket_s, currency, price_sum, n, rate.  ``rate`` is 1 for the
     base currency and null when the currency has no quote in the bucket.
-    One aggregation over the union of trades and quotes; see module notes.
+    One aggregation over the union of legs and quotes; see module notes.
     """
-    t = valid_trades(trades).select(
-        bucket_start("epoch_s", grain).alias("bucket_s"),
-        "currency",
-        F.col("price").alias("p"),
-        _null_double().alias("r"),
-    )
-    q = valid_rates(rates).select(
+    quotes = valid_rates(rates).select(
         bucket_start("epoch_s", grain).alias("bucket_s"),
         "currency",
-        _null_double().alias("p"),
+        _null_double().alias("price_sum"),
+        F.lit(None).cast("long").alias("n"),
         F.col("ratio").alias("r"),
     )
-    both = t.unionByName(q).groupBy("bucket_s", "currency").agg(
-        F.sum("p").alias("price_sum"),
-        F.count("p").alias("n"),
-        F.avg("r").alias("quoted_rate"),
+    both = (
+        legs.select("bucket_s", "currency", "price_sum", "n", _null_double().alias("r"))
+        .unionByName(quotes)
+        .groupBy("bucket_s", "currency")
+        .agg(F.sum("price_sum").alias("price_sum"), F.sum("n").alias("n"), F.avg("r").alias("quoted_rate"))
     )
     rate = F.when(F.col("currency") == F.lit(base), F.lit(1.0)).otherwise(F.col("quoted_rate"))
-    return both.where(F.col("n") > 0).select(
-        "bucket_s", "currency", "price_sum", "n", rate.alias("rate")
-    )
+    return both.where(F.col("n") > 0).select("bucket_s", "currency", "price_sum", "n", rate.alias("rate"))
+
+
+def legs_with_rates(
+    trades: DataFrame, rates: DataFrame, grain: str | int, base: str = BASE_CURRENCY
+) -> DataFrame:
+    """Trade legs per bucket and currency with the bucket's mean rate."""
+    return rate_legs(leg_rows(trades, grain), rates, grain, base)
 
 
 def convert_legs(legs: DataFrame) -> DataFrame:

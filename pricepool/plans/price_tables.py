@@ -60,14 +60,27 @@ def minute_price_table(
     Columns: bucket, dominance_pct, market_cap, price.
     """
     legs = legs_with_rates(trades, rates, grain)
+    return minute_table_from_legs(legs, dominance, caps, missing_rate, grain)
+
+
+def minute_table_from_legs(
+    legs: DataFrame,
+    dominance: DataFrame,
+    caps: DataFrame,
+    missing_rate: str = "zero",
+    grain: str | int = "minute",
+) -> DataFrame:
+    """The minute table from rated legs (bucket_s, currency, price_sum, n,
+    rate) and the indicator points; one row per bucket with a dominance
+    reading."""
     dom = dominance.where(F.col("epoch_s").isNotNull() & F.col("percent").isNotNull()).select(
-        bucket_start("epoch_s", grain).alias("bucket_s"), _null_double().alias("num"), _null_long().alias("n"), _null_long().alias("n_rated"),
-        F.col("percent").alias("pct"), _null_double().alias("cap"),
+        bucket_start("epoch_s", grain).alias("bucket_s"), _null_double().alias("num"), _null_long().alias("n"),
+        _null_long().alias("n_rated"), F.col("percent").alias("pct"), _null_double().alias("cap"),
         _null_double().alias("pct_total"), _null_double().alias("cap_total"), _null_long().alias("pairs"),
     )
     cap = caps.where(F.col("epoch_s").isNotNull() & F.col("cap").isNotNull()).select(
-        bucket_start("epoch_s", grain).alias("bucket_s"), _null_double().alias("num"), _null_long().alias("n"), _null_long().alias("n_rated"),
-        _null_double().alias("pct"), F.col("cap").alias("cap"),
+        bucket_start("epoch_s", grain).alias("bucket_s"), _null_double().alias("num"), _null_long().alias("n"),
+        _null_long().alias("n_rated"), _null_double().alias("pct"), F.col("cap").alias("cap"),
         _null_double().alias("pct_total"), _null_double().alias("cap_total"), _null_long().alias("pairs"),
     )
     rows = _terms(legs).unionByName(dom).unionByName(cap)
