@@ -80,4 +80,4 @@ FROM trades t GROUP BY venue"""
 
 FEED_INVALID_MESSAGES_SQL = """
 SELECT msg_seq, received_at, value FROM feed_messages
-WHERE NOT (coalesce(json_valid(value), false) AND json_type(value) = 'OBJECT')"""
+WHERE NOT coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false)"""

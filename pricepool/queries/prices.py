@@ -173,7 +173,11 @@ _TRADE_BUCKETS = """
 
 _RATE_BUCKETS = """
   SELECT epoch_s - epoch_s % {g} AS b, currency, avg(ratio) AS rate, count(*) AS quotes
-  FROM fx_rates WHERE ratio IS NOT NULL GROUP BY 1, 2"""
+  FROM {src} WHERE ratio IS NOT NULL GROUP BY 1, 2"""
+
+
+def rate_buckets_sql(g: int, src: str = "fx_rates") -> str:
+    return _RATE_BUCKETS.format(g=g, src=src)
 
 _LEGS = """
   SELECT t.b, t.currency, sum(t.price) AS price_sum, count(*) AS n
@@ -185,8 +189,9 @@ _RATED_LEGS = """
   FROM ({legs}) l LEFT JOIN ({rates}) r ON l.b = r.b AND l.currency = r.currency"""
 
 
-def _rated_legs(g: int) -> str:
-    return _RATED_LEGS.format(legs=_LEGS.format(t=_TRADE_BUCKETS.format(g=g)), rates=_RATE_BUCKETS.format(g=g))
+def _rated_legs(g: int, rates_src: str = "fx_rates", trades_src: str = "trades") -> str:
+    trades = _TRADE_BUCKETS.format(g=g).replace("FROM trades", f"FROM {trades_src}")
+    return _RATED_LEGS.format(legs=_LEGS.format(t=trades), rates=rate_buckets_sql(g, rates_src))
 
 
 MINUTE_TRADE_LEGS_SQL = f"""
@@ -202,10 +207,10 @@ SELECT make_timestamp(b * 1000000) AS bucket, venue, currency, sum(price) AS pri
 FROM ({_TRADE_BUCKETS.format(g=60)}) GROUP BY b, venue, currency"""
 
 MINUTE_MEAN_RATES_SQL = f"""
-SELECT make_timestamp(b * 1000000) AS bucket, currency, rate, quotes FROM ({_RATE_BUCKETS.format(g=60)})"""
+SELECT make_timestamp(b * 1000000) AS bucket, currency, rate, quotes FROM ({rate_buckets_sql(60)})"""
 
 HOURLY_MEAN_RATES_SQL = f"""
-SELECT make_timestamp(b * 1000000) AS bucket, currency, rate, quotes FROM ({_RATE_BUCKETS.format(g=3600)})"""
+SELECT make_timestamp(b * 1000000) AS bucket, currency, rate, quotes FROM ({rate_buckets_sql(3600)})"""
 
 MINUTE_USD_LEGS_SQL = f"""
 SELECT make_timestamp(b * 1000000) AS bucket, currency, price_sum, n, rate, price_sum * rate AS usd_sum
@@ -231,7 +236,7 @@ SELECT make_timestamp(v.b * 1000000) AS bucket, v.venue, v.n,
        v.price_sum / v.n * (CASE WHEN v.currency = 'USD' THEN 1.0 ELSE r.rate END) AS usd_price
 FROM (SELECT b, venue, currency, sum(price) AS price_sum, count(*) AS n
       FROM ({_TRADE_BUCKETS.format(g=60)}) GROUP BY 1, 2, 3) v
-LEFT JOIN ({_RATE_BUCKETS.format(g=60)}) r ON v.b = r.b AND v.currency = r.currency"""
+LEFT JOIN ({rate_buckets_sql(60)}) r ON v.b = r.b AND v.currency = r.currency"""
 
 
 def _pooled_sql(g: int) -> str:
@@ -263,22 +268,26 @@ SELECT make_timestamp((epoch_s - epoch_s % 3600) * 1000000) AS bucket,
 FROM ({PAIRED_INDICATOR_POINTS_SQL}) GROUP BY epoch_s - epoch_s % 3600"""
 
 
-def _minute_table_sql(price_expr: str) -> str:
+def minute_table_sql(
+    price_expr: str = "coalesce(p.num, 0) / p.n", rates_src: str = "fx_rates", dom_src: str = "dominance",
+    cap_src: str = "market_caps", ctes: str = "", trades_src: str = "trades",
+) -> str:
+    """The minute table as SQL; sources are table or CTE names."""
     return f"""
-WITH legs AS ({_rated_legs(60)}),
+WITH {ctes}legs AS ({_rated_legs(60, rates_src, trades_src)}),
 p AS (SELECT b, sum(price_sum * rate) AS num, sum(n) AS n,
              sum(CASE WHEN rate IS NOT NULL THEN n ELSE 0 END) AS n_rated
       FROM legs GROUP BY b),
 d AS (SELECT epoch_s - epoch_s % 60 AS b, avg(percent) AS dominance_pct
-      FROM dominance WHERE percent IS NOT NULL GROUP BY 1),
+      FROM {dom_src} WHERE percent IS NOT NULL GROUP BY 1),
 c AS (SELECT epoch_s - epoch_s % 60 AS b, avg(cap) AS market_cap
-      FROM market_caps WHERE cap IS NOT NULL GROUP BY 1)
+      FROM {cap_src} WHERE cap IS NOT NULL GROUP BY 1)
 SELECT make_timestamp(d.b * 1000000) AS bucket, d.dominance_pct, c.market_cap, {price_expr} AS price
 FROM d LEFT JOIN c ON d.b = c.b LEFT JOIN p ON d.b = p.b"""
 
 
-MINUTE_PRICE_TABLE_SQL = _minute_table_sql("coalesce(p.num, 0) / p.n")
-MINUTE_PRICE_TABLE_EXCLUDE_SQL = _minute_table_sql(
+MINUTE_PRICE_TABLE_SQL = minute_table_sql("coalesce(p.num, 0) / p.n")
+MINUTE_PRICE_TABLE_EXCLUDE_SQL = minute_table_sql(
     "CASE WHEN p.n_rated > 0 THEN p.num / p.n_rated END")
 PRICE_TABLE_PREVIEW_SQL = f"SELECT * FROM ({MINUTE_PRICE_TABLE_SQL}) ORDER BY bucket LIMIT 20"
 
@@ -291,12 +300,13 @@ _LATEST = """
 LATEST_TRADES_PER_CURRENCY_SQL = _LATEST.format(n=10000)
 
 
-def _hourly_table_sql(price_expr: str, rates: str) -> str:
+def hourly_table_sql(price_expr: str, rates: str, ctes: str = "") -> str:
+    """The hourly table as SQL; ``rates`` is a subquery of hourly rate buckets."""
     kept = _LATEST.format(n=10000)
     trades_b = f"""SELECT CAST(floor(epoch_s) AS BIGINT) - CAST(floor(epoch_s) AS BIGINT) % 3600 AS b,
                           currency, price FROM ({kept})"""
     return f"""
-WITH legs AS (SELECT b, currency, sum(price) AS price_sum, count(*) AS n FROM ({trades_b}) GROUP BY 1, 2),
+WITH {ctes}legs AS (SELECT b, currency, sum(price) AS price_sum, count(*) AS n FROM ({trades_b}) GROUP BY 1, 2),
 r AS ({rates}),
 rl AS (SELECT l.b, l.price_sum, l.n, CASE WHEN l.currency = 'USD' THEN 1.0 ELSE r.rate END AS rate
        FROM legs l LEFT JOIN r ON l.b = r.b AND l.currency = r.currency),
@@ -309,6 +319,6 @@ SELECT make_timestamp(p.b * 1000000) AS bucket, {price_expr} AS price, i.dominan
 FROM p LEFT JOIN i ON p.b = i.b"""
 
 
-HOURLY_PRICE_TABLE_SQL = _hourly_table_sql("coalesce(p.num, 0) / p.n", _RATE_BUCKETS.format(g=3600))
-HOURLY_PRICE_TABLE_EXCLUDE_SQL = _hourly_table_sql(
-    "CASE WHEN p.n_rated > 0 THEN p.num / p.n_rated END", _RATE_BUCKETS.format(g=3600))
+HOURLY_PRICE_TABLE_SQL = hourly_table_sql("coalesce(p.num, 0) / p.n", rate_buckets_sql(3600))
+HOURLY_PRICE_TABLE_EXCLUDE_SQL = hourly_table_sql(
+    "CASE WHEN p.n_rated > 0 THEN p.num / p.n_rated END", rate_buckets_sql(3600))

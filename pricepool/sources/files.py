@@ -114,7 +114,7 @@ def scan_headered_shards(spark: SparkSession, paths: str | Sequence[str]) -> Dat
     by one task, which is how a header stays attached to its lines; keep
     shards to a modest size (the cleaning itself is fully parallel).
     """
-    files = spark.read.option("wholetext", True).text(paths if isinstance(paths, str) else list(paths))
+    files = spark.read.text(paths if isinstance(paths, str) else list(paths), wholetext=True)
     lines = files.select(
         F.col("_metadata.file_name").alias("shard"),
         F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n").alias("ls"),
