@@ -111,9 +111,9 @@ def test_tail_matches_sorted_offset(spark, odd_dir, k):
     pdf = read_table(spark, odd_dir, "price_history").toPandas()
     exp = pdf.sort_values(["time_label", "dominance_pct", "market_cap", "price"], na_position="first").iloc[k:]
     norm = lambda v: None if v is None or (isinstance(v, float) and math.isnan(v)) else v
-    a = sorted((r.ts.strftime("%Y-%m-%d %H:%M"), norm(r.dominance_pct), norm(r.market_cap), norm(r.price)) for r in got)
-    e = sorted((t, norm(d), norm(c), norm(p)) for t, d, c, p in exp.itertuples(index=False))
-    key = lambda r: tuple((v is None, v) for v in r)
+    a = [(r.ts.strftime("%Y-%m-%d %H:%M"), norm(r.dominance_pct), norm(r.market_cap), norm(r.price)) for r in got]
+    e = [(t, norm(d), norm(c), norm(p)) for t, d, c, p in exp.itertuples(index=False)]
+    key = lambda r: tuple((v is None, "" if v is None else v) for v in r)
     assert sorted(a, key=key) == sorted(e, key=key)
 
 
