@@ -186,6 +186,20 @@ def venue_usd_price(trades: DataFrame, rates: DataFrame, grain: str | int, base:
     )
 
 
+def venue_price_spread(venue_prices: DataFrame) -> DataFrame:
+    """Per bucket, how far apart the venues' converted mean prices are:
+    bucket_s, venues, min_usd_price, max_usd_price, spread.  Venues without a
+    rate in the bucket are left out; buckets with no priced venue give no row.
+    The input has one row per (bucket, venue), so this is a second, small
+    aggregation."""
+    priced = venue_prices.where(F.col("usd_price").isNotNull())
+    return priced.groupBy("bucket_s").agg(
+        F.count(F.lit(1)).alias("venues"),
+        F.min("usd_price").alias("min_usd_price"),
+        F.max("usd_price").alias("max_usd_price"),
+    ).withColumn("spread", F.col("max_usd_price") - F.col("min_usd_price"))
+
+
 def with_bucket_ts(df: DataFrame, name: str = "bucket") -> DataFrame:
     """Replace the long ``bucket_s`` key with a ``bucket`` timestamp, first."""
     rest = [c for c in df.columns if c != "bucket_s"]

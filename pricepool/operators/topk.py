@@ -15,45 +15,74 @@ from pyspark.sql import functions as F
 from pricepool.functions.time import bucket_start
 
 
+def _cut(rows: DataFrame, group: str, key: Column, n: int, before_col: str | None = None) -> DataFrame:
+    """Per group, the oldest ``key`` value that still holds one of the n
+    newest rows.
+
+    ``rows`` are the rows inside the parent cut bucket (or all rows); each
+    may carry in ``before_col`` how many rows of its group are newer than
+    that bucket.  Rows are counted per (group, key) and a newer-first running
+    total is taken over those counts (one row per key value, not per row).
+    Returns group, _cut (the key value) and _before (rows strictly newer than
+    the cut key, in the whole group).
+    """
+    if before_col is None:
+        rows = rows.withColumn("_pb", F.lit(0).cast("long"))
+        before_col = "_pb"
+    counts = rows.groupBy(group, key.alias("_k")).agg(
+        F.count(F.lit(1)).alias("_c"), F.first(before_col).alias("_prev")
+    )
+    newer_first = Window.partitionBy(group).orderBy(F.col("_k").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    kept = counts.withColumn("_newer", F.sum("_c").over(newer_first) - F.col("_c")).where(
+        F.col("_newer") < F.lit(n) - F.col("_prev")
+    )
+    return kept.groupBy(group).agg(
+        F.min("_k").alias("_cut"), F.max("_newer").alias("_nw"), F.first("_prev").alias("_prev")
+    ).select(group, "_cut", (F.col("_prev") + F.col("_nw")).alias("_before"))
+
+
 def latest_n(
     df: DataFrame,
     n: int,
     group: str,
     time_col: str,
     tie_order: Sequence[Column] = (),
-    grain: str | int = "minute",
 ) -> DataFrame:
-    """Per ``group``, the ``n`` rows with the latest ``time_col``.
-
-    Ties order by ``tie_order``.  Exact repeated rows are separate rows.
+    """Per ``group``, the ``n`` rows with the latest ``time_col`` (epoch
+    seconds, fractional allowed).  Ties order by ``tie_order``.  Exact
+    repeated rows are separate rows.
 
-    Plan: count rows per (group, bucket); a running count from the newest
-    bucket gives, per group, the oldest bucket that can still hold one of the
-    n newest rows.  Only rows from that bucket on are ranked, so the final
-    window sees about n rows per group plus one bucket, not the whole group.
-    The cut table has one row per group.
+    No group is sorted whole.  The cut is found in three steps, each a count
+    per time bucket and a running total over those counts: first the minute
+    holding the n-th newest row, then the second inside it, then the exact
+    time inside that second.  Rows newer than the exact cut time are kept
+    as they are; only rows sharing that one time are ranked by the ties.
+    The rows from the cut minute on (about n rows plus one minute) are
+    checkpointed once, so the finer steps do not rescan the input.
     """
     if n < 0:
         raise ValueError("n must not be negative")
-    b = bucket_start(time_col, grain)
-    counts = df.groupBy(group, b.alias("_b")).agg(F.count(F.lit(1)).alias("_c"))
-    newer_first = Window.partitionBy(group).orderBy(F.col("_b").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    cut = (
-        counts.withColumn("_before", F.sum("_c").over(newer_first) - F.col("_c"))
-        .where(F.col("_before") < F.lit(n))
-        .groupBy(group)
-        .agg(F.min("_b").alias("_cut"))
-    )
-    near = df.join(cut, group, "inner").where(b >= F.col("_cut")).drop("_cut")
-    order = Window.partitionBy(group).orderBy(F.col(time_col).desc(), *tie_order)
-    return (
-        near.withColumn("_rn", F.row_number().over(order))
-        .where(F.col("_rn") <= F.lit(n))
-        .drop("_rn")
-        .select(*df.columns)
+    t = F.col(time_col)
+    minute = bucket_start(t, "minute")
+    second = bucket_start(t, 1)
+    c0 = _cut(df, group, minute, n).withColumnsRenamed({"_cut": "_m", "_before": "_b0"})
+    candidates = df.join(c0, group, "inner").where(minute >= F.col("_m")).checkpoint(eager=True)
+    c1 = _cut(candidates.where(minute == F.col("_m")), group, second, n, "_b0").withColumnsRenamed(
+        {"_cut": "_s", "_before": "_b1"})
+    with_s = candidates.join(c1, group, "inner")
+    c2 = _cut(with_s.where(second == F.col("_s")), group, t, n, "_b1").withColumnsRenamed(
+        {"_cut": "_e", "_before": "_b2"})
+    at_cut = candidates.join(c2, group, "inner")
+    newer = at_cut.where(t > F.col("_e"))
+    order = list(tie_order) or [F.lit(1)]
+    tied = (
+        at_cut.where(t == F.col("_e"))
+        .withColumn("_rn", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+        .where(F.col("_rn") <= F.lit(n) - F.col("_b2"))
     )
+    return newer.select(*df.columns).unionByName(tied.select(*df.columns))
 
 
 def _crossing(counts: DataFrame, key: str, k: int) -> tuple | None:

@@ -79,7 +79,8 @@ class MinuteStore:
             return
         no_legs = self.spark.createDataFrame(
             [], "bucket_s long, currency string, price_sum double, n long, rate double")
-        replace_partitions(self._table(no_legs, self.dominance, self.caps), self.table_path, ["day"])
+        replace_partitions(
+            self._table(no_legs, self.dominance, self.caps), self.table_path, ["day"], bounded=True)
 
     def merge(self, batch_id: str | int, trades: DataFrame) -> list[dt.date]:
         """Merge one batch of trades; returns the UTC days recomputed."""
@@ -87,7 +88,7 @@ class MinuteStore:
         tag = _batch_tag(batch_id)
         legs = trade_legs(trades, "minute").withColumns(
             {"day": _day_of(F.col("bucket_s")), "batch": F.lit(tag)})
-        replace_partitions(legs, self.legs_path, ["day", "batch"])
+        replace_partitions(legs, self.legs_path, ["day", "batch"], bounded=True)
         stored = self.spark.read.parquet(self.legs_path)
         days = sorted(
             r[0] for r in stored.where(F.col("batch") == F.lit(tag)).select("day").distinct().collect()
@@ -101,7 +102,7 @@ class MinuteStore:
         )
         rated = rate_legs(day_legs, _on_days(self.rates, days), "minute")
         table = self._table(rated, _on_days(self.dominance, days), _on_days(self.caps, days))
-        replace_partitions(table.where(F.col("day").isin(days)), self.table_path, ["day"])
+        replace_partitions(table.where(F.col("day").isin(days)), self.table_path, ["day"], bounded=True)
         return days
 
     def read(self) -> DataFrame:

@@ -79,5 +79,5 @@ SELECT venue, max(currency) AS currency, count(*) AS rows,
 FROM trades t GROUP BY venue"""
 
 FEED_INVALID_MESSAGES_SQL = """
-SELECT msg_seq, received_at, value FROM feed_messages
+SELECT msg_seq, CAST(received_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS received_at, value FROM feed_messages
 WHERE NOT coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false)"""

@@ -75,6 +75,12 @@ def venue_minute_usd_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.with_bucket_ts(L.venue_usd_price(trades, rates, "minute"))
 
 
+def venue_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per minute, the lowest and highest venue USD price and their spread."""
+    trades, rates = _inputs(spark, data_dir, "trades", "fx_rates")
+    return L.with_bucket_ts(L.venue_price_spread(L.venue_usd_price(trades, rates, "minute")))
+
+
 # --- pooled prices ----------------------------------------------------------
 
 def minute_pooled_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,3 +328,8 @@ FROM p LEFT JOIN i ON p.b = i.b"""
 HOURLY_PRICE_TABLE_SQL = hourly_table_sql("coalesce(p.num, 0) / p.n", rate_buckets_sql(3600))
 HOURLY_PRICE_TABLE_EXCLUDE_SQL = hourly_table_sql(
     "CASE WHEN p.n_rated > 0 THEN p.num / p.n_rated END", rate_buckets_sql(3600))
+
+VENUE_PRICE_SPREAD_SQL = f"""
+SELECT bucket, count(*) AS venues, min(usd_price) AS min_usd_price, max(usd_price) AS max_usd_price,
+       max(usd_price) - min(usd_price) AS spread
+FROM ({VENUE_MINUTE_USD_PRICE_SQL}) WHERE usd_price IS NOT NULL GROUP BY bucket"""

@@ -18,11 +18,20 @@ def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+def replace_partitions(
+    df: DataFrame, path: str, partition_cols: Sequence[str], bounded: bool = False
+) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the
     partitions it holds rows for (dynamic partition overwrite); all other
     partitions of the table stay as they are.  Rewriting the same rows is
-    idempotent."""
+    idempotent.
+
+    ``bounded=True`` promises that each partition holds few rows (for
+    example one row per minute of a day); each is then written as one file
+    by one task instead of one file per upstream task.
+    """
+    if bounded:
+        df = df.repartition(*partition_cols)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -125,6 +125,6 @@ def run_feed_trades(
             stored = spark.read.parquet(trades_path).where(
                 F.col("day").isin(days) & (F.col("product_id") == F.lit(minute_product)))
             per_minute = minute_prices(stored).withColumn("day", F.to_date("bucket"))
-            replace_partitions(per_minute, minutes_path, ["day"])
+            replace_partitions(per_minute, minutes_path, ["day"], bounded=True)
 
     run_available(messages.writeStream.foreachBatch(each_batch), checkpoint)

@@ -15,6 +15,7 @@ CASES = [
     (Q.currency_leg_matrix, Q.CURRENCY_LEG_MATRIX_SQL),
     (Q.unrated_trade_minutes, Q.UNRATED_TRADE_MINUTES_SQL),
     (Q.venue_minute_usd_price, Q.VENUE_MINUTE_USD_PRICE_SQL),
+    (Q.venue_price_spread, Q.VENUE_PRICE_SPREAD_SQL),
     (Q.minute_pooled_price, Q.MINUTE_POOLED_PRICE_SQL),
     (Q.hourly_pooled_price, Q.HOURLY_POOLED_PRICE_SQL),
     (Q.daily_pooled_price, Q.DAILY_POOLED_PRICE_SQL),
