@@ -49,10 +49,14 @@ def header_field(header: Column | str, line: Column | str, name: str) -> Column:
     Binding is by name, never by position, so shards with reordered columns
     read alike.  A name missing from the header gives null.
     """
-    names = F.split(_c(header), ",", -1)
-    values = F.split(_c(line), ",", -1)
-    pos = F.array_position(names, F.lit(name)).cast("int")
-    return F.get(values, pos - F.lit(1))
+    return field_by_name(F.split(_c(header), ",", -1), F.split(_c(line), ",", -1), name)
+
+
+def field_by_name(names: Column | str, values: Column | str, name: str) -> Column:
+    """The element of ``values`` at the position of ``name`` in ``names``
+    (both arrays of text); null when the name is absent."""
+    pos = F.array_position(_c(names), F.lit(name)).cast("int")
+    return F.get(_c(values), pos - F.lit(1))
 
 
 def epoch_ms_to_s(ms: Column | str, unit_per_second: int = 1000) -> Column:

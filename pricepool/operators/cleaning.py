@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricepool.functions.parse import decimal_number, header_field
+from pricepool.functions.parse import decimal_number, field_by_name
 from pricepool.functions.time import parse_utc_time, ts_to_epoch_decimal
 
 # The fields a trade needs, in the order they are checked.
@@ -20,16 +20,26 @@ TRADE_FIELDS = ("timestamp", "price", "amount")
 
 def bind_trade_fields(exports: DataFrame) -> DataFrame:
     """Add parsed ``_ts``, ``_price``, ``_amount`` (null when bad) and the
-    ``reason``: the first failing field, or null for a good line."""
-    ts = parse_utc_time(header_field("header", "line", "timestamp"))
-    price = decimal_number(header_field("header", "line", "price"))
-    amount = decimal_number(header_field("header", "line", "amount"))
+    ``reason``: the first failing field, or null for a good line.
+
+    Each field is parsed once, in its own projection; ``reason`` and the
+    outputs then read the parsed columns instead of parsing again.
+    """
+    split = exports.select(
+        "*", F.split("header", ",", -1).alias("_names"), F.split("line", ",", -1).alias("_values")
+    )
+    parsed = split.select(
+        *exports.columns,
+        parse_utc_time(field_by_name("_names", "_values", "timestamp")).alias("_ts"),
+        decimal_number(field_by_name("_names", "_values", "price")).alias("_price"),
+        decimal_number(field_by_name("_names", "_values", "amount")).alias("_amount"),
+    )
     reason = (
-        F.when(ts.isNull(), F.lit("timestamp"))
-        .when(price.isNull(), F.lit("price"))
-        .when(amount.isNull(), F.lit("amount"))
+        F.when(F.col("_ts").isNull(), F.lit("timestamp"))
+        .when(F.col("_price").isNull(), F.lit("price"))
+        .when(F.col("_amount").isNull(), F.lit("amount"))
     )
-    return exports.select("*", ts.alias("_ts"), price.alias("_price"), amount.alias("_amount"), reason.alias("reason"))
+    return parsed.withColumn("reason", reason)
 
 
 def _fail_on_bad(bound: DataFrame) -> Column:

@@ -65,3 +65,31 @@ def stream_minute_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "market_caps"), f"{work}/store", f"{work}/checkpoint",
     )
     return store.read()
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+_VALID = "coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END, false)"
+_NUM = "'^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$'"
+
+STREAM_MARKET_MESSAGES_SQL = f"""
+SELECT msg_seq, value FROM feed_messages
+WHERE CASE WHEN {_VALID} THEN value->>'$.product_id' = 'BTC-USD' ELSE false END"""
+
+_FEED_TRADES = f"""
+  SELECT DISTINCT product_id, trade_id, side, price, size, ts FROM (
+    SELECT value->>'$.type' AS type, value->>'$.product_id' AS product_id,
+           TRY_CAST(value->>'$.trade_id' AS BIGINT) AS trade_id, value->>'$.side' AS side,
+           CASE WHEN regexp_matches(value->>'$.price', {_NUM}) THEN TRY_CAST(value->>'$.price' AS DOUBLE) END AS price,
+           CASE WHEN regexp_matches(value->>'$.size', {_NUM}) THEN TRY_CAST(value->>'$.size' AS DOUBLE) END AS size,
+           CAST(TRY_CAST(value->>'$.time' AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) AS ts
+    FROM (SELECT CASE WHEN {_VALID} THEN value END AS value FROM feed_messages)
+    WHERE value IS NOT NULL)
+  WHERE type = 'match' AND product_id IS NOT NULL AND trade_id IS NOT NULL
+    AND price IS NOT NULL AND size IS NOT NULL AND ts IS NOT NULL"""
+
+STREAM_FEED_TRADES_SQL = _FEED_TRADES
+
+STREAM_FEED_MINUTE_PRICE_SQL = f"""
+SELECT date_trunc('minute', ts) AS bucket, count(*) AS trades, avg(price) AS price, sum(size) AS size
+FROM ({_FEED_TRADES}) WHERE product_id = 'BTC-USD' GROUP BY 1"""

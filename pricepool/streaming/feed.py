@@ -33,13 +33,18 @@ def _field(v: Column, path: str, type_: str) -> Column:
     return F.call_function("try_variant_get", v, F.lit(path), F.lit(type_))
 
 
+def _objects(messages: DataFrame) -> DataFrame:
+    """Messages that are one complete JSON object, with the parsed value in
+    ``_v`` (parsed once; fields are read from it)."""
+    parsed = messages.withColumn("_v", _parsed(F.col("value")))
+    return parsed.where(F.col("_v").isNotNull() & F.ltrim("value").startswith("{"))
+
+
 def product_messages(messages: DataFrame, products: Sequence[str] = ("BTC-USD",)) -> DataFrame:
     """Landed messages whose top-level product_id is one of ``products``
     (exact text), any type, value unchanged.  Columns: msg_seq, value."""
-    v = _parsed(F.col("value"))
-    pid = _field(v, "$.product_id", "string")
-    keep = json_object("value") & pid.isin(list(products))
-    return messages.where(keep).select("msg_seq", "value")
+    pid = _field(F.col("_v"), "$.product_id", "string")
+    return _objects(messages).where(pid.isin(list(products))).select("msg_seq", "value")
 
 
 def invalid_messages(messages: DataFrame) -> DataFrame:
@@ -47,18 +52,26 @@ def invalid_messages(messages: DataFrame) -> DataFrame:
     return messages.where(~json_object("value")).select("msg_seq", "received_at", "value")
 
 
+# Fields of a match message; prices and sizes arrive as decimal text.
+MATCH_SCHEMA = (
+    "struct<type string, product_id string, trade_id bigint, side string,"
+    " price string, size string, time string>"
+)
+
+
 def match_trades(messages: DataFrame) -> DataFrame:
     """Typed trades from ``match`` messages: product_id, trade_id, side,
-    price, size, ts (microseconds kept).  Not yet de-duplicated."""
-    v = _parsed(F.col("value"))
-    rows = messages.where(json_object("value")).select(
-        _field(v, "$.type", "string").alias("type"),
-        _field(v, "$.product_id", "string").alias("product_id"),
-        _field(v, "$.trade_id", "bigint").alias("trade_id"),
-        _field(v, "$.side", "string").alias("side"),
-        decimal_number(_field(v, "$.price", "string")).alias("price"),
-        decimal_number(_field(v, "$.size", "string")).alias("size"),
-        parse_utc_time(_field(v, "$.time", "string")).alias("ts"),
+    price, size, ts (microseconds kept).  Not yet de-duplicated.
+
+    Validity is checked once, then the fields are read by ``from_json``
+    with a fixed schema (one streaming parse per message).
+    """
+    fields = _objects(messages).select(F.from_json("value", MATCH_SCHEMA).alias("m")).select("m.*")
+    rows = fields.select(
+        "type", "product_id", "trade_id", "side",
+        decimal_number("price").alias("price"),
+        decimal_number("size").alias("size"),
+        parse_utc_time("time").alias("ts"),
     )
     need = ["product_id", "trade_id", "price", "size", "ts"]
     ok = F.col("type") == F.lit("match")
