@@ -265,3 +265,12 @@ SELECT shard, count(*) AS lines,
        count(*) - count(*) FILTER (WHERE ts IS NOT NULL AND price IS NOT NULL AND isfinite(price)
                                    AND amount IS NOT NULL AND isfinite(amount)) AS bad
 FROM ({_EXPORT_CHECKED}) GROUP BY shard"""
+
+MINUTE_PRICE_TABLE_WITH_EXPORTS_SQL = minute_table_sql(
+    trades_src="all_trades",
+    ctes=(
+        "all_trades AS (SELECT trade_id, venue, currency, epoch_s, price FROM trades "
+        "UNION ALL SELECT NULL, 'exports', 'USD', epoch_s, price "
+        f"FROM ({CLEAN_TRADE_EXPORTS_SQL})), "
+    ),
+)

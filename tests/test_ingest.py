@@ -36,6 +36,7 @@ CASES = [
     (Q.minute_price_table_from_history, Q.MINUTE_PRICE_TABLE_FROM_HISTORY_SQL),
     (Q.hourly_price_table_from_history, Q.HOURLY_PRICE_TABLE_FROM_HISTORY_SQL),
     (Q.end_to_end_minute_table, Q.END_TO_END_MINUTE_TABLE_SQL),
+    (Q.minute_price_table_with_exports, Q.MINUTE_PRICE_TABLE_WITH_EXPORTS_SQL),
     (Q.price_table_rerun, Q.PRICE_TABLE_RERUN_SQL),
     (A.validate_series_tables, A.VALIDATE_SERIES_TABLES_SQL),
     (A.trade_source_counts, A.TRADE_SOURCE_COUNTS_SQL),
