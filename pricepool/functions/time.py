@@ -79,3 +79,9 @@ def minute_label_to_ts(label: Column | str) -> Column:
 
 def minute_label_to_epoch(label: Column | str) -> Column:
     return F.unix_seconds(minute_label_to_ts(label))
+
+
+def hour_label_to_ts(label: Column | str) -> Column:
+    """A ``yyyy-MM-dd HH`` label read as a UTC hour."""
+    t = F.col(label) if isinstance(label, str) else label
+    return _try_cast_ts(F.concat(t, F.lit(":00:00Z")))

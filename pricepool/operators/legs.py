@@ -28,6 +28,20 @@ def _null_double() -> Column:
     return F.lit(None).cast("double")
 
 
+def union_venues(frames: Sequence[DataFrame]) -> DataFrame:
+    """Pool per-venue trade tables into one (UNION ALL: repeats are kept).
+
+    Columns are matched by name.  Venue and currency are ordinary columns
+    afterwards, so any number of venues costs one aggregation downstream.
+    """
+    if not frames:
+        raise ValueError("no tables to pool")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def valid_trades(trades: DataFrame) -> DataFrame:
     """Trades that can be priced: a time and a price are present."""
     return trades.where(F.col("epoch_s").isNotNull() & F.col("price").isNotNull())

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepool.functions.time import bucket_start
+from pricepool.session import checkpoint_root
 
 
 def _cut(rows: DataFrame, group: str, key: Column, n: int, before_col: str | None = None) -> DataFrame:
@@ -68,6 +69,7 @@ def latest_n(
     minute = bucket_start(t, "minute")
     second = bucket_start(t, 1)
     c0 = _cut(df, group, minute, n).withColumnsRenamed({"_cut": "_m", "_before": "_b0"})
+    checkpoint_root(df.sparkSession)
     candidates = df.join(c0, group, "inner").where(minute >= F.col("_m")).checkpoint(eager=True)
     c1 = _cut(candidates.where(minute == F.col("_m")), group, second, n, "_b0").withColumnsRenamed(
         {"_cut": "_s", "_before": "_b1"})
