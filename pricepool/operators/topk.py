@@ -40,8 +40,9 @@ def _cut(rows: DataFrame, group: str, key: Column, n: int, before_col: str | Non
         F.col("_newer") < F.lit(n) - F.col("_prev")
     )
     return kept.groupBy(group).agg(
-        F.min("_k").alias("_cut"), F.max("_newer").alias("_nw"), F.first("_prev").alias("_prev")
-    ).select(group, "_cut", (F.col("_prev") + F.col("_nw")).alias("_before"))
+        F.min("_k").alias("_cut"), F.max("_newer").alias("_nw"), F.first("_prev").alias("_prev"),
+        F.min_by(F.col("_c"), F.col("_k")).alias("_at_cut"),
+    ).select(group, "_cut", (F.col("_prev") + F.col("_nw")).alias("_before"), "_at_cut")
 
 
 def latest_n(
@@ -50,38 +51,46 @@ def latest_n(
     group: str,
     time_col: str,
     tie_order: Sequence[Column] = (),
+    rank_limit: int = 2_000_000,
 ) -> DataFrame:
     """Per ``group``, the ``n`` rows with the latest ``time_col`` (epoch
     seconds, fractional allowed).  Ties order by ``tie_order``.  Exact
     repeated rows are separate rows.
 
-    No group is sorted whole.  The cut is found in three steps, each a count
-    per time bucket and a running total over those counts: first the minute
-    holding the n-th newest row, then the second inside it, then the exact
-    time inside that second.  Rows newer than the exact cut time are kept
-    as they are; only rows sharing that one time are ranked by the ties.
-    The rows from the cut minute on (about n rows plus one minute) are
-    checkpointed once, so the finer steps do not rescan the input.
+    No group is sorted whole.  Rows are counted per (group, minute) and a
+    newer-first running total over those counts finds the minute holding the
+    n-th newest row.  When that minute holds at most ``rank_limit`` rows in
+    every group, the rows from it on (at most n + rank_limit per group) are
+    ranked directly.  Otherwise, as with a burst minute at large scale, the
+    cut is narrowed to the second and then the exact time inside it, and
+    only rows sharing that one time are ranked; the rows from the cut minute
+    on are checkpointed once so those steps do not rescan the input.
     """
     if n < 0:
         raise ValueError("n must not be negative")
     t = F.col(time_col)
     minute = bucket_start(t, "minute")
     second = bucket_start(t, 1)
+    order = [t.desc(), *tie_order]
     c0 = _cut(df, group, minute, n).withColumnsRenamed({"_cut": "_m", "_before": "_b0"})
+    widest = c0.agg(F.max("_at_cut")).first()[0]
+    candidates = df.join(c0.drop("_at_cut"), group, "inner").where(minute >= F.col("_m"))
+    if widest is None or widest <= rank_limit:
+        ranked = candidates.withColumn("_rn", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+        return ranked.where(F.col("_rn") <= F.lit(n)).select(*df.columns)
     checkpoint_root(df.sparkSession)
-    candidates = df.join(c0, group, "inner").where(minute >= F.col("_m")).checkpoint(eager=True)
+    candidates = candidates.checkpoint(eager=True)
     c1 = _cut(candidates.where(minute == F.col("_m")), group, second, n, "_b0").withColumnsRenamed(
-        {"_cut": "_s", "_before": "_b1"})
+        {"_cut": "_s", "_before": "_b1"}).drop("_at_cut")
     with_s = candidates.join(c1, group, "inner")
     c2 = _cut(with_s.where(second == F.col("_s")), group, t, n, "_b1").withColumnsRenamed(
-        {"_cut": "_e", "_before": "_b2"})
+        {"_cut": "_e", "_before": "_b2"}).drop("_at_cut")
     at_cut = candidates.join(c2, group, "inner")
     newer = at_cut.where(t > F.col("_e"))
-    order = list(tie_order) or [F.lit(1)]
+    ties = list(tie_order) or [F.lit(1)]
     tied = (
         at_cut.where(t == F.col("_e"))
-        .withColumn("_rn", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+        .withColumn("_rn", F.row_number().over(Window.partitionBy(group).orderBy(*ties)))
         .where(F.col("_rn") <= F.lit(n) - F.col("_b2"))
     )
     return newer.select(*df.columns).unionByName(tied.select(*df.columns))

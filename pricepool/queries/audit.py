@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricepool.functions.parse import json_object
 from pricepool.operators.audit import profile_series, venue_profile

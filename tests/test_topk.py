@@ -25,11 +25,14 @@ def _frame(spark, seed):
 
 @pytest.mark.parametrize("n", [0, 1, 7, 50, 140, 299, 330, 1000])
 @pytest.mark.parametrize("seed", [1, 2])
-def test_latest_n_matches_sort(spark, n, seed):
+@pytest.mark.parametrize("rank_limit", [0, 10_000])
+def test_latest_n_matches_sort(spark, n, seed, rank_limit):
     rows = _frame(spark, seed)
     df = spark.createDataFrame(rows, "currency string, venue string, trade_id long, epoch_s double").withColumn(
         "epoch_s", F.col("epoch_s").cast("decimal(20,6)"))
-    got = latest_n(df, n, "currency", "epoch_s", [F.col("venue").asc(), F.col("trade_id").desc()])
+    # rank_limit 0 forces the minute, second, exact-time cascade.
+    got = latest_n(df, n, "currency", "epoch_s", [F.col("venue").asc(), F.col("trade_id").desc()],
+                   rank_limit=rank_limit)
     pdf = pd.DataFrame(rows, columns=["currency", "venue", "trade_id", "epoch_s"])
     pdf["neg_id"] = -pdf["trade_id"]
     exp = (pdf.sort_values(["epoch_s", "venue", "neg_id"], ascending=[False, True, True])
