@@ -72,13 +72,15 @@ def latest_n(
     minute = bucket_start(t, "minute")
     second = bucket_start(t, 1)
     order = [t.desc(), *tie_order]
-    c0 = _cut(df, group, minute, n).withColumnsRenamed({"_cut": "_m", "_before": "_b0"})
+    checkpoint_root(df.sparkSession)
+    # One row per group; written once so the size check and the join below
+    # do not each rescan the input.
+    c0 = _cut(df, group, minute, n).withColumnsRenamed({"_cut": "_m", "_before": "_b0"}).checkpoint(eager=True)
     widest = c0.agg(F.max("_at_cut")).first()[0]
     candidates = df.join(c0.drop("_at_cut"), group, "inner").where(minute >= F.col("_m"))
     if widest is None or widest <= rank_limit:
         ranked = candidates.withColumn("_rn", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
         return ranked.where(F.col("_rn") <= F.lit(n)).select(*df.columns)
-    checkpoint_root(df.sparkSession)
     candidates = candidates.checkpoint(eager=True)
     c1 = _cut(candidates.where(minute == F.col("_m")), group, second, n, "_b0").withColumnsRenamed(
         {"_cut": "_s", "_before": "_b1"}).drop("_at_cut")
