@@ -98,8 +98,9 @@ def latest_n(
     return newer.select(*df.columns).unionByName(tied.select(*df.columns))
 
 
-def _crossing(counts: DataFrame, key: str, k: int) -> tuple | None:
-    """The (key, rows before it) where the running count first exceeds k.
+def _crossing(counts: DataFrame, key: str, k: int, with_count: bool = False) -> tuple | None:
+    """The (key, rows before it[, rows at it]) where the running count first
+    exceeds k.
 
     ``counts`` is a small per-bucket table; its running sum is computed by
     Spark and only the single crossing row reaches the driver.
@@ -109,10 +110,42 @@ def _crossing(counts: DataFrame, key: str, k: int) -> tuple | None:
         counts.withColumn("_upto", F.sum("_c").over(w))
         .where(F.col("_upto") > F.lit(k))
         .orderBy(key)
-        .select(key, (F.col("_upto") - F.col("_c")).alias("_before"))
+        .select(key, (F.col("_upto") - F.col("_c")).alias("_before"), "_c")
         .first()
     )
-    return None if row is None else (row[0], row[1])
+    if row is None:
+        return None
+    return (row[0], row[1], row[2]) if with_count else (row[0], row[1])
+
+
+def _drop_leading(rows: DataFrame, order: Sequence[Column], skip: int, parts: int) -> DataFrame:
+    """``rows`` in ``order`` with the first ``skip`` left out, without
+    ranking them in one task.
+
+    Range partitioning on the order spreads even one huge group over
+    ``parts`` tasks; each partition is sorted, its rows are numbered in
+    place, and per-partition counts (one number per partition) give each
+    partition's offset.  The sorted rows are checkpointed so the counting
+    pass and the final pass see the same partitions.
+    """
+    checkpoint_root(rows.sparkSession)
+    placed = (
+        rows.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    counts = sorted(tuple(r) for r in placed.groupBy("_pid").agg(F.count(F.lit(1))).collect())
+    offsets, total = {}, 0
+    for pid, c in counts:
+        offsets[pid] = total
+        total += c
+    start = F.lit(0)
+    for pid, off in offsets.items():
+        start = F.when(F.col("_pid") == F.lit(pid), F.lit(off)).otherwise(start)
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    return placed.where(start + local >= F.lit(skip)).drop("_pid", "_mid")
 
 
 def skip_first(
@@ -121,14 +154,16 @@ def skip_first(
     label: str,
     tie_order: Sequence[Column],
     coarse: Column | None = None,
+    rank_limit: int = 2_000_000,
 ) -> DataFrame:
     """Rows of ``df`` ordered by ``label`` then ``tie_order``, first k skipped.
 
     ``label`` must sort in time order (for example ``yyyy-MM-dd HH:mm``);
     ``coarse`` groups labels into larger buckets (default: the first 10
     characters, a day).  Only the day and the label holding the cut are
-    counted in detail, and only that label's rows are ranked.  The result is
-    empty when there are at most k rows.
+    counted in detail, and only that label's rows are ordered: in one task
+    when it holds at most ``rank_limit`` rows, else range-partitioned over
+    many tasks.  The result is empty when there are at most k rows.
     """
     if k <= 0:
         return df
@@ -140,14 +175,17 @@ def skip_first(
     day, before_day = day_cut
     in_day = df.where(coarse == F.lit(day))
     label_counts = in_day.groupBy(F.col(label).alias("_l")).agg(F.count(F.lit(1)).alias("_c"))
-    label_cut = _crossing(label_counts, "_l", k - before_day)
-    cut_label, before_label = label_cut
+    cut_label, before_label, label_rows = _crossing(label_counts, "_l", k - before_day, with_count=True)
     skip_in_label = k - before_day - before_label
     later = df.where(F.col(label) > F.lit(cut_label))
-    at_cut = (
-        df.where(F.col(label) == F.lit(cut_label))
-        .withColumn("_rn", F.row_number().over(Window.orderBy(*tie_order)))
-        .where(F.col("_rn") > F.lit(skip_in_label))
-        .drop("_rn")
-    )
-    return at_cut.unionByName(later)
+    at_label = df.where(F.col(label) == F.lit(cut_label))
+    if label_rows > rank_limit:
+        parts = max(2, -(-label_rows // max(rank_limit, 1)))
+        at_cut = _drop_leading(at_label, tie_order, skip_in_label, parts)
+    else:
+        at_cut = (
+            at_label.withColumn("_rn", F.row_number().over(Window.orderBy(*tie_order)))
+            .where(F.col("_rn") > F.lit(skip_in_label))
+            .drop("_rn")
+        )
+    return at_cut.select(*df.columns).unionByName(later)

@@ -106,8 +106,16 @@ def test_split_is_independent_of_partitioning(spark, sf_mid):
 
 
 @pytest.mark.parametrize("k", [0, 1, 57, 500, 1285, 1286, 5000])
-def test_tail_matches_sorted_offset(spark, odd_dir, k):
-    got = Q.price_series_tail(spark, odd_dir, skip=k).collect()
+@pytest.mark.parametrize("rank_limit", [0, 2_000_000])
+def test_tail_matches_sorted_offset(spark, odd_dir, k, rank_limit):
+    # rank_limit 0 spreads the cut label over range partitions.
+    from pricepool.operators.topk import skip_first
+
+    history = read_table(spark, odd_dir, "price_history")
+    ties = [F.col(c).asc_nulls_first() for c in ("dominance_pct", "market_cap", "price")]
+    tail = skip_first(history, k, "time_label", ties, rank_limit=rank_limit)
+    got = tail.select(F.to_timestamp("time_label", "yyyy-MM-dd HH:mm").alias("ts"),
+                      "dominance_pct", "market_cap", "price").collect()
     pdf = read_table(spark, odd_dir, "price_history").toPandas()
     exp = pdf.sort_values(["time_label", "dominance_pct", "market_cap", "price"], na_position="first").iloc[k:]
     norm = lambda v: None if v is None or (isinstance(v, float) and math.isnan(v)) else v
