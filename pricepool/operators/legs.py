@@ -182,6 +182,29 @@ def unrated_legs(legs: DataFrame, base: str = BASE_CURRENCY) -> DataFrame:
     )
 
 
+def rate_coverage(minute_legs: DataFrame, grain: str | int = "hour", base: str = BASE_CURRENCY) -> DataFrame:
+    """How much of each non-base currency's trading had no quote, per bucket.
+
+    ``minute_legs`` are rated minute legs (``legs_with_rates`` at minute
+    grain).  Columns: bucket_s, currency, traded_minutes, unrated_minutes,
+    trades, unrated_trades, unrated_share (unrated trades over trades).
+    These are the trades a zero-for-missing price counts in its denominator
+    only.
+    """
+    unrated = F.col("rate").isNull()
+    return (
+        minute_legs.where(F.col("currency") != F.lit(base))
+        .groupBy(bucket_start("bucket_s", grain).alias("bucket_s"), "currency")
+        .agg(
+            F.count(F.lit(1)).alias("traded_minutes"),
+            F.sum(F.when(unrated, 1).otherwise(0)).cast("long").alias("unrated_minutes"),
+            F.sum("n").alias("trades"),
+            F.sum(F.when(unrated, F.col("n")).otherwise(0)).cast("long").alias("unrated_trades"),
+        )
+        .withColumn("unrated_share", F.col("unrated_trades") / F.col("trades"))
+    )
+
+
 def venue_usd_price(trades: DataFrame, rates: DataFrame, grain: str | int, base: str = BASE_CURRENCY) -> DataFrame:
     """Mean trade price per venue and bucket, converted with the bucket's mean
     rate of the venue's currency.  Columns: bucket_s, venue, n, rate, usd_price.

@@ -81,6 +81,12 @@ def venue_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.with_bucket_ts(L.venue_price_spread(L.venue_usd_price(trades, rates, "minute")))
 
 
+def hourly_rate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour and non-USD currency, the minutes and trades without a quote."""
+    trades, rates = _inputs(spark, data_dir, "trades", "fx_rates")
+    return L.with_bucket_ts(L.rate_coverage(L.legs_with_rates(trades, rates, "minute"), "hour"))
+
+
 # --- pooled prices ----------------------------------------------------------
 
 def minute_pooled_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,3 +339,12 @@ VENUE_PRICE_SPREAD_SQL = f"""
 SELECT bucket, count(*) AS venues, min(usd_price) AS min_usd_price, max(usd_price) AS max_usd_price,
        max(usd_price) - min(usd_price) AS spread
 FROM ({VENUE_MINUTE_USD_PRICE_SQL}) WHERE usd_price IS NOT NULL GROUP BY bucket"""
+
+HOURLY_RATE_COVERAGE_SQL = f"""
+SELECT make_timestamp((b - b % 3600) * 1000000) AS bucket, currency,
+       count(*) AS traded_minutes,
+       count(*) FILTER (WHERE rate IS NULL) AS unrated_minutes,
+       sum(n) AS trades,
+       coalesce(sum(n) FILTER (WHERE rate IS NULL), 0) AS unrated_trades,
+       coalesce(sum(n) FILTER (WHERE rate IS NULL), 0) / sum(n) AS unrated_share
+FROM ({_rated_legs(60)}) WHERE currency <> 'USD' GROUP BY b - b % 3600, currency"""
