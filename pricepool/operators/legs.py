@@ -237,6 +237,28 @@ def venue_price_spread(venue_prices: DataFrame) -> DataFrame:
     ).withColumn("spread", F.col("max_usd_price") - F.col("min_usd_price"))
 
 
+def venue_price_outliers(
+    venue_prices: DataFrame, pooled: DataFrame, tolerance: float = 0.01
+) -> DataFrame:
+    """Each venue's converted mean price against the bucket's pooled price.
+
+    ``venue_prices``: bucket_s, venue, usd_price (from ``venue_usd_price``);
+    ``pooled``: bucket_s, price.  Columns: bucket_s, venue, usd_price,
+    pooled_price, deviation (usd_price / pooled_price - 1) and outlier
+    (|deviation| > tolerance).  Venues without a rate and buckets without a
+    pooled price give no row.  Both sides are already one row per key, so
+    the join is between two small aggregates.
+    """
+    v = venue_prices.where(F.col("usd_price").isNotNull()).select("bucket_s", "venue", "usd_price")
+    p = pooled.where(F.col("price").isNotNull() & (F.col("price") != 0)).select(
+        "bucket_s", F.col("price").alias("pooled_price"))
+    dev = F.col("usd_price") / F.col("pooled_price") - F.lit(1.0)
+    return v.join(p, "bucket_s", "inner").select(
+        "bucket_s", "venue", "usd_price", "pooled_price", dev.alias("deviation"),
+        (F.abs(dev) > F.lit(tolerance)).alias("outlier"),
+    )
+
+
 def with_bucket_ts(df: DataFrame, name: str = "bucket") -> DataFrame:
     """Replace the long ``bucket_s`` key with a ``bucket`` timestamp, first."""
     rest = [c for c in df.columns if c != "bucket_s"]

@@ -87,6 +87,15 @@ def hourly_rate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.with_bucket_ts(L.rate_coverage(L.legs_with_rates(trades, rates, "minute"), "hour"))
 
 
+def venue_price_outliers(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
+    """Per minute and venue, the deviation from the pooled minute price
+    (unquoted currencies left out of the pool) and whether it exceeds 1%."""
+    trades, rates = _inputs(spark, data_dir, "trades", "fx_rates")
+    venues = L.venue_usd_price(trades, rates, "minute")
+    pooled = L.pooled_price(L.legs_with_rates(trades, rates, "minute"), missing_rate="exclude")
+    return L.with_bucket_ts(L.venue_price_outliers(venues, pooled, tolerance))
+
+
 # --- pooled prices ----------------------------------------------------------
 
 def minute_pooled_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,3 +357,12 @@ SELECT make_timestamp((b - b % 3600) * 1000000) AS bucket, currency,
        coalesce(sum(n) FILTER (WHERE rate IS NULL), 0) AS unrated_trades,
        coalesce(sum(n) FILTER (WHERE rate IS NULL), 0) / sum(n) AS unrated_share
 FROM ({_rated_legs(60)}) WHERE currency <> 'USD' GROUP BY b - b % 3600, currency"""
+
+VENUE_PRICE_OUTLIERS_SQL = f"""
+SELECT v.bucket, v.venue, v.usd_price, p.price AS pooled_price,
+       v.usd_price / p.price - 1 AS deviation, abs(v.usd_price / p.price - 1) > 0.01 AS outlier
+FROM ({VENUE_MINUTE_USD_PRICE_SQL}) v
+JOIN (SELECT make_timestamp(b * 1000000) AS bucket,
+             sum(price_sum * rate) / sum(CASE WHEN rate IS NOT NULL THEN n END) AS price
+      FROM ({_rated_legs(60)}) GROUP BY b) p ON v.bucket = p.bucket
+WHERE v.usd_price IS NOT NULL AND p.price IS NOT NULL AND p.price <> 0"""

@@ -4,13 +4,34 @@ so far is processed; the returned DataFrame reads the job's sink."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pricepool.operators import legs as L
 
 from pricepool.session import new_work_dir, use_utc
 from pricepool.sources.tables import read_table
 from pricepool.streaming import feed, ingest
+from pricepool.queries.prices import MINUTE_POOLED_PRICE_SQL
 from pricepool.streaming.sources import table_stream
 
 
+def feed_vs_pooled_minute_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per minute, the feed's BTC-USD mean match price (each trade once)
+    beside the pooled USD minute price of the trade exports, and the
+    difference.  Only minutes with both give a row."""
+    use_utc(spark)
+    msgs = read_table(spark, data_dir, "feed_messages")
+    trades = feed.match_trades(msgs).where(F.col("product_id") == "BTC-USD").dropDuplicates(
+        ["product_id", "trade_id"])
+    per_minute = feed.minute_prices(trades).select(
+        "bucket", F.col("trades").alias("feed_trades"), F.col("price").alias("feed_price"))
+    pooled = L.with_bucket_ts(L.pooled_price(L.legs_with_rates(
+        read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "fx_rates"), "minute")))
+    return per_minute.join(pooled.select("bucket", F.col("price").alias("pooled_price")), "bucket", "inner").select(
+        "bucket", "feed_trades", "feed_price", "pooled_price",
+        (F.col("feed_price") - F.col("pooled_price")).alias("difference"))
+
+
 def stream_market_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """BTC-USD feed messages passed on unchanged: msg_seq, value."""
     use_utc(spark)
@@ -93,3 +114,9 @@ STREAM_FEED_TRADES_SQL = _FEED_TRADES
 STREAM_FEED_MINUTE_PRICE_SQL = f"""
 SELECT date_trunc('minute', ts) AS bucket, count(*) AS trades, avg(price) AS price, sum(size) AS size
 FROM ({_FEED_TRADES}) WHERE product_id = 'BTC-USD' GROUP BY 1"""
+
+FEED_VS_POOLED_MINUTE_PRICE_SQL = f"""
+SELECT f.bucket, f.trades AS feed_trades, f.price AS feed_price, p.price AS pooled_price,
+       f.price - p.price AS difference
+FROM ({STREAM_FEED_MINUTE_PRICE_SQL}) f
+JOIN ({MINUTE_POOLED_PRICE_SQL}) p ON f.bucket = p.bucket"""

@@ -17,6 +17,7 @@ CASES = [
     (Q.venue_minute_usd_price, Q.VENUE_MINUTE_USD_PRICE_SQL),
     (Q.venue_price_spread, Q.VENUE_PRICE_SPREAD_SQL),
     (Q.hourly_rate_coverage, Q.HOURLY_RATE_COVERAGE_SQL),
+    (Q.venue_price_outliers, Q.VENUE_PRICE_OUTLIERS_SQL),
     (Q.minute_pooled_price, Q.MINUTE_POOLED_PRICE_SQL),
     (Q.hourly_pooled_price, Q.HOURLY_POOLED_PRICE_SQL),
     (Q.daily_pooled_price, Q.DAILY_POOLED_PRICE_SQL),

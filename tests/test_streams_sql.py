@@ -14,6 +14,7 @@ CASES = [
     (S.stream_trade_exports_ingest, I.STREAM_TRADE_EXPORTS_INGEST_SQL),
     (S.stream_indicator_backfill, I.STREAM_INDICATOR_BACKFILL_SQL),
     (S.stream_minute_price_table, P.MINUTE_PRICE_TABLE_SQL),
+    (S.feed_vs_pooled_minute_price, S.FEED_VS_POOLED_MINUTE_PRICE_SQL),
 ]
 
 
