@@ -243,7 +243,7 @@ _EXPORT_CHECKED = f"""
   FROM ({_EXPORT_FIELDS})"""
 
 CLEAN_TRADE_EXPORTS_SQL = f"""
-SELECT export_row_id, shard, CAST(epoch_us(ts) AS DECIMAL(20, 0)) / 1000000 AS epoch_s, price, amount
+SELECT export_row_id, shard, CAST(epoch_us(ts) / 1000000 AS DECIMAL(20, 6)) AS epoch_s, price, amount
 FROM ({_EXPORT_CHECKED})
 WHERE ts IS NOT NULL AND price IS NOT NULL AND isfinite(price) AND amount IS NOT NULL AND isfinite(amount)"""
 
