@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def r2_row(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """One row: n, sse, sst, r2 with r2 = 1 - sse/sst.
 
-    Actual values are the reference (not the squared correlation, and not
+    Errors are measured against the actual values (not the squared correlation, and not
     the score with arguments swapped).  Two aggregations: the mean first, then
     the sums of squares around it, so no precision is lost to cancellation.
     """

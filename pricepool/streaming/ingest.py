@@ -40,7 +40,8 @@ def run_minute_table(
 
     Each micro-batch is merged into the store under its batch id, so a
     replayed batch rewrites the same legs and the same days.  The table holds
-    one row per minute at every commit.
+    one row per minute at every commit.  Batch ids belong to the checkpoint:
+    keep one checkpoint per store (a new checkpoint restarts the ids).
     """
     store = MinuteStore(spark, store_root, rates, dominance, caps, missing_rate)
     store.initialize()
