@@ -7,8 +7,8 @@ Layout under the store folder:
 - ``table/day=<d>``: the minute price table, one partition per UTC day.
 
 Merging a batch writes its legs (replacing any earlier write of the same
-batch id, so a rerun or a replayed stream batch is idempotent), then
-recomputes only the days the batch touches from all stored legs of those days
+batch id, so a rerun or a replayed stream batch is idempotent), then, once a
+table exists, recomputes only the days the batch touches from all stored legs of those days
 and the indicator and rate inputs of those days, and replaces those day
 partitions of the table.  Untouched days are never rewritten.  Legs, not raw
 trades, are stored, so a day's recompute reads at most a few rows per minute.
@@ -82,14 +82,22 @@ class MinuteStore:
         replace_partitions(
             self._table(no_legs, self.dominance, self.caps), self.table_path, ["day"], bounded=True)
 
-    def merge(self, batch_id: str | int, trades: DataFrame) -> list[dt.date]:
-        """Merge one batch of trades; returns the UTC days recomputed."""
-        self.initialize()
+    def merge(self, batch_id: str | int, trades: DataFrame) -> list[dt.date] | None:
+        """Merge one batch of trades; returns the UTC days recomputed (None
+        when the table did not exist yet and was written whole)."""
+        first = read_parquet_or_none(self.spark, self.table_path) is None
         tag = _batch_tag(batch_id)
         legs = trade_legs(trades, "minute").withColumns(
             {"day": _day_of(F.col("bucket_s")), "batch": F.lit(tag)})
         replace_partitions(legs, self.legs_path, ["day", "batch"], bounded=True)
         stored = self.spark.read.parquet(self.legs_path)
+        if first:
+            # No table yet: build it whole from every stored leg.
+            all_legs = stored.groupBy("bucket_s", "currency").agg(
+                F.sum("price_sum").alias("price_sum"), F.sum("n").alias("n"))
+            table = self._table(rate_legs(all_legs, self.rates, "minute"), self.dominance, self.caps)
+            replace_partitions(table, self.table_path, ["day"], bounded=True)
+            return None
         days = sorted(
             r[0] for r in stored.where(F.col("batch") == F.lit(tag)).select("day").distinct().collect()
         )
