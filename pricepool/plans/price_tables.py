@@ -14,7 +14,7 @@ the indicators are partially aggregated inside their scan tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepool.functions.time import bucket_start, bucket_ts
@@ -22,24 +22,24 @@ from pricepool.operators.indicators import paired_second_sums
 from pricepool.operators.legs import legs_with_rates, pooled_price_column, price_terms
 from pricepool.operators.topk import latest_n
 
+# The shape every input takes before the final aggregation: the bucket and
+# one slot per measure, null where an input does not carry that measure.
+_SLOTS = {
+    "num": "double", "n": "long", "n_rated": "long", "pct": "double", "cap": "double",
+    "pct_total": "double", "cap_total": "double", "pairs": "long",
+}
 
 
-def _null_double():
-    return F.lit(None).cast("double")
-
-
-def _null_long():
-    return F.lit(None).cast("long")
-
-PRICE_TABLE_COLUMNS = ["bucket", "dominance_pct", "market_cap", "price"]
-HOURLY_TABLE_COLUMNS = ["bucket", "price", "dominance_pct", "market_cap"]
+def _slots(bucket_s: Column, **given: Column) -> list[Column]:
+    cols = [bucket_s.alias("bucket_s")]
+    for name, type_ in _SLOTS.items():
+        cols.append((given[name] if name in given else F.lit(None)).cast(type_).alias(name))
+    return cols
 
 
 def _terms(legs: DataFrame) -> DataFrame:
-    return price_terms(legs).select(
-        "bucket_s", "num", "n", "n_rated", _null_double().alias("pct"), _null_double().alias("cap"),
-        _null_double().alias("pct_total"), _null_double().alias("cap_total"), _null_long().alias("pairs"),
-    )
+    t = price_terms(legs)
+    return t.select(*_slots(F.col("bucket_s"), num=F.col("num"), n=F.col("n"), n_rated=F.col("n_rated")))
 
 
 def minute_price_table(
@@ -74,15 +74,9 @@ def minute_table_from_legs(
     rate) and the indicator points; one row per bucket with a dominance
     reading."""
     dom = dominance.where(F.col("epoch_s").isNotNull() & F.col("percent").isNotNull()).select(
-        bucket_start("epoch_s", grain).alias("bucket_s"), _null_double().alias("num"), _null_long().alias("n"),
-        _null_long().alias("n_rated"), F.col("percent").alias("pct"), _null_double().alias("cap"),
-        _null_double().alias("pct_total"), _null_double().alias("cap_total"), _null_long().alias("pairs"),
-    )
+        *_slots(bucket_start("epoch_s", grain), pct=F.col("percent")))
     cap = caps.where(F.col("epoch_s").isNotNull() & F.col("cap").isNotNull()).select(
-        bucket_start("epoch_s", grain).alias("bucket_s"), _null_double().alias("num"), _null_long().alias("n"),
-        _null_long().alias("n_rated"), _null_double().alias("pct"), F.col("cap").alias("cap"),
-        _null_double().alias("pct_total"), _null_double().alias("cap_total"), _null_long().alias("pairs"),
-    )
+        *_slots(bucket_start("epoch_s", grain), cap=F.col("cap")))
     rows = _terms(legs).unionByName(dom).unionByName(cap)
     agg = rows.groupBy("bucket_s").agg(
         F.sum("num").alias("num"),
@@ -123,10 +117,9 @@ def hourly_price_table(
         tie_order=[F.col("venue").asc(), F.col("trade_id").desc()],
     )
     legs = legs_with_rates(kept, rates, grain)
-    pairs = paired_second_sums(dominance, caps).select(
-        bucket_start("epoch_s", grain).alias("bucket_s"), _null_double().alias("num"), _null_long().alias("n"), _null_long().alias("n_rated"),
-        _null_double().alias("pct"), _null_double().alias("cap"), "pct_total", "cap_total", "pairs",
-    )
+    pairs = paired_second_sums(dominance, caps).select(*_slots(
+        bucket_start("epoch_s", grain),
+        pct_total=F.col("pct_total"), cap_total=F.col("cap_total"), pairs=F.col("pairs")))
     agg = _terms(legs).unionByName(pairs).groupBy("bucket_s").agg(
         F.sum("num").alias("num"),
         F.sum("n").alias("n"),
