@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricepool.session import use_utc
+
 DAY_MS = 86_400_000
 
 
@@ -86,6 +88,7 @@ def fx_gap_days(
     documents: how many documents of the currency span the day (first point's
     day to last point's day).  Columns: currency, day, documents.
     """
+    use_utc(history.sparkSession)
     day = F.to_date(F.timestamp_seconds("epoch_s"))
     grid = history.select("currency").distinct().select(
         "currency", F.explode(F.sequence(F.lit(start), F.lit(last))).alias("day")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from pricepool.operators.legs import rate_legs, trade_legs
 from pricepool.plans.price_tables import minute_table_from_legs
+from pricepool.session import use_utc
 from pricepool.sources.folders import read_parquet_or_none, replace_partitions
 
 DAY_S = 86_400
@@ -55,7 +56,7 @@ class MinuteStore:
         self, spark: SparkSession, root: str, rates: DataFrame, dominance: DataFrame,
         caps: DataFrame, missing_rate: str = "zero",
     ) -> None:
-        self.spark = spark
+        self.spark = use_utc(spark)
         self.root = root.rstrip("/")
         self.rates, self.dominance, self.caps = rates, dominance, caps
         self.missing_rate = missing_rate

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from pricepool.functions.parse import epoch_ms_to_s
 from pricepool.functions.time import MINUTE_LABEL
+from pricepool.session import use_utc
 
 # Header of the written minute price table, in column order.
 PRICE_TABLE_HEADER = ("Time", "Dominance %", "Cap", "Price")
@@ -66,6 +67,7 @@ def write_price_table(table: DataFrame, path: str, files: int = 20, mode: str =
     The table has one row per minute, so a round-robin repartition to a
     fixed number of files is cheap.
     """
+    use_utc(table.sparkSession)
     t, d, c, p = PRICE_TABLE_HEADER
     out = table.select(
         F.date_format("bucket", MINUTE_LABEL).alias(t),
@@ -79,6 +81,7 @@ def write_price_table(table: DataFrame, path: str, files: int = 20, mode: str =
 def scan_price_table(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
     """Read a written minute price table back with its explicit schema:
     bucket (UTC minute), dominance_pct, market_cap, price."""
+    use_utc(spark)
     return (
         spark.read.schema(PRICE_TABLE_SCHEMA)
         .option("header", header)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pricepool.functions.parse import decimal_number, json_object
 from pricepool.functions.time import bucket_start, bucket_ts, parse_utc_time
+from pricepool.session import use_utc
 from pricepool.sources.folders import read_parquet_or_none, replace_partitions
 from pricepool.streaming.sources import run_available
 
@@ -126,6 +127,7 @@ def run_feed_trades(
     - ``minutes/``: running per-minute trades, mean price and size of
       ``minute_product``, recomputed for the days each batch touches.
     """
+    use_utc(messages.sparkSession)
     trades_path, minutes_path, invalid_path = f"{out}/trades", f"{out}/minutes", f"{out}/invalid"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:

@@ -35,3 +35,19 @@ def test_time_labels(spark):
     r = df.select(hour_label_to_ts("h").alias("h"), minute_label_to_ts("m").alias("m"),
                   hour_label_to_ts(F.lit("junk")).alias("bad")).first()
     assert r.h == dt.datetime(2018, 1, 1, 5) and r.m == dt.datetime(2018, 1, 1, 5, 7) and r.bad is None
+
+
+def test_price_table_labels_are_utc_whatever_the_session_zone(spark, tmp_path):
+    from pricepool.sources.files import PRICE_TABLE_SCHEMA, scan_price_table, write_price_table
+
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    table = spark.createDataFrame([(dt.datetime(2018, 1, 1, 0, 7), 41.0, None, 106.0)], PRICE_TABLE_SCHEMA)
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        write_price_table(table, str(tmp_path / "t"), files=1)
+        lines = [r.value for r in spark.read.text(str(tmp_path / "t")).collect()]
+        assert "2018-01-01 00:07,41.0,,106.0" in lines
+        back = scan_price_table(spark, str(tmp_path / "t")).collect()
+        assert back[0].bucket == dt.datetime(2018, 1, 1, 0, 7)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
