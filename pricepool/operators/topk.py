@@ -63,8 +63,10 @@ def latest_n(
     every group, the rows from it on (at most n + rank_limit per group) are
     ranked directly.  Otherwise, as with a burst minute at large scale, the
     cut is narrowed to the second and then the exact time inside it, and
-    only rows sharing that one time are ranked; the rows from the cut minute
-    on are checkpointed once so those steps do not rescan the input.
+    only rows sharing that one time are ranked (range-partitioned over many
+    tasks if there are more than ``rank_limit`` of them); the rows from the
+    cut minute on are checkpointed once so those steps do not rescan the
+    input.
     """
     if n < 0:
         raise ValueError("n must not be negative")
@@ -86,15 +88,23 @@ def latest_n(
         {"_cut": "_s", "_before": "_b1"}).drop("_at_cut")
     with_s = candidates.join(c1, group, "inner")
     c2 = _cut(with_s.where(second == F.col("_s")), group, t, n, "_b1").withColumnsRenamed(
-        {"_cut": "_e", "_before": "_b2"}).drop("_at_cut")
-    at_cut = candidates.join(c2, group, "inner")
+        {"_cut": "_e", "_before": "_b2"}).checkpoint(eager=True)
+    widest_tie = c2.agg(F.max("_at_cut")).first()[0] or 0
+    at_cut = candidates.join(c2.drop("_at_cut"), group, "inner")
     newer = at_cut.where(t > F.col("_e"))
     ties = list(tie_order) or [F.lit(1)]
-    tied = (
-        at_cut.where(t == F.col("_e"))
-        .withColumn("_rn", F.row_number().over(Window.partitionBy(group).orderBy(*ties)))
-        .where(F.col("_rn") <= F.lit(n) - F.col("_b2"))
-    )
+    keep = F.lit(n) - F.col("_b2")
+    if widest_tie <= rank_limit:
+        tied = (
+            at_cut.where(t == F.col("_e"))
+            .withColumn("_rn", F.row_number().over(Window.partitionBy(group).orderBy(*ties)))
+            .where(F.col("_rn") <= keep)
+        )
+    else:
+        # Without a tie order any subset is right; a row hash spreads the rows.
+        spread = list(tie_order) or [F.xxhash64(*[F.col(c) for c in df.columns])]
+        placed = _positions(at_cut.where(t == F.col("_e")), [group], spread, _parts_for(widest_tie, rank_limit))
+        tied = placed.where(F.col("_pos") < keep)
     return newer.select(*df.columns).unionByName(tied.select(*df.columns))
 
 
@@ -118,34 +128,38 @@ def _crossing(counts: DataFrame, key: str, k: int, with_count: bool = False) ->
     return (row[0], row[1], row[2]) if with_count else (row[0], row[1])
 
 
-def _drop_leading(rows: DataFrame, order: Sequence[Column], skip: int, parts: int) -> DataFrame:
-    """``rows`` in ``order`` with the first ``skip`` left out, without
-    ranking them in one task.
+def _positions(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], parts: int) -> DataFrame:
+    """``rows`` with ``_pos``: the 0-based position of each row within its
+    group in ``order``, computed without ranking a group in one task.
 
-    Range partitioning on the order spreads even one huge group over
-    ``parts`` tasks; each partition is sorted, its rows are numbered in
-    place, and per-partition counts (one number per partition) give each
-    partition's offset.  The sorted rows are checkpointed so the counting
-    pass and the final pass see the same partitions.
+    Range partitioning on (groups, order) spreads even one huge group over
+    ``parts`` tasks; each partition is sorted and its rows numbered in place.
+    A small table of per-(partition, group) counts, with a running total
+    over partitions, gives each stretch's offset.  The placed rows are
+    checkpointed so every pass sees the same partitions.
     """
     checkpoint_root(rows.sparkSession)
+    keys = [F.col(g) for g in groups]
     placed = (
-        rows.repartitionByRange(parts, *order)
-        .sortWithinPartitions(*order)
+        rows.repartitionByRange(parts, *keys, *order)
+        .sortWithinPartitions(*keys, *order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    counts = sorted(tuple(r) for r in placed.groupBy("_pid").agg(F.count(F.lit(1))).collect())
-    offsets, total = {}, 0
-    for pid, c in counts:
-        offsets[pid] = total
-        total += c
-    start = F.lit(0)
-    for pid, off in offsets.items():
-        start = F.when(F.col("_pid") == F.lit(pid), F.lit(off)).otherwise(start)
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    return placed.where(start + local >= F.lit(skip)).drop("_pid", "_mid")
+    spans = placed.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_n"), F.min(local).alias("_first"))
+    earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return (
+        placed.join(spans.select("_pid", *groups, "_off", "_first"), ["_pid", *groups], "inner")
+        .withColumn("_pos", F.col("_off") + local - F.col("_first"))
+        .drop("_pid", "_mid", "_off", "_first")
+    )
+
+
+def _parts_for(rows_in_group: int, rank_limit: int) -> int:
+    return max(2, -(-rows_in_group // max(rank_limit, 1)))
 
 
 def skip_first(
@@ -180,8 +194,9 @@ def skip_first(
     later = df.where(F.col(label) > F.lit(cut_label))
     at_label = df.where(F.col(label) == F.lit(cut_label))
     if label_rows > rank_limit:
-        parts = max(2, -(-label_rows // max(rank_limit, 1)))
-        at_cut = _drop_leading(at_label, tie_order, skip_in_label, parts)
+        placed = _positions(at_label.withColumn("_g", F.lit(0)), ["_g"], tie_order,
+                            _parts_for(label_rows, rank_limit))
+        at_cut = placed.where(F.col("_pos") >= F.lit(skip_in_label)).drop("_g", "_pos")
     else:
         at_cut = (
             at_label.withColumn("_rn", F.row_number().over(Window.orderBy(*tie_order)))

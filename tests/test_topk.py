@@ -40,3 +40,17 @@ def test_latest_n_matches_sort(spark, n, seed, rank_limit):
     a = sorted((r.currency, r.venue, r.trade_id, float(r.epoch_s)) for r in got.collect())
     e = sorted((c, v, int(i), float(t)) for c, v, i, t in exp[["currency", "venue", "trade_id", "epoch_s"]].itertuples(index=False))
     assert a == e
+
+
+def test_latest_n_without_tie_order_keeps_n_newest(spark):
+    rows = _frame(spark, 3)
+    df = spark.createDataFrame(rows, "currency string, venue string, trade_id long, epoch_s double")
+    for limit in (0, 10_000):
+        got = latest_n(df, 100, "currency", "epoch_s", rank_limit=limit).collect()
+        by = {}
+        for r in got:
+            by.setdefault(r.currency, []).append(r.epoch_s)
+        for c, times in by.items():
+            allt = sorted((t for g, _, _, t in rows if g == c), reverse=True)
+            assert len(times) == min(100, len(allt))
+            assert sorted(times, reverse=True) == allt[: len(times)]
