@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pricepool.sources.tables import SCHEMAS
+from pricepool.sources.tables import SCHEMAS, table_path
 
 
 def landed_stream(
@@ -26,8 +26,20 @@ def landed_stream(
     return reader.load(folder)
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def table_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A landed table ``<data_dir>/<table>.parquet`` as a stream."""
+    """A landed table ``<data_dir>/<table>.parquet`` as a stream: a folder of
+    files is streamed as it is; a single file is picked out of ``data_dir``."""
+    path = table_path(data_dir, table)
+    if _is_dir(spark, path):
+        return landed_stream(spark, path, table)
     return landed_stream(spark, data_dir, table, file_glob=f"{table}.parquet")
 
 

@@ -127,3 +127,15 @@ def test_streamed_minute_table_equals_batch_table(spark, sf_small, work):
         f"{work}/store", f"{work}/ck")
     expected = minute_price_table(read_table(spark, sf_small, "trades"), rates, dom, caps)
     assert_same_rows(rows(store.read()), rows(expected))
+
+
+def test_table_stream_reads_a_folder_layout(spark, sf_small, work):
+    from pricepool.streaming.sources import table_stream
+
+    root = f"{work}/landed"
+    os.makedirs(f"{root}/feed_messages.parquet")
+    for i, piece in enumerate(land(sf_small, "feed_messages", "msg_seq", 2)):
+        drop(f"{root}/feed_messages.parquet", piece, i)
+    feed.run_market_messages(table_stream(spark, root, "feed_messages"), f"{work}/out", f"{work}/ck")
+    expected = feed.product_messages(read_table(spark, sf_small, "feed_messages"))
+    assert_same_rows(rows(spark.read.parquet(f"{work}/out")), rows(expected))
