@@ -104,7 +104,7 @@ def test_export_field_rules(spark):
 
 
 def test_fx_upsampling_copies_without_filling(spark):
-    # G3: rates for 1 and 3 January only.
+    # Rates for 1 and 3 January only (made-up values).
     day1, day3 = 1514764800000, 1514937600000
     body = json.dumps({"HistoricalPoints": [
         {"PointInTime": day1, "InterbankRate": 1.2}, {"PointInTime": day3, "InterbankRate": 1.3}]})
@@ -118,6 +118,7 @@ def test_fx_upsampling_copies_without_filling(spark):
 
 
 def test_invalid_fx_documents_are_set_aside(spark):
+    # Made-up documents: one deliberately truncated, one with an empty list.
     hist = spark.createDataFrame(
         [(1, "JPY", dt.datetime(2018, 1, 5), '{"HistoricalPoints":[{"PointInTime":15'),
          (2, "JPY", dt.datetime(2018, 1, 5), '{"HistoricalPoints":[]}')],
@@ -129,7 +130,8 @@ def test_invalid_fx_documents_are_set_aside(spark):
 
 
 def test_backfill_points_and_gap_windows(spark):
-    # G5: three daily windows: two points, no response, a response without the key.
+    # Made-up responses: three daily windows with two points, no response,
+    # and a response without the key.
     d1, d2, d3 = 1514764800000, 1514851200000, 1514937600000
     rows = [
         (1, "dominance", "bitcoin", d1, d2, dt.datetime(2018, 2, 1), 200,
@@ -172,6 +174,7 @@ def test_price_table_append_duplicates_and_overwrite_replaces(spark):
 
 
 def test_trade_files_pool_venues_of_one_currency(spark):
+    # Made-up trade files for three venues.
     root = tempfile.mkdtemp()
     for venue, lines in {"alpha": ["1514764800,100,1", "1514764830.5,110,9"], "beta": ["1514764859,90,1"]}.items():
         with gzip.open(os.path.join(root, f"{venue}USD.csv.gz"), "wt") as fh:
@@ -184,6 +187,7 @@ def test_trade_files_pool_venues_of_one_currency(spark):
 
 
 def test_headered_shards_bind_by_name(spark):
+    # Made-up shard files with reordered columns and one unparseable price.
     root = tempfile.mkdtemp()
     with open(os.path.join(root, "export_0001.csv"), "w") as fh:
         fh.write("tid,timestamp,side,price,amount\n1,2018-01-01T00:00:00Z,buy,100,1\n")
