@@ -139,3 +139,27 @@ def test_table_stream_reads_a_folder_layout(spark, sf_small, work):
     feed.run_market_messages(table_stream(spark, root, "feed_messages"), f"{work}/out", f"{work}/ck")
     expected = feed.product_messages(read_table(spark, sf_small, "feed_messages"))
     assert_same_rows(rows(spark.read.parquet(f"{work}/out")), rows(expected))
+
+
+def test_feed_pass_through_small_case(spark, work):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    # Made-up feed lines: one BTC-USD message, one for another product, one truncated.
+    btc = '{"type":"match","product_id":"BTC-USD","trade_id":1,"price":"100.5","size":"1","time":"2018-01-01T00:00:00.000001Z"}'
+    rows = pa.table({
+        "msg_seq": pa.array([1, 2, 3], pa.int64()),
+        "received_at": pa.array([dt.datetime(2018, 1, 1)] * 3, pa.timestamp("us", tz="UTC")),
+        "value": [btc, '{"type":"match","product_id":"ETH-USD"}', '{"type":"match","product_id":"BTC-U'],
+    })
+    src = f"{work}/src"
+    os.makedirs(src)
+    pq.write_table(rows, f"{src}/part-0000.parquet")
+    for _ in range(2):
+        feed.run_market_messages(landed_stream(spark, src, "feed_messages"), f"{work}/out", f"{work}/ck")
+    assert rows_of(spark.read.parquet(f"{work}/out")) == [(1, btc)]
+
+
+def rows_of(df):
+    return sorted(tuple(r) for r in df.collect())
