@@ -16,6 +16,17 @@ from pricepool.functions.time import bucket_start
 from pricepool.session import checkpoint_root
 
 
+# Per-group tables with at most this many rows (one row per group) are
+# broadcast to the joins; their row count is checked, not estimated.
+BROADCAST_GROUPS = 100_000
+
+
+def _small(per_group: DataFrame, groups: int) -> DataFrame:
+    """Broadcast a one-row-per-group table when its counted size allows;
+    otherwise leave the join to the planner."""
+    return F.broadcast(per_group) if groups <= BROADCAST_GROUPS else per_group
+
+
 def _cut(rows: DataFrame, group: str, key: Column, n: int, before_col: str | None = None) -> DataFrame:
     """Per group, the oldest ``key`` value that still holds one of the n
     newest rows.
@@ -78,19 +89,26 @@ def latest_n(
     # One row per group; written once so the size check and the join below
     # do not each rescan the input.
     c0 = _cut(df, group, minute, n).withColumnsRenamed({"_cut": "_m", "_before": "_b0"}).checkpoint(eager=True)
-    widest = c0.agg(F.max("_at_cut")).first()[0]
-    candidates = df.join(c0.drop("_at_cut"), group, "inner").where(minute >= F.col("_m"))
+    widest, earliest, groups = c0.agg(F.max("_at_cut"), F.min("_m"), F.count(F.lit(1))).first()
+    if not groups:
+        return df.where(F.lit(False))
+    cuts = _small(c0.drop("_at_cut"), groups)
+    # A plain bound on the time column reaches the scan; the per-group cut
+    # then applies to the rows that pass it.
+    candidates = (
+        df.where(t >= F.lit(earliest)).join(cuts, group, "inner").where(minute >= F.col("_m"))
+    )
     if widest is None or widest <= rank_limit:
         ranked = candidates.withColumn("_rn", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
         return ranked.where(F.col("_rn") <= F.lit(n)).select(*df.columns)
     candidates = candidates.checkpoint(eager=True)
     c1 = _cut(candidates.where(minute == F.col("_m")), group, second, n, "_b0").withColumnsRenamed(
         {"_cut": "_s", "_before": "_b1"}).drop("_at_cut")
-    with_s = candidates.join(c1, group, "inner")
+    with_s = candidates.join(_small(c1, groups), group, "inner")
     c2 = _cut(with_s.where(second == F.col("_s")), group, t, n, "_b1").withColumnsRenamed(
         {"_cut": "_e", "_before": "_b2"}).checkpoint(eager=True)
     widest_tie = c2.agg(F.max("_at_cut")).first()[0] or 0
-    at_cut = candidates.join(c2.drop("_at_cut"), group, "inner")
+    at_cut = candidates.join(_small(c2.drop("_at_cut"), groups), group, "inner")
     newer = at_cut.where(t > F.col("_e"))
     ties = list(tie_order) or [F.lit(1)]
     keep = F.lit(n) - F.col("_b2")
@@ -150,9 +168,10 @@ def _positions(rows: DataFrame, groups: Sequence[str], order: Sequence[Column],
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     spans = placed.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_n"), F.min(local).alias("_first"))
     earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    spans = spans.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).checkpoint(eager=True)
+    stretches = spans.count()
     return (
-        placed.join(spans.select("_pid", *groups, "_off", "_first"), ["_pid", *groups], "inner")
+        placed.join(_small(spans.select("_pid", *groups, "_off", "_first"), stretches), ["_pid", *groups], "inner")
         .withColumn("_pos", F.col("_off") + local - F.col("_first"))
         .drop("_pid", "_mid", "_off", "_first")
     )
