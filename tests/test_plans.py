@@ -61,3 +61,9 @@ def test_linear_scoring_stays_in_the_jvm(spark, sf_small):
     plan = physical(models.linear_test_predictions(spark, sf_small))
     for op in BAD:
         assert op not in plan
+
+
+def test_top_n_candidates_use_a_broadcast_cut_and_a_scan_bound(spark, sf_small):
+    plan = physical(prices.latest_trades_per_currency(spark, sf_small))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(epoch_s", plan)
