@@ -115,3 +115,37 @@ SELECT strptime(time_label, '%Y-%m-%d %H:%M') AS ts, dominance_pct, market_cap,
 FROM price_history
 ORDER BY time_label, dominance_pct NULLS FIRST, market_cap NULLS FIRST, price NULLS FIRST
 OFFSET 400000"""
+
+# Least squares stated in SQL: features centred and scaled, the 3x3 normal
+# equations solved by Cramer's rule, coefficients scaled back.
+_OLS = f"""
+  WITH tr AS (SELECT CAST(epoch_s AS DOUBLE) AS x1, dominance_pct AS x2, market_cap AS x3, price AS y
+              FROM ({_ROWS_SQL}) WHERE split = 'train'),
+  m AS (SELECT avg(x1) AS m1, avg(x2) AS m2, avg(x3) AS m3, avg(y) AS my,
+               stddev_pop(x1) AS s1, stddev_pop(x2) AS s2, stddev_pop(x3) AS s3 FROM tr),
+  z AS (SELECT (x1 - m1) / s1 AS z1, (x2 - m2) / s2 AS z2, (x3 - m3) / s3 AS z3, y - my AS w FROM tr, m),
+  a AS (SELECT sum(z1 * z1) AS a11, sum(z1 * z2) AS a12, sum(z1 * z3) AS a13, sum(z2 * z2) AS a22,
+               sum(z2 * z3) AS a23, sum(z3 * z3) AS a33, sum(z1 * w) AS b1, sum(z2 * w) AS b2, sum(z3 * w) AS b3
+        FROM z),
+  d AS (SELECT *,
+          a11 * (a22 * a33 - a23 * a23) - a12 * (a12 * a33 - a23 * a13) + a13 * (a12 * a23 - a22 * a13) AS det,
+          b1 * (a22 * a33 - a23 * a23) - a12 * (b2 * a33 - a23 * b3) + a13 * (b2 * a23 - a22 * b3) AS d1,
+          a11 * (b2 * a33 - a23 * b3) - b1 * (a12 * a33 - a23 * a13) + a13 * (a12 * b3 - b2 * a13) AS d2,
+          a11 * (a22 * b3 - b2 * a23) - a12 * (a12 * b3 - b2 * a13) + b1 * (a12 * a23 - a22 * a13) AS d3
+        FROM a),
+  b AS (SELECT d1 / det / s1 AS c1, d2 / det / s2 AS c2, d3 / det / s3 AS c3, m1, m2, m3, my FROM d, m)
+  SELECT my - c1 * m1 - c2 * m2 - c3 * m3 AS c0, c1, c2, c3 FROM b"""
+
+FIT_LINEAR_PRICE_SQL = f"""
+SELECT term, coefficient FROM ({_OLS}) o,
+LATERAL (VALUES ('intercept', o.c0), ('epoch_s', o.c1), ('dominance_pct', o.c2), ('market_cap', o.c3)) t(term, coefficient)"""
+
+LINEAR_TEST_PREDICTIONS_SQL = f"""
+SELECT r.time_label, r.price, o.c0 + o.c1 * r.epoch_s + o.c2 * r.dominance_pct + o.c3 * r.market_cap AS prediction
+FROM ({_ROWS_SQL}) r, ({_OLS}) o WHERE r.split = 'test'"""
+
+MODEL_R2_SCORES_SQL = f"""
+WITH p AS ({LINEAR_TEST_PREDICTIONS_SQL}),
+s AS (SELECT count(*) AS n, sum((price - prediction) * (price - prediction)) AS sse,
+             sum((price - (SELECT avg(price) FROM p)) * (price - (SELECT avg(price) FROM p))) AS sst FROM p)
+SELECT n, sse, sst, 1 - sse / sst AS r2 FROM s"""

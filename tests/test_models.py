@@ -138,3 +138,16 @@ def test_chart_series_after_skip(spark, sf_small):
     assert all(len(v) == n - skip for v in by_series.values())
     pdf = test.toPandas().sort_values(["time_label", "price"]).iloc[skip:]
     assert sorted(r.price for r in by_series["actual"]) == sorted(pdf["price"].tolist())
+
+
+LINEAR_CASES = [
+    (Q.fit_linear_price, Q.FIT_LINEAR_PRICE_SQL),
+    (Q.linear_test_predictions, Q.LINEAR_TEST_PREDICTIONS_SQL),
+    (Q.model_r2_scores, Q.MODEL_R2_SCORES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", LINEAR_CASES, ids=[c[0].__name__ for c in LINEAR_CASES])
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_linear_jobs_match_sql(spark, request, which, job, sql):
+    check_against_sql(spark, job, sql, request.getfixturevalue(which))
