@@ -53,7 +53,7 @@ def model_r2_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return r2_row(predict(fit_linear(train), test), LABEL, "prediction")
 
 
-def fit_tree_price(spark: SparkSession, data_dir: str, max_depth: int = 20, max_bins: int = 256) -> DataFrame:
+def fit_tree_price(spark: SparkSession, data_dir: str, max_depth: int = 30, max_bins: int = 256) -> DataFrame:
     """Regression-tree predictions for the test rows."""
     train, test = C.split_rows(_rows(spark, data_dir))
     model = fit_tree(train, max_depth=max_depth, max_bins=max_bins, seed=0)
