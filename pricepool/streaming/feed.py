@@ -117,6 +117,24 @@ def run_market_messages(messages: DataFrame, out: str, checkpoint: str, products
     run_available(writer, checkpoint, out)
 
 
+def feed_trades_batch(batch: DataFrame, batch_id: int, out: str, minute_product: str | None = "BTC-USD") -> None:
+    """Apply one micro-batch of landed messages to the tables under ``out``
+    (see ``run_feed_trades``).  Running the same batch again changes
+    nothing: invalid lines go to the batch's own folder, trades already
+    stored are skipped, and the touched days' minutes are recomputed."""
+    spark = batch.sparkSession
+    trades_path, minutes_path, invalid_path = f"{out}/trades", f"{out}/minutes", f"{out}/invalid"
+    batch = batch.persist()
+    invalid_messages(batch).write.mode("overwrite").parquet(f"{invalid_path}/batch={batch_id}")
+    days = merge_new_trades(match_trades(batch), trades_path)
+    batch.unpersist()
+    if minute_product and days:
+        stored = spark.read.parquet(trades_path).where(
+            F.col("day").isin(days) & (F.col("product_id") == F.lit(minute_product)))
+        per_minute = minute_prices(stored).withColumn("day", F.to_date("bucket"))
+        replace_partitions(per_minute, minutes_path, ["day"], bounded=True)
+
+
 def run_feed_trades(
     messages: DataFrame, out: str, checkpoint: str, minute_product: str | None = "BTC-USD",
 ) -> None:
@@ -128,18 +146,6 @@ def run_feed_trades(
       ``minute_product``, recomputed for the days each batch touches.
     """
     use_utc(messages.sparkSession)
-    trades_path, minutes_path, invalid_path = f"{out}/trades", f"{out}/minutes", f"{out}/invalid"
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        invalid_messages(batch).write.mode("overwrite").parquet(f"{invalid_path}/batch={batch_id}")
-        days = merge_new_trades(match_trades(batch), trades_path)
-        batch.unpersist()
-        if minute_product and days:
-            stored = spark.read.parquet(trades_path).where(
-                F.col("day").isin(days) & (F.col("product_id") == F.lit(minute_product)))
-            per_minute = minute_prices(stored).withColumn("day", F.to_date("bucket"))
-            replace_partitions(per_minute, minutes_path, ["day"], bounded=True)
-
-    run_available(messages.writeStream.foreachBatch(each_batch), checkpoint)
+    writer = messages.writeStream.foreachBatch(
+        lambda batch, batch_id: feed_trades_batch(batch, batch_id, out, minute_product))
+    run_available(writer, checkpoint)

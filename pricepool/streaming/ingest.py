@@ -11,19 +11,21 @@ from pricepool.sources.documents import payload_points
 from pricepool.streaming.sources import run_available
 
 
+def export_batch(batch: DataFrame, batch_id: int, out: str) -> None:
+    """Clean one micro-batch of export lines into the batch's own folders
+    under ``out/clean`` and ``out/quarantine``; a replay overwrites them."""
+    batch = batch.persist()
+    clean_trade_exports(batch, on_error="drop").write.mode("overwrite").parquet(f"{out}/clean/batch={batch_id}")
+    bad_export_rows(batch).write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+    batch.unpersist()
+
+
 def run_export_ingest(lines: DataFrame, out: str, checkpoint: str) -> None:
     """Clean export lines as they land.  Good rows go to ``out/clean``, bad
     lines to ``out/quarantine``, each in a folder per batch id that a replay
     of the batch overwrites, so no row is written twice."""
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        clean_trade_exports(batch, on_error="drop").write.mode("overwrite").parquet(
-            f"{out}/clean/batch={batch_id}")
-        bad_export_rows(batch).write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
-        batch.unpersist()
-
-    run_available(lines.writeStream.foreachBatch(each_batch), checkpoint)
+    writer = lines.writeStream.foreachBatch(lambda batch, batch_id: export_batch(batch, batch_id, out))
+    run_available(writer, checkpoint)
 
 
 def run_backfill_ingest(responses: DataFrame, out: str, checkpoint: str, unit_per_second: int = 1000) -> None:

@@ -163,3 +163,23 @@ def test_feed_pass_through_small_case(spark, work):
 
 def rows_of(df):
     return sorted(tuple(r) for r in df.collect())
+
+
+def test_replayed_batches_change_nothing(spark, sf_small, work):
+    """A micro-batch re-run after a failure (same batch id) must not add rows."""
+    from pricepool.streaming.ingest import export_batch
+
+    msgs = read_table(spark, sf_small, "feed_messages")
+    first, second = msgs.where(F.col("msg_seq") % 2 == 0), msgs.where(F.col("msg_seq") % 2 == 1)
+    out = f"{work}/feed"
+    feed.feed_trades_batch(first, 0, out)
+    feed.feed_trades_batch(second, 1, out)
+    before = (rows(spark.read.parquet(f"{out}/trades")), rows(spark.read.parquet(f"{out}/minutes")))
+    feed.feed_trades_batch(second, 1, out)
+    after = (rows(spark.read.parquet(f"{out}/trades")), rows(spark.read.parquet(f"{out}/minutes")))
+    assert sorted(before[0]) == sorted(after[0]) and sorted(before[1]) == sorted(after[1])
+
+    lines = read_table(spark, sf_small, "trade_exports")
+    export_batch(lines, 0, f"{work}/exports")
+    export_batch(lines, 0, f"{work}/exports")
+    assert spark.read.parquet(f"{work}/exports/clean").count() == clean_trade_exports(lines, "drop").count()
