@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepool.operators.cleaning import bad_export_rows, clean_trade_exports
+from pricepool.operators.cleaning import bad_export_rows, clean_trade_exports, shard_counts
 from pricepool.operators.coverage import gap_windows
 from pricepool.operators.resample import upsample
 from pricepool.plans.price_tables import hourly_price_table, minute_price_table
@@ -28,6 +28,25 @@ def fx_hourly_rates(history: DataFrame) -> DataFrame:
     return upsample(pts, step=3600, copies=24)
 
 
+def write_clean_exports(
+    exports: DataFrame, out_dir: str, on_error: str = "fail", mode: str = "overwrite"
+) -> DataFrame:
+    """Clean raw export lines and write them.
+
+    - ``clean/``: headerless ``epoch,price,amount`` CSV of the good lines;
+    - ``quarantine/``: the bad lines with shard, line number and reason;
+    - ``shard_counts/``: lines, good and bad lines per shard.
+    With ``on_error="fail"`` (the default) the write stops at the first bad
+    line.  Returns the shard counts, read back.
+    """
+    spark = exports.sparkSession
+    good = clean_trade_exports(exports, on_error=on_error).select("epoch_s", "price", "amount")
+    write_series_csv(good, f"{out_dir}/clean", mode=mode)
+    bad_export_rows(exports).write.mode(mode).parquet(f"{out_dir}/quarantine")
+    shard_counts(exports).write.mode(mode).parquet(f"{out_dir}/shard_counts")
+    return spark.read.parquet(f"{out_dir}/shard_counts")
+
+
 def fx_minute_rates(history: DataFrame) -> DataFrame:
     """Each daily point copied to 24 hours, each hour to 60 minutes:
     1,440 rows per point (currency, epoch_s, ratio)."""
@@ -40,6 +59,7 @@ class FxOutputs:
     minute: str
     invalid: str
     csv_root: str
+    hourly_csv_root: str
 
 
 def write_fx_rates(spark: SparkSession, history: DataFrame, out_dir: str, mode: str = "overwrite") -> FxOutputs:
@@ -48,10 +68,14 @@ def write_fx_rates(spark: SparkSession, history: DataFrame, out_dir: str, mode:
     - ``hourly``: the intermediate hourly rows, as a Parquet table;
     - ``minute``: the minute rows, as a Parquet table for the price jobs;
     - ``invalid``: doc_id and currency of documents that are not valid JSON;
-    - ``<CCY>USD/`` under ``csv_root``: headerless ``epoch,ratio`` CSV.
+    - ``<CCY>USD/`` under ``csv_root``: headerless ``epoch,ratio`` CSV of the
+      minute rows;
+    - ``<CCY>USD/`` under ``hourly_csv_root``: the hourly rows as CSV with
+      the header ``timestamp,ratio``, the input of the minute step.
     ``overwrite`` (the default) makes a rerun replace, not duplicate.
     """
-    out = FxOutputs(f"{out_dir}/hourly", f"{out_dir}/minute", f"{out_dir}/invalid", f"{out_dir}/csv")
+    out = FxOutputs(f"{out_dir}/hourly", f"{out_dir}/minute", f"{out_dir}/invalid", f"{out_dir}/csv",
+                    f"{out_dir}/hourly_csv")
     fx_hourly_rates(history).write.mode(mode).parquet(out.hourly)
     hourly = spark.read.parquet(out.hourly)
     upsample(hourly, step=60, copies=60).write.mode(mode).parquet(out.minute)
@@ -63,6 +87,11 @@ def write_fx_rates(spark: SparkSession, history: DataFrame, out_dir: str, mode:
             minute.where(F.col("currency") == ccy).select("epoch_s", "ratio"),
             f"{out.csv_root}/{ccy}USD", mode=mode,
         )
+        (
+            hourly.where(F.col("currency") == ccy)
+            .select(F.col("epoch_s").alias("timestamp"), "ratio")
+            .write.mode(mode).option("header", True).csv(f"{out.hourly_csv_root}/{ccy}USD")
+        )
     return out
 
 

@@ -223,3 +223,30 @@ def test_fx_outputs_are_written_and_rerun_safely(spark):
     eur = spark.read.schema("epoch_s long, ratio double").csv(f"{first.csv_root}/EURUSD")
     assert eur.count() == minute.where(F.col("currency") == "EUR").count()
     assert spark.read.parquet(first.invalid).count() == 1
+
+
+def test_clean_exports_are_written_as_headerless_csv(spark, sf_small, tmp_path):
+    from pricepool.sources.tables import read_table
+    from pyspark.sql import types as T
+
+    exports = read_table(spark, sf_small, "trade_exports")
+    with pytest.raises(Exception, match="bad trade export line"):
+        plans.write_clean_exports(exports, str(tmp_path / "strict"))
+    counts = plans.write_clean_exports(exports, str(tmp_path / "lenient"), on_error="drop")
+    schema = T.StructType([T.StructField("epoch_s", T.DecimalType(20, 6)),
+                           T.StructField("price", T.DoubleType()), T.StructField("amount", T.DoubleType())])
+    back = files.scan_series_csv(spark, str(tmp_path / "lenient" / "clean"), schema)
+    expected = clean_trade_exports(exports, "drop").select("epoch_s", "price", "amount")
+    assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in expected.collect()], rel=0, abs_tol=0)
+    assert sum(r.good for r in counts.collect()) == back.count()
+
+
+def test_hourly_fx_csv_has_a_header(spark, sf_small, tmp_path):
+    from pricepool.sources.tables import read_table
+
+    out = plans.write_fx_rates(spark, read_table(spark, sf_small, "fx_history"), str(tmp_path / "fx"))
+    back = spark.read.option("header", True).schema("timestamp long, ratio double").csv(f"{out.hourly_csv_root}/EURUSD")
+    first = spark.read.text(f"{out.hourly_csv_root}/EURUSD").where(F.col("value").startswith("timestamp")).count()
+    assert first >= 1
+    assert back.count() == plans.fx_hourly_rates(read_table(spark, sf_small, "fx_history")).where(
+        F.col("currency") == "EUR").count()
