@@ -24,8 +24,9 @@ def upsample(df: DataFrame, step: int, copies: int, ts: str = "epoch_s") -> Data
         raise ValueError("copies must be at least 1")
     offsets = F.sequence(F.lit(0), F.lit(copies - 1))
     cols = [c for c in df.columns if c != ts]
+    kind = df.schema[ts].dataType
     return (
         df.select(*cols, F.col(ts), F.explode(offsets).alias("_i"))
-        .select(*cols, (F.col(ts) + F.col("_i") * F.lit(step)).cast("long").alias(ts))
+        .select(*cols, (F.col(ts) + F.col("_i") * F.lit(step)).cast(kind).alias(ts))
         .select(*df.columns)
     )

@@ -85,3 +85,9 @@ def test_split_is_disjoint_complete_and_keyed(spark, keys):
     side = {}
     for r in tagged:
         assert side.setdefault(r.k, r.split) == r.split
+
+
+def test_upsample_keeps_fractional_times(spark):
+    df = spark.createDataFrame([(Decimal("1514764800.250000"), 1.0)], "epoch_s decimal(20,6), v double")
+    got = sorted(r.epoch_s for r in upsample(df, 60, 3).collect())
+    assert got == [Decimal("1514764800.250000"), Decimal("1514764860.250000"), Decimal("1514764920.250000")]
