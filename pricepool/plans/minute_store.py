@@ -2,16 +2,26 @@
 
 Layout under the store folder:
 
-- ``legs/day=<d>/batch=<id>``: each batch's per-minute currency legs (price
-  sum and trade count), one partition per UTC day and batch;
+- ``legs/day=<d>``: per-minute currency legs (price sum and trade count) of
+  every batch merged so far, one partition per UTC day; each row carries its
+  batch tag, and rows folded together by compaction carry the tag ``folded``;
+- ``folded/day=<d>``: the tags of the batches folded into a day's legs;
 - ``table/day=<d>``: the minute price table, one partition per UTC day.
 
-Merging a batch writes its legs (replacing any earlier write of the same
-batch id, so a rerun or a replayed stream batch is idempotent), then, once a
-table exists, recomputes only the days the batch touches from all stored legs of those days
-and the indicator and rate inputs of those days, and replaces those day
-partitions of the table.  Untouched days are never rewritten.  Legs, not raw
-trades, are stored, so a day's recompute reads at most a few rows per minute.
+Merging a batch rewrites the leg partitions of the days it touches with the
+batch's earlier legs replaced by its new ones (so a rerun or a replayed
+stream batch is idempotent), then, once a table exists, recomputes those days
+from their legs and the indicator and rate inputs of those days, and replaces
+those day partitions of the table.  Untouched days are never rewritten.
+Legs, not raw trades, are stored, so a day's recompute reads a few rows per
+minute and batch.
+
+Compaction folds each day's batch rows into one row per minute and currency
+and records the folded tags first, so a long-running stream keeps one file
+and at most one row per minute and currency per day, plus the batches since
+the last compaction.  A batch already folded into a day is not added to that
+day again, and a compaction that stops half-way leaves every trade counted
+once.
 """
 
 from __future__ import annotations
@@ -27,6 +37,8 @@ from pricepool.session import use_utc
 from pricepool.sources.folders import read_parquet_or_none, replace_partitions
 
 DAY_S = 86_400
+FOLDED = "folded"  # batch tag of legs folded together by compaction
+LEG_SCHEMA = "bucket_s long, currency string, price_sum double, n long, batch string, day date"
 
 
 def _day_of(bucket_s: Column) -> Column:
@@ -44,10 +56,20 @@ def _on_days(df: DataFrame, days: list[dt.date]) -> DataFrame:
 
 
 def _batch_tag(batch_id: str | int) -> str:
-    """Partition value of a batch; the prefix keeps it a string when read back."""
+    """Tag of a batch's legs; the prefix keeps it apart from ``folded``."""
     return f"b{batch_id}"
 
 
+def _summed(legs: DataFrame) -> DataFrame:
+    return legs.groupBy("bucket_s", "currency").agg(
+        F.sum("price_sum").alias("price_sum"), F.sum("n").alias("n"))
+
+
+def _days(df: DataFrame) -> list[dt.date]:
+    """The distinct UTC days of a legs frame (bounded by the days it spans)."""
+    return sorted(r[0] for r in df.select("day").distinct().collect())
+
+
 class MinuteStore:
     """Keeps ``<root>/table`` equal to the minute price table over every
     trade merged so far, with static rates and indicators."""
@@ -65,6 +87,10 @@ class MinuteStore:
     def legs_path(self) -> str:
         return f"{self.root}/legs"
 
+    @property
+    def folded_path(self) -> str:
+        return f"{self.root}/folded"
+
     @property
     def table_path(self) -> str:
         return f"{self.root}/table"
@@ -73,6 +99,10 @@ class MinuteStore:
         t = minute_table_from_legs(legs, dominance, caps, self.missing_rate)
         return t.withColumn("day", F.to_date("bucket"))
 
+    def _stored_legs(self) -> DataFrame:
+        stored = read_parquet_or_none(self.spark, self.legs_path)
+        return stored if stored is not None else self.spark.createDataFrame([], LEG_SCHEMA)
+
     def initialize(self) -> None:
         """Write the table with no trades yet (every minute with a dominance
         reading, price null), unless a table is already stored."""
@@ -88,31 +118,56 @@ class MinuteStore:
         when the table did not exist yet and was written whole)."""
         first = read_parquet_or_none(self.spark, self.table_path) is None
         tag = _batch_tag(batch_id)
-        legs = trade_legs(trades, "minute").withColumns(
-            {"day": _day_of(F.col("bucket_s")), "batch": F.lit(tag)})
-        replace_partitions(legs, self.legs_path, ["day", "batch"], bounded=True)
-        stored = self.spark.read.parquet(self.legs_path)
+        new = trade_legs(trades, "minute").withColumns(
+            {"day": _day_of(F.col("bucket_s")), "batch": F.lit(tag)}).checkpoint(eager=True)
+        days = _days(new)
+        ledger = read_parquet_or_none(self.spark, self.folded_path)
+        if ledger is not None and days:
+            done = set(_days(ledger.where(F.col("day").isin(days) & (F.col("batch") == F.lit(tag)))))
+            days = [d for d in days if d not in done]
+        if days:
+            # The write replaces the partitions this frame reads, so it is
+            # cut from the stored files first.
+            kept = self._stored_legs().where(F.col("day").isin(days) & (F.col("batch") != F.lit(tag)))
+            day_legs = kept.unionByName(new.where(F.col("day").isin(days))).checkpoint(eager=True)
+            replace_partitions(day_legs, self.legs_path, ["day"], bounded=True)
         if first:
             # No table yet: build it whole from every stored leg.
-            all_legs = stored.groupBy("bucket_s", "currency").agg(
-                F.sum("price_sum").alias("price_sum"), F.sum("n").alias("n"))
+            all_legs = _summed(self._stored_legs())
             table = self._table(rate_legs(all_legs, self.rates, "minute"), self.dominance, self.caps)
             replace_partitions(table, self.table_path, ["day"], bounded=True)
             return None
-        days = sorted(
-            r[0] for r in stored.where(F.col("batch") == F.lit(tag)).select("day").distinct().collect()
-        )
         if not days:
             return []
-        day_legs = (
-            stored.where(F.col("day").isin(days))
-            .groupBy("bucket_s", "currency")
-            .agg(F.sum("price_sum").alias("price_sum"), F.sum("n").alias("n"))
-        )
+        day_legs = _summed(self.spark.read.parquet(self.legs_path).where(F.col("day").isin(days)))
         rated = rate_legs(day_legs, _on_days(self.rates, days), "minute")
         table = self._table(rated, _on_days(self.dominance, days), _on_days(self.caps, days))
         replace_partitions(table.where(F.col("day").isin(days)), self.table_path, ["day"], bounded=True)
         return days
 
+    def compact(self) -> list[dt.date]:
+        """Fold the batch rows of every day that has any into one row per
+        minute and currency; returns the days folded.  The table is not
+        touched: folding changes no sum."""
+        stored = read_parquet_or_none(self.spark, self.legs_path)
+        if stored is None:
+            return []
+        days = _days(stored.where(F.col("batch") != F.lit(FOLDED)))
+        if not days:
+            return []
+        legs = stored.where(F.col("day").isin(days)).checkpoint(eager=True)
+        tags = legs.where(F.col("batch") != F.lit(FOLDED)).select("day", "batch")
+        ledger = read_parquet_or_none(self.spark, self.folded_path)
+        if ledger is not None:
+            tags = tags.unionByName(ledger.where(F.col("day").isin(days)).select("day", "batch"))
+        # The ledger is written before the legs: a stop between the two
+        # writes leaves the batch rows in place, and a replayed batch of a
+        # folded day is skipped either way.
+        replace_partitions(tags.distinct().checkpoint(eager=True), self.folded_path, ["day"], bounded=True)
+        folded = legs.groupBy("day", "bucket_s", "currency").agg(
+            F.sum("price_sum").alias("price_sum"), F.sum("n").alias("n")).withColumn("batch", F.lit(FOLDED))
+        replace_partitions(folded, self.legs_path, ["day"], bounded=True)
+        return days
+
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.table_path).select("bucket", "dominance_pct", "market_cap", "price")

@@ -36,16 +36,24 @@ def run_backfill_ingest(responses: DataFrame, out: str, checkpoint: str, unit_pe
 
 def run_minute_table(
     spark: SparkSession, trades: DataFrame, rates: DataFrame, dominance: DataFrame, caps: DataFrame,
-    store_root: str, checkpoint: str, missing_rate: str = "zero",
+    store_root: str, checkpoint: str, missing_rate: str = "zero", compact_every: int = 100,
 ) -> MinuteStore:
     """Keep a stored minute price table current while trades arrive.
 
     Each micro-batch is merged into the store under its batch id, so a
     replayed batch rewrites the same legs and the same days.  The table holds
     one row per minute at every commit.  Batch ids belong to the checkpoint:
-    keep one checkpoint per store (a new checkpoint restarts the ids).
+    keep one checkpoint per store (a new checkpoint restarts the ids).  After
+    every ``compact_every`` batches (0: never) the stored legs are compacted,
+    so a stream that runs for months keeps a few rows per minute.
     """
     store = MinuteStore(spark, store_root, rates, dominance, caps, missing_rate)
     store.initialize()
-    run_available(trades.writeStream.foreachBatch(lambda b, i: store.merge(i, b)), checkpoint)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        store.merge(batch_id, batch)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            store.compact()
+
+    run_available(trades.writeStream.foreachBatch(merge), checkpoint)
     return store

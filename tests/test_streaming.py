@@ -124,7 +124,7 @@ def test_streamed_minute_table_equals_batch_table(spark, sf_small, work):
     drop(src, pieces[2], 2)
     store = ingest.run_minute_table(
         spark, landed_stream(spark, src, "trades", files_per_trigger=1), rates, dom, caps,
-        f"{work}/store", f"{work}/ck")
+        f"{work}/store", f"{work}/ck", compact_every=2)
     expected = minute_price_table(read_table(spark, sf_small, "trades"), rates, dom, caps)
     assert_same_rows(rows(store.read()), rows(expected))
 
@@ -183,3 +183,32 @@ def test_replayed_batches_change_nothing(spark, sf_small, work):
     export_batch(lines, 0, f"{work}/exports")
     export_batch(lines, 0, f"{work}/exports")
     assert spark.read.parquet(f"{work}/exports/clean").count() == clean_trade_exports(lines, "drop").count()
+
+
+def test_compacted_store_counts_every_trade_once(spark, sf_small, work):
+    """Batches merged, folded, one folded batch replayed and another merged
+    after the fold: the table equals the table built in one pass, and each
+    folded day holds one leg row per minute and currency."""
+    from pricepool.plans.minute_store import FOLDED, MinuteStore
+
+    trades = read_table(spark, sf_small, "trades")
+    part = F.pmod(F.col("trade_id"), F.lit(3))
+    a, b, c = (trades.where(part == i) for i in range(3))
+    rates, dom, caps = (read_table(spark, sf_small, t) for t in ("fx_rates", "dominance", "market_caps"))
+    store = MinuteStore(spark, f"{work}/store", rates, dom, caps)
+    store.merge(0, a)
+    store.merge(1, b)
+    assert store.compact()
+    assert store.compact() == []
+    store.merge(1, b)
+    store.merge(2, c)
+    expected = minute_price_table(trades, rates, dom, caps)
+    assert_same_rows(rows(store.read()), rows(expected))
+    legs = spark.read.parquet(store.legs_path)
+    folded = legs.where(F.col("batch") == FOLDED)
+    assert folded.count() == folded.select("day", "bucket_s", "currency").distinct().count()
+    assert legs.where(F.col("batch") == "b1").count() == 0
+    store.compact()
+    assert_same_rows(rows(store.read()), rows(expected))
+    legs = spark.read.parquet(store.legs_path)
+    assert legs.count() == legs.select("day", "bucket_s", "currency").distinct().count()
