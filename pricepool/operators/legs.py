@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepool.functions.time import bucket_start, bucket_ts
@@ -237,6 +237,34 @@ def venue_price_spread(venue_prices: DataFrame) -> DataFrame:
     ).withColumn("spread", F.col("max_usd_price") - F.col("min_usd_price"))
 
 
+def venue_share(trades: DataFrame, rates: DataFrame, grain: str | int, base: str = BASE_CURRENCY) -> DataFrame:
+    """Each venue's share of its bucket's trades and of the bucket's converted
+    price sum.  Columns: bucket_s, venue, currency, n, trade_share, usd_sum,
+    usd_share.
+
+    A venue without a rate in the bucket has a null ``usd_sum`` and
+    ``usd_share`` and adds nothing to the bucket's converted sum, as in the
+    pooled price where an unquoted leg counts as zero; a bucket whose
+    converted sum is zero gives null shares.  Trades are aggregated to one row
+    per (bucket, venue, currency) before the rate join and the per-bucket
+    totals, so a bucket that holds a third of all trades still reaches the
+    window as a few rows.
+    """
+    legs = trade_legs(trades, grain, keys=("venue", "currency"))
+    r = mean_rates(rates, grain).select("bucket_s", "currency", F.col("rate").alias("quoted_rate"))
+    rate = F.when(F.col("currency") == F.lit(base), F.lit(1.0)).otherwise(F.col("quoted_rate"))
+    joined = legs.join(r, ["bucket_s", "currency"], "left").select(
+        "bucket_s", "venue", "currency", "n", (F.col("price_sum") * rate).alias("usd_sum"))
+    per_bucket = Window.partitionBy("bucket_s")
+    total_usd = F.sum("usd_sum").over(per_bucket)
+    return joined.select(
+        "bucket_s", "venue", "currency", "n",
+        (F.col("n") / F.sum("n").over(per_bucket)).alias("trade_share"),
+        "usd_sum",
+        (F.col("usd_sum") / F.when(total_usd != 0, total_usd)).alias("usd_share"),
+    )
+
+
 def venue_price_outliers(
     venue_prices: DataFrame, pooled: DataFrame, tolerance: float = 0.01
 ) -> DataFrame:

@@ -81,6 +81,13 @@ def venue_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.with_bucket_ts(L.venue_price_spread(L.venue_usd_price(trades, rates, "minute")))
 
 
+def venue_minute_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per minute and venue, the venue's share of the minute's trades and of
+    its converted price sum: which venues drive the pooled price."""
+    trades, rates = _inputs(spark, data_dir, "trades", "fx_rates")
+    return L.with_bucket_ts(L.venue_share(trades, rates, "minute"))
+
+
 def hourly_rate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour and non-USD currency, the minutes and trades without a quote."""
     trades, rates = _inputs(spark, data_dir, "trades", "fx_rates")
@@ -349,6 +356,17 @@ SELECT bucket, count(*) AS venues, min(usd_price) AS min_usd_price, max(usd_pric
        max(usd_price) - min(usd_price) AS spread
 FROM ({VENUE_MINUTE_USD_PRICE_SQL}) WHERE usd_price IS NOT NULL GROUP BY bucket"""
 
+VENUE_MINUTE_SHARE_SQL = f"""
+SELECT make_timestamp(b * 1000000) AS bucket, venue, currency, n,
+       n / sum(n) OVER (PARTITION BY b) AS trade_share,
+       usd_sum,
+       usd_sum / nullif(sum(usd_sum) OVER (PARTITION BY b), 0) AS usd_share
+FROM (SELECT v.b, v.venue, v.currency, v.n,
+             v.price_sum * (CASE WHEN v.currency = 'USD' THEN 1.0 ELSE r.rate END) AS usd_sum
+      FROM (SELECT b, venue, currency, sum(price) AS price_sum, count(*) AS n
+            FROM ({_TRADE_BUCKETS.format(g=60)}) GROUP BY 1, 2, 3) v
+      LEFT JOIN ({rate_buckets_sql(60)}) r ON v.b = r.b AND v.currency = r.currency)"""
+
 HOURLY_RATE_COVERAGE_SQL = f"""
 SELECT make_timestamp((b - b % 3600) * 1000000) AS bucket, currency,
        count(*) AS traded_minutes,

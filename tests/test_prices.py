@@ -16,6 +16,7 @@ CASES = [
     (Q.unrated_trade_minutes, Q.UNRATED_TRADE_MINUTES_SQL),
     (Q.venue_minute_usd_price, Q.VENUE_MINUTE_USD_PRICE_SQL),
     (Q.venue_price_spread, Q.VENUE_PRICE_SPREAD_SQL),
+    (Q.venue_minute_share, Q.VENUE_MINUTE_SHARE_SQL),
     (Q.hourly_rate_coverage, Q.HOURLY_RATE_COVERAGE_SQL),
     (Q.venue_price_outliers, Q.VENUE_PRICE_OUTLIERS_SQL),
     (Q.minute_pooled_price, Q.MINUTE_POOLED_PRICE_SQL),
