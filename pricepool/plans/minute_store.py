@@ -118,19 +118,14 @@ class MinuteStore:
         when the table did not exist yet and was written whole)."""
         first = read_parquet_or_none(self.spark, self.table_path) is None
         tag = _batch_tag(batch_id)
-        new = trade_legs(trades, "minute").withColumns(
-            {"day": _day_of(F.col("bucket_s")), "batch": F.lit(tag)}).checkpoint(eager=True)
-        days = _days(new)
-        ledger = read_parquet_or_none(self.spark, self.folded_path)
-        if ledger is not None and days:
-            done = set(_days(ledger.where(F.col("day").isin(days) & (F.col("batch") == F.lit(tag)))))
-            days = [d for d in days if d not in done]
-        if days:
-            # The write replaces the partitions this frame reads, so it is
-            # cut from the stored files first.
-            kept = self._stored_legs().where(F.col("day").isin(days) & (F.col("batch") != F.lit(tag)))
-            day_legs = kept.unionByName(new.where(F.col("day").isin(days))).checkpoint(eager=True)
-            replace_partitions(day_legs, self.legs_path, ["day"], bounded=True)
+        new = trade_legs(trades, "minute").withColumns({"day": _day_of(F.col("bucket_s")), "batch": F.lit(tag)})
+        stored = read_parquet_or_none(self.spark, self.legs_path)
+        if first and stored is None:
+            # Nothing stored yet: the batch's legs are the whole store.
+            replace_partitions(new, self.legs_path, ["day"], bounded=True)
+            days = []
+        else:
+            days = self._write_legs(tag, new, stored)
         if first:
             # No table yet: build it whole from every stored leg.
             all_legs = _summed(self._stored_legs())
@@ -145,6 +140,28 @@ class MinuteStore:
         replace_partitions(table.where(F.col("day").isin(days)), self.table_path, ["day"], bounded=True)
         return days
 
+    def _write_legs(self, tag: str, new: DataFrame, stored: DataFrame | None) -> list[dt.date]:
+        """Replace the batch's earlier legs with ``new`` in every day it
+        touches, except days it was already folded into; returns those days."""
+        # Kept for the day list and the write; a lost block is recomputed
+        # from the batch itself.
+        new = new.persist()
+        days = _days(new)
+        ledger = read_parquet_or_none(self.spark, self.folded_path)
+        if ledger is not None and days:
+            done = set(_days(ledger.where(F.col("day").isin(days) & (F.col("batch") == F.lit(tag)))))
+            days = [d for d in days if d not in done]
+        if days:
+            day_legs = new.where(F.col("day").isin(days))
+            if stored is not None:
+                # The write replaces the partitions read here, so the union
+                # is cut from the stored files first.
+                kept = stored.where(F.col("day").isin(days) & (F.col("batch") != F.lit(tag)))
+                day_legs = kept.unionByName(day_legs).checkpoint(eager=True)
+            replace_partitions(day_legs, self.legs_path, ["day"], bounded=True)
+        new.unpersist()
+        return days
+
     def compact(self) -> list[dt.date]:
         """Fold the batch rows of every day that has any into one row per
         minute and currency; returns the days folded.  The table is not
