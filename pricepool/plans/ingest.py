@@ -62,7 +62,9 @@ class FxOutputs:
     hourly_csv_root: str
 
 
-def write_fx_rates(spark: SparkSession, history: DataFrame, out_dir: str, mode: str = "overwrite") -> FxOutputs:
+def write_fx_rates(
+    spark: SparkSession, history: DataFrame, out_dir: str, mode: str = "overwrite", csv: bool = True,
+) -> FxOutputs:
     """Prepare FX rates from history documents and write them.
 
     - ``hourly``: the intermediate hourly rows, as a Parquet table;
@@ -73,6 +75,8 @@ def write_fx_rates(spark: SparkSession, history: DataFrame, out_dir: str, mode:
     - ``<CCY>USD/`` under ``hourly_csv_root``: the hourly rows as CSV with
       the header ``timestamp,ratio``, the input of the minute step.
     ``overwrite`` (the default) makes a rerun replace, not duplicate.
+    ``csv=False`` skips the two CSV exports (jobs that only read the Parquet
+    tables back).
     """
     out = FxOutputs(f"{out_dir}/hourly", f"{out_dir}/minute", f"{out_dir}/invalid", f"{out_dir}/csv",
                     f"{out_dir}/hourly_csv")
@@ -80,6 +84,8 @@ def write_fx_rates(spark: SparkSession, history: DataFrame, out_dir: str, mode:
     hourly = spark.read.parquet(out.hourly)
     upsample(hourly, step=60, copies=60).write.mode(mode).parquet(out.minute)
     invalid_fx_documents(history).write.mode(mode).parquet(out.invalid)
+    if not csv:
+        return out
     minute = spark.read.parquet(out.minute)
     # One folder per currency; the currency list is tiny (a few codes).
     for (ccy,) in minute.select("currency").distinct().collect():
@@ -102,7 +108,7 @@ def minute_price_table_from_history(
     """The minute price table with rates from the daily FX history, copied to
     every minute of its day.  The minute rates are written once under
     ``work_dir`` and the price job reads them back."""
-    fx = write_fx_rates(spark, history, work_dir)
+    fx = write_fx_rates(spark, history, work_dir, csv=False)
     rates = spark.read.parquet(fx.minute)
     return minute_price_table(trades, rates, dominance, caps, missing_rate=missing_rate)
 
@@ -129,13 +135,17 @@ class BackfillOutputs:
 
 def write_backfill(
     spark: SparkSession, responses: DataFrame, out_dir: str, unit_per_second: int = 1000, mode: str = "overwrite",
+    csv: bool = True,
 ) -> BackfillOutputs:
     """Flatten backfill responses and write the points (Parquet), the gap
-    windows (Parquet) and one headerless ``epoch,value`` CSV per series."""
+    windows (Parquet) and one headerless ``epoch,value`` CSV per series
+    (skipped with ``csv=False``)."""
     out = BackfillOutputs(f"{out_dir}/points", f"{out_dir}/gaps", f"{out_dir}/csv")
     payload_points(responses, unit_per_second).write.mode(mode).parquet(out.points)
     points = spark.read.parquet(out.points)
     gap_windows(spark, responses, points).write.mode(mode).parquet(out.gaps)
+    if not csv:
+        return out
     for (series,) in points.select("series").distinct().collect():
         write_series_csv(
             points.where(F.col("series") == series).select("epoch_s", "value"),
@@ -153,8 +163,8 @@ def end_to_end_minute_table(
     rates as intermediate tables, builds the minute table from them, writes
     it as headered CSV and returns it read back with its explicit schema.
     """
-    bf = write_backfill(spark, responses, f"{out_dir}/backfill")
-    fx = write_fx_rates(spark, history, f"{out_dir}/fx")
+    bf = write_backfill(spark, responses, f"{out_dir}/backfill", csv=False)
+    fx = write_fx_rates(spark, history, f"{out_dir}/fx", csv=False)
     points = spark.read.parquet(bf.points)
     table = minute_price_table(
         trades,
