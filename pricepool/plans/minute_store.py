@@ -45,13 +45,26 @@ def _day_of(bucket_s: Column) -> Column:
     return F.to_date(F.timestamp_seconds(bucket_s))
 
 
+def _day_ranges(days: list[dt.date]) -> list[tuple[int, int]]:
+    """Epoch-second ranges [lo, hi) covering the given UTC days, runs of
+    consecutive days merged into one range."""
+    ranges: list[list[int]] = []
+    for d in sorted(set(days)):
+        lo = int(dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc).timestamp())
+        if ranges and ranges[-1][1] == lo:
+            ranges[-1][1] = lo + DAY_S
+        else:
+            ranges.append([lo, lo + DAY_S])
+    return [(lo, hi) for lo, hi in ranges]
+
+
 def _on_days(df: DataFrame, days: list[dt.date]) -> DataFrame:
     """Rows of an epoch_s-keyed input on the given UTC days, as epoch ranges
-    (so the predicate reaches the Parquet scan)."""
+    (so the predicate reaches the Parquet scan); a batch spanning years of
+    consecutive days gives one range, not one term per day."""
     cond = F.lit(False)
-    for d in days:
-        lo = int(dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc).timestamp())
-        cond = cond | ((F.col("epoch_s") >= F.lit(lo)) & (F.col("epoch_s") < F.lit(lo + DAY_S)))
+    for lo, hi in _day_ranges(days):
+        cond = cond | ((F.col("epoch_s") >= F.lit(lo)) & (F.col("epoch_s") < F.lit(hi)))
     return df.where(cond)
 
 

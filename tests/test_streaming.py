@@ -212,3 +212,13 @@ def test_compacted_store_counts_every_trade_once(spark, sf_small, work):
     assert_same_rows(rows(store.read()), rows(expected))
     legs = spark.read.parquet(store.legs_path)
     assert legs.count() == legs.select("day", "bucket_s", "currency").distinct().count()
+
+
+def test_store_day_filter_merges_consecutive_days():
+    import datetime as dt
+
+    from pricepool.plans.minute_store import _day_ranges
+
+    days = [dt.date(2018, 1, 1) + dt.timedelta(days=i) for i in range(1800)] + [dt.date(2024, 2, 29)]
+    ranges = _day_ranges(days + days[:3])
+    assert ranges == [(1514764800, 1514764800 + 1800 * 86400), (1709164800, 1709251200)]
