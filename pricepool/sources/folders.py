@@ -26,12 +26,14 @@ def replace_partitions(
     partitions of the table stay as they are.  Rewriting the same rows is
     idempotent.
 
-    ``bounded=True`` promises that each partition holds few rows (for
-    example one row per minute of a day); each is then written as one file
-    by one task instead of one file per upstream task.
+    ``bounded=True`` gathers each partition's rows before the write
+    (a ``rebalance`` on the partition columns), so a small partition (for
+    example one row per minute of a day) becomes one file instead of one
+    file per upstream task; with adaptive execution a partition far larger
+    than the rest is still split over several tasks and files.
     """
     if bounded:
-        df = df.repartition(*partition_cols)
+        df = df.hint("rebalance", *partition_cols)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -12,9 +12,12 @@ neither loses nor double counts a trade.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepool.functions.parse import decimal_number, json_object
@@ -24,6 +27,7 @@ from pricepool.sources.folders import read_parquet_or_none, replace_partitions
 from pricepool.streaming.sources import run_available
 
 TRADE_KEY = ("product_id", "trade_id")
+_DAY_DIR = re.compile(r"/day=(\d{4}-\d{2}-\d{2})/")
 
 
 def _parsed(value: Column) -> Column:
@@ -104,6 +108,23 @@ def merge_new_trades(batch: DataFrame, trades_path: str) -> list:
     return days
 
 
+def compact_trades(spark: SparkSession, trades_path: str) -> list:
+    """Rewrite each day partition of the stored trade table that holds more
+    than one file (appends of several batches) as few files; returns the
+    days rewritten.  Rows are unchanged, so the per-minute table is not
+    touched.  The days' rows are cut from the stored files before the write
+    replaces them."""
+    stored = read_parquet_or_none(spark, trades_path)
+    if stored is None:
+        return []
+    files = Counter(m.group(1) for m in (_DAY_DIR.search(f) for f in stored.inputFiles()) if m)
+    days = sorted(dt.date.fromisoformat(d) for d, k in files.items() if k > 1)
+    if days:
+        rows = stored.where(F.col("day").isin(days)).checkpoint(eager=True)
+        replace_partitions(rows, trades_path, ["day"], bounded=True)
+    return days
+
+
 def minute_prices(trades: DataFrame) -> DataFrame:
     """Per UTC minute: trades, mean price and total size."""
     return trades.groupBy(bucket_start(F.unix_micros("ts") / F.lit(1_000_000), "minute").alias("bucket_s")).agg(
@@ -137,6 +158,7 @@ def feed_trades_batch(batch: DataFrame, batch_id: int, out: str, minute_product:
 
 def run_feed_trades(
     messages: DataFrame, out: str, checkpoint: str, minute_product: str | None = "BTC-USD",
+    compact_every: int = 100,
 ) -> None:
     """Maintain, under ``out``:
 
@@ -144,8 +166,15 @@ def run_feed_trades(
     - ``invalid/``: landed rows that are not JSON objects, per batch;
     - ``minutes/``: running per-minute trades, mean price and size of
       ``minute_product``, recomputed for the days each batch touches.
+
+    After every ``compact_every`` batches (0: never) the day partitions that
+    appends have split into several files are rewritten as few files.
     """
     use_utc(messages.sparkSession)
-    writer = messages.writeStream.foreachBatch(
-        lambda batch, batch_id: feed_trades_batch(batch, batch_id, out, minute_product))
-    run_available(writer, checkpoint)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        feed_trades_batch(batch, batch_id, out, minute_product)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_trades(batch.sparkSession, f"{out}/trades")
+
+    run_available(messages.writeStream.foreachBatch(apply), checkpoint)

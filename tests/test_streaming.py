@@ -64,7 +64,7 @@ def test_feed_trades_once_per_trade_across_restarts(spark, sf_mid, work):
     feed.run_feed_trades(landed_stream(spark, src, "feed_messages", files_per_trigger=1), out, ck)
     for i in (1, 2, 3):
         drop(src, pieces[i], i)
-    feed.run_feed_trades(landed_stream(spark, src, "feed_messages", files_per_trigger=1), out, ck)
+    feed.run_feed_trades(landed_stream(spark, src, "feed_messages", files_per_trigger=1), out, ck, compact_every=2)
     feed.run_feed_trades(landed_stream(spark, src, "feed_messages", files_per_trigger=1), out, ck)
 
     all_msgs = read_table(spark, sf_mid, "feed_messages")
@@ -222,3 +222,22 @@ def test_store_day_filter_merges_consecutive_days():
     days = [dt.date(2018, 1, 1) + dt.timedelta(days=i) for i in range(1800)] + [dt.date(2024, 2, 29)]
     ranges = _day_ranges(days + days[:3])
     assert ranges == [(1514764800, 1514764800 + 1800 * 86400), (1709164800, 1709251200)]
+
+
+def test_compacted_feed_trades_keep_every_trade_once(spark, sf_small, work):
+    """Two batches appended, the trade table compacted, one batch replayed:
+    the same trades, one file per day, and the replay adds nothing."""
+    msgs = read_table(spark, sf_small, "feed_messages")
+    first, second = msgs.where(F.col("msg_seq") % 2 == 0), msgs.where(F.col("msg_seq") % 2 == 1)
+    out = f"{work}/feed"
+    feed.feed_trades_batch(first, 0, out)
+    feed.feed_trades_batch(second, 1, out)
+    before = rows(spark.read.parquet(f"{out}/trades"))
+    assert feed.compact_trades(spark, f"{out}/trades")
+    stored = spark.read.parquet(f"{out}/trades")
+    days = stored.select("day").distinct().count()
+    assert len(stored.inputFiles()) == days
+    assert sorted(rows(stored)) == sorted(before)
+    assert feed.compact_trades(spark, f"{out}/trades") == []
+    feed.feed_trades_batch(second, 1, out)
+    assert sorted(rows(spark.read.parquet(f"{out}/trades"))) == sorted(before)
