@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepool.llm import decontamination, minhash, mixing, quality, sharding, token_counts, vector_index, warc
+from pricepool.llm import decontamination, line_templates, minhash, mixing, quality, sharding, suffix_index, token_counts, vector_index, warc
 from pricepool.session import new_work_dir
 
 SHARDS = 40
@@ -87,3 +87,15 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learned from ``labels``."""
     return quality.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats earlier text, and what is left."""
+    cut = suffix_index.drop_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def drop_boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the lines that recur, but for changing fields, across
+    documents."""
+    return line_templates.drop_recurring_lines(_table(spark, folder, "documents").select("doc_id", "text"))
