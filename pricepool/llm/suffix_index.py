@@ -184,7 +184,7 @@ class SuffixIndex:
         for _, array in self.levels[1:]:
             arrays = arrays.unionByName(array)
         heads = arrays.groupBy("head").agg(F.count("*").alias("spans")).where("spans > 1")
-        return arrays.join(heads, "head").select("head", "spans", "doc", "place")
+        return written(arrays.join(heads, "head").select("head", "spans", "doc", "place"), "divided-heads")
 
 
 #: Suffixes with one head whose passages are still compared in one task.
