@@ -41,7 +41,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 def running_total(
-    df: DataFrame, group: str, order: list[str], value: Column, name: str, rows_per_block: int = 20_000
+    df: DataFrame, group: str, order: list[str], value: Column, name: str, rows_per_block: int = 5_000
 ) -> DataFrame:
     """Adds ``name``: the total of ``value`` over the group's earlier rows.
 

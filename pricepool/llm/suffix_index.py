@@ -235,9 +235,11 @@ def _shared_passages(keyed: DataFrame, divided: DataFrame) -> DataFrame:
         row, value, place = passages({name: chunk[name].combine_chunks() for name in chunk.column_names})
         head, doc = chunk["head"].to_numpy()[row], chunk["doc"].to_numpy()[row]
         order = np.lexsort((place, doc, value, head))
-        later = np.zeros(len(order), bool)
         a, b = order[1:], order[:-1]
-        later[a] = (value[a] == value[b]) & (head[a] == head[b])
+        starts = np.append(True, (value[a] != value[b]) | (head[a] != head[b]))[: len(order)]
+        first = order[starts][np.cumsum(starts) - 1]
+        later = np.zeros(len(order), bool)
+        later[order] = (doc[order] != doc[first]) | (place[order] != place[first])
         # Successive passages of a span become one run.
         begins = later & ~np.append(False, later[:-1] & (row[1:] == row[:-1]))
         ends = later & ~np.append(later[1:] & (row[1:] == row[:-1]), False)

@@ -197,10 +197,14 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """One row per response or revisit record of the gzipped WARC files at
     ``path``, with the columns of ``RECORD``.
 
-    ``spark.sql.files.maxPartitionBytes`` sets the size of the byte ranges.  A
-    revisit has no payload.  Records of other types are skipped."""
-    found = (
+    ``spark.sql.files.maxPartitionBytes`` sets the size of the byte ranges.
+    Spark unpacks files whose names end in ``.gz`` by itself, from the start
+    only, so these are read whole instead, one per task and of at most 2 GB;
+    name archives differently to have them split.  A revisit has no payload.
+    Records of other types are skipped."""
+    split = (
         spark.read.option("encoding", "ISO-8859-1")
+        .option("pathGlobFilter", "{*[^z],*[^g]z,*[^.]gz}")
         .option("lineSep", MAGIC.decode("latin-1"))
         .text(path)
         .select(
@@ -209,12 +213,17 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").cast("binary").alias("piece"),
         )
     )
+    whole = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
+    found = split.unionByName(
+        whole.select(F.col("path").alias("file"), F.lit(0).cast("long").alias("start"), F.col("content").alias("piece"))
+    )
 
     def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, Iterator[bytes]]]:
         rows = ((f.as_py(), s.as_py(), p.as_py()) for b in batches for f, s, p in zip(*b.columns))
         for (file, start), part in groupby(rows, itemgetter(0, 1)):
+            pieces = (MAGIC + piece for _, _, row in part for piece in row.split(MAGIC))
             # A file's first piece is what stands before its first magic number.
-            yield file, start, (MAGIC + piece for _, _, piece in (part if start else islice(part, 1, None)))
+            yield file, start, pieces if start else islice(pieces, 1, None)
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = (text for _, _, pieces in ranges(batches) for whole, text in _members(pieces) if whole)
