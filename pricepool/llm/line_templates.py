@@ -26,9 +26,12 @@ def _generalised(token: Column) -> Column:
     return F.when(token.rlike("[0-9]"), FIELD).otherwise(token)
 
 
+def _tokens(line: str) -> Column:
+    return F.split(F.trim(F.translate(line, "\t\r", "  ")), " ")
+
+
 def _lines(docs: DataFrame, id_column: str, text: str, leading: int, min_tokens: int) -> DataFrame:
-    """(doc, id, line, tokens, leaf) for each line of enough tokens."""
-    tokens = F.split(F.trim(F.translate("line", "\t\r", "  ")), " ")
+    """(doc, id, number, line, leaf) for each line of enough tokens."""
     leaf = F.xxhash64(F.size("tokens"), *[_generalised(F.col("tokens")[i]) for i in range(leading)])
     return (
         docs.select(
@@ -36,9 +39,9 @@ def _lines(docs: DataFrame, id_column: str, text: str, leading: int, min_tokens:
             F.col(id_column).alias("id"),
             F.posexplode(F.split(text, "\n")).alias("number", "line"),
         )
-        .withColumn("tokens", tokens)
+        .withColumn("tokens", _tokens("line"))
         .where(F.size("tokens") >= min_tokens)
-        .select("doc", "id", "number", "tokens", leaf.alias("leaf"))
+        .select("doc", "id", "number", "line", leaf.alias("leaf"))
     )
 
 
@@ -62,6 +65,7 @@ def recurring_lines(
     busy = leaves.where((F.col("n") >= min_documents) & (F.col("a") != F.col("b"))).select("leaf")
     lines = written(lines.join(busy, "leaf"), "template-lines")
 
+    lines = lines.withColumn("tokens", _tokens("line"))
     tokens = lines.select("doc", "id", "number", "leaf", F.size("tokens").alias("n"), F.posexplode("tokens").alias("place", "token"))
     tokens = tokens.withColumn("token", _generalised(F.col("token")))
     fixed = (
