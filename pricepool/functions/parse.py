@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A plain decimal number, optionally signed, optionally with an exponent.
 # Excludes NaN, Infinity, hex and Java's type suffixes such as "1.0d".
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _c(c: Column | str) -> Column:
@@ -22,19 +22,20 @@ def decimal_number(text: Column | str) -> Column:
     return F.when(finite, d)
 
 
-def json_valid(text: Column | str) -> Column:
-    """True when the text parses as JSON (any kind of value)."""
-    return _try_parse_json(_c(text)).isNotNull()
-
-
-def _try_parse_json(c: Column) -> Column:
-    return F.call_function("try_parse_json", c)
+# Spark's reader allows both of these by default; JSON does not.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def json_object(text: Column | str) -> Column:
-    """True when the text is one complete JSON object."""
-    t = _c(text)
-    return _try_parse_json(t).isNotNull() & F.ltrim(t).startswith("{")
+    """True when the text is one complete JSON object, of any size, with
+    nothing but white space around it; false for null.
+
+    Read as the only element of an array, so text after the object makes the
+    array invalid; an array closed early by that text leaves no final brace."""
+    t = F.trim(_c(text), F.lit(" \t\r\n"))
+    elements = F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<struct<any:string>>", _STRICT_JSON)
+    one = (F.size(elements) == 1) & F.get(elements, F.lit(0)).isNotNull()
+    return F.coalesce(one & t.startswith("{") & t.endswith("}"), F.lit(False))
 
 
 def json_member(text: Column | str, key: Column | str) -> Column:
@@ -43,13 +44,11 @@ def json_member(text: Column | str, key: Column | str) -> Column:
     return F.call_function("get_json_object", _c(text), path)
 
 
-def header_field(header: Column | str, line: Column | str, name: str) -> Column:
-    """The field of a comma-separated ``line`` whose header name is ``name``.
-
-    Binding is by name, never by position, so shards with reordered columns
-    read alike.  A name missing from the header gives null.
-    """
-    return field_by_name(F.split(_c(header), ",", -1), F.split(_c(line), ",", -1), name)
+def json_array_member(text: Column | str, key: Column | str) -> Column:
+    """The elements, as JSON text, of the member named by ``key``; null unless
+    that member is an array with elements."""
+    elements = F.call_function("get_json_object", _c(text), F.concat(F.lit("$['"), _c(key), F.lit("'][*]")))
+    return F.when(elements.isNotNull(), F.from_json(json_member(text, key), "array<string>"))
 
 
 def field_by_name(names: Column | str, values: Column | str, name: str) -> Column:

@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 # Bucket widths in seconds, by grain name.
 GRAIN_SECONDS = {"minute": 60, "hour": 3600, "day": 86400}
 
-# Label formats of the exported tables: minute labels and hour labels.
+# Label format of the exported minute tables.
 MINUTE_LABEL = "yyyy-MM-dd HH:mm"
-HOUR_LABEL = "yyyy-MM-dd HH"
 
-# Time text carrying its own zone: a Z or a +hh:mm / -hhmm offset at the end.
-_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
+# ISO-8601: a date, then perhaps a time, with or without seconds, and then
+# perhaps a zone: Z or an offset in hours or in hours and minutes.
+_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_ZONE = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)"
+_ISO_TIME = _DATE + r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?" + _ZONE + r"?)?\z"
+_DATE_ONLY = _DATE + r"\z"
+_NO_SECONDS = "(" + _DATE + r"[T ][0-9]{2}:[0-9]{2})(?![:0-9])"
+_ZONED = r"[0-9]:[0-9]{2}.*" + _ZONE + r"\z"
 
 
 def grain_seconds(grain: str | int) -> int:
@@ -55,11 +60,13 @@ def epoch_to_ts(epoch: Column | str) -> Column:
 
 def parse_utc_time(text: Column | str) -> Column:
     """ISO-8601 text to a timestamp: an explicit offset is honoured, text
-    without a zone means UTC.  Anything unparseable or impossible (a 30
-    February) gives null."""
+    without a zone means UTC, a date alone its midnight.  Anything
+    unparseable or impossible (a 30 February), and a time without a date,
+    gives null."""
     t = F.col(text) if isinstance(text, str) else text
-    with_zone = F.when(t.rlike(_ZONE_SUFFIX), t).otherwise(F.concat(t, F.lit("Z")))
-    return _try_cast_ts(with_zone)
+    whole = F.when(t.rlike(_DATE_ONLY), F.concat(t, F.lit("T00:00:00"))).otherwise(F.regexp_replace(t, _NO_SECONDS, "$1:00"))
+    with_zone = F.when(t.rlike(_ZONED), whole).otherwise(F.concat(whole, F.lit("Z")))
+    return F.when(t.rlike(_ISO_TIME), _try_cast_ts(with_zone))
 
 
 def _try_cast_ts(c: Column) -> Column:

@@ -22,8 +22,13 @@ def _counted(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
 
 
+def _total(c: Column) -> Column:
+    """The sum as a long; 0 without rows."""
+    return F.coalesce(F.sum(c), F.lit(0)).cast("long")
+
+
 def _n_where(cond: Column) -> Column:
-    return F.sum(F.when(cond, F.col("_n")).otherwise(F.lit(0))).cast("long")
+    return _total(F.when(cond, F.col("_n")).otherwise(F.lit(0)))
 
 
 def profile_series(df: DataFrame, table_name: str, time_col: str, value_col: str) -> DataFrame:
@@ -31,11 +36,11 @@ def profile_series(df: DataFrame, table_name: str, time_col: str, value_col: str
     t = F.col(time_col)
     out = t.isNotNull() & ((t < F.lit(EPOCH_MIN)) | (t >= F.lit(EPOCH_MAX)))
     return _counted(df).agg(
-        F.sum("_n").cast("long").alias("rows"),
+        _total(F.col("_n")).alias("rows"),
         _n_where(t.isNull()).alias("null_time"),
         _n_where(F.col(value_col).isNull()).alias("null_value"),
         _n_where(out).alias("out_of_range"),
-        F.sum(F.col("_n") - 1).cast("long").alias("repeated"),
+        _total(F.col("_n") - 1).alias("repeated"),
     ).select(F.lit(table_name).alias("table_name"), "*")
 
 
@@ -49,9 +54,9 @@ def venue_profile(trades: DataFrame) -> DataFrame:
     valid = F.col("epoch_s").isNotNull() & F.col("price").isNotNull()
     return _counted(trades).groupBy("venue").agg(
         F.max("currency").alias("currency"),
-        F.sum("_n").cast("long").alias("rows"),
+        _total(F.col("_n")).alias("rows"),
         _n_where(valid).alias("valid"),
-        F.sum(F.col("_n") - 1).cast("long").alias("repeated"),
+        _total(F.col("_n") - 1).alias("repeated"),
         F.min(F.when(valid, F.col("epoch_s"))).alias("_first"),
         F.max(F.when(valid, F.col("epoch_s"))).alias("_last"),
     ).select(

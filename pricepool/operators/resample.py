@@ -5,13 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepool.functions.time import bucket_start
-
-
-def time_bucket(df: DataFrame, grain: str | int, ts: str = "epoch_s", out: str = "bucket_s") -> DataFrame:
-    """Add the start of the UTC bucket of ``ts`` as long epoch seconds."""
-    return df.withColumn(out, bucket_start(ts, grain))
-
 
 def upsample(df: DataFrame, step: int, copies: int, ts: str = "epoch_s") -> DataFrame:
     """Copy every row ``copies`` times at ``ts + step * i`` for i in 0..copies-1.

@@ -40,10 +40,10 @@ def stream_market_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out")
 
 
-def _feed_trades(spark: SparkSession, data_dir: str) -> str:
+def _feed_trades(spark: SparkSession, data_dir: str, minute_product: str | None = None) -> str:
     use_utc(spark)
     work = new_work_dir(spark, "stream-trades")
-    feed.run_feed_trades(table_stream(spark, data_dir, "feed_messages"), f"{work}/out", f"{work}/checkpoint")
+    feed.run_feed_trades(table_stream(spark, data_dir, "feed_messages"), f"{work}/out", f"{work}/checkpoint", minute_product)
     return f"{work}/out"
 
 
@@ -55,7 +55,7 @@ def stream_feed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_minute_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute BTC-USD trades, mean price and size from the feed."""
-    out = _feed_trades(spark, data_dir)
+    out = _feed_trades(spark, data_dir, "BTC-USD")
     return spark.read.parquet(f"{out}/minutes").select("bucket", "trades", "price", "size")
 
 

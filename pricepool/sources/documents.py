@@ -9,22 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from pricepool.functions.parse import epoch_ms_to_s, json_member, json_object
+from pricepool.functions.parse import epoch_ms_to_s, json_array_member, json_object
 
 # FX history: {"HistoricalPoints": [{"PointInTime": ms, "InterbankRate": r}]}.
-# Fields are read as text and cast afterwards, so one odd element cannot null
-# the whole array.
-FX_HISTORY_SCHEMA = T.StructType([
-    T.StructField("HistoricalPoints", T.ArrayType(T.StructType([
-        T.StructField("PointInTime", T.StringType()),
-        T.StructField("InterbankRate", T.StringType()),
-    ]))),
-])
-
-# Indicator payload member: an array of [epoch_ms, value] pairs.
-PAIRS_SCHEMA = T.ArrayType(T.ArrayType(T.StringType()))
+# Elements are parsed one by one, so an odd one loses only itself.
+FX_HISTORY_SCHEMA = "struct<HistoricalPoints array<string>>"
+FX_POINT_SCHEMA = "struct<PointInTime string, InterbankRate string>"
 
 
 def fx_daily_points(history: DataFrame) -> DataFrame:
@@ -37,7 +28,8 @@ def fx_daily_points(history: DataFrame) -> DataFrame:
     parsed = history.where(json_object("body")).select(
         "doc_id", "currency", F.from_json("body", FX_HISTORY_SCHEMA).alias("j")
     )
-    pts = parsed.select("doc_id", "currency", F.explode("j.HistoricalPoints").alias("p"))
+    elements = parsed.select("doc_id", "currency", F.explode("j.HistoricalPoints").alias("p"))
+    pts = elements.select("doc_id", "currency", F.from_json("p", FX_POINT_SCHEMA).alias("p"))
     ms = F.col("p.PointInTime").try_cast("long")
     rate = F.col("p.InterbankRate").try_cast("double")
     return pts.where(ms.isNotNull() & rate.isNotNull()).select(
@@ -47,7 +39,7 @@ def fx_daily_points(history: DataFrame) -> DataFrame:
 
 def invalid_fx_documents(history: DataFrame) -> DataFrame:
     """FX history documents whose body is not a JSON object: doc_id, currency."""
-    return history.where(~json_object("body") | F.col("body").isNull()).select("doc_id", "currency")
+    return history.where(~json_object("body")).select("doc_id", "currency")
 
 
 def payload_points(responses: DataFrame, unit_per_second: int = 1000) -> DataFrame:
@@ -59,9 +51,11 @@ def payload_points(responses: DataFrame, unit_per_second: int = 1000) -> DataFra
     ``1 / unit_per_second`` seconds to whole epoch seconds.  Nothing is
     deduplicated.  Output: response_id, series, window_start_ms, epoch_s, value.
     """
-    ok = responses.where((F.col("status") == 200) & F.col("body").isNotNull() & json_object("body"))
-    arr = F.from_json(json_member("body", "data_key"), PAIRS_SCHEMA)
-    pairs = ok.select("response_id", "series", "window_start_ms", F.explode(arr).alias("e"))
+    ok = responses.where((F.col("status") == 200) & json_object("body"))
+    elements = F.explode(json_array_member("body", "data_key"))
+    pairs = ok.select("response_id", "series", "window_start_ms", elements.alias("e")).withColumn(
+        "e", F.from_json("e", "array<string>")
+    )
     t = F.get(F.col("e"), 0).try_cast("long")
     v = F.get(F.col("e"), 1).try_cast("double")
     return pairs.where(t.isNotNull() & v.isNotNull()).select(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricepool.functions.parse import epoch_ms_to_s
-from pricepool.functions.time import MINUTE_LABEL
+from pricepool.functions.time import MINUTE_LABEL, bucket_start, bucket_ts
 from pricepool.session import use_utc
 
 # Header of the written minute price table, in column order.
@@ -148,6 +148,7 @@ def scan_rate_history_files(spark: SparkSession, path: str, currency: str) -> Da
 
 def scan_table_series(spark: SparkSession, table: str, field: str, grain: str = "hour", ts: str = "timestamp") -> DataFrame:
     """Project a catalog table (trades, rates or indicators) to (bucket, field),
-    the bucket being ``ts`` truncated to ``grain``.  Column pruning and any
+    the bucket being the UTC ``grain`` that holds ``ts``.  Column pruning and any
     filters the caller adds reach the table's scan."""
-    return spark.table(table).select(F.date_trunc(grain, F.col(ts)).alias("bucket"), F.col(field))
+    bucket = bucket_ts(bucket_start(F.unix_seconds(ts), grain))
+    return spark.table(table).select(bucket.alias("bucket"), F.col(field))

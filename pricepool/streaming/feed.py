@@ -30,25 +30,15 @@ TRADE_KEY = ("product_id", "trade_id")
 _DAY_DIR = re.compile(r"/day=(\d{4}-\d{2}-\d{2})/")
 
 
-def _parsed(value: Column) -> Column:
-    return F.call_function("try_parse_json", value)
-
-
-def _field(v: Column, path: str, type_: str) -> Column:
-    return F.call_function("try_variant_get", v, F.lit(path), F.lit(type_))
-
-
 def _objects(messages: DataFrame) -> DataFrame:
-    """Messages that are one complete JSON object, with the parsed value in
-    ``_v`` (parsed once; fields are read from it)."""
-    parsed = messages.withColumn("_v", _parsed(F.col("value")))
-    return parsed.where(F.col("_v").isNotNull() & F.ltrim("value").startswith("{"))
+    """Messages that are one complete JSON object."""
+    return messages.where(json_object("value"))
 
 
 def product_messages(messages: DataFrame, products: Sequence[str] = ("BTC-USD",)) -> DataFrame:
     """Landed messages whose top-level product_id is one of ``products``
     (exact text), any type, value unchanged.  Columns: msg_seq, value."""
-    pid = _field(F.col("_v"), "$.product_id", "string")
+    pid = F.from_json("value", "struct<product_id string>")["product_id"]
     return _objects(messages).where(pid.isin(list(products))).select("msg_seq", "value")
 
 
