@@ -67,7 +67,7 @@ def shard_of(key: Column, tree: Tree) -> Column:
             racks.setdefault(region, {})[path] = sum(its_shards.values())
         regions[region] = sum(racks[region].values())
     region = _least_draw(key, _children(regions))
-    lookup = lambda table: F.create_map(*[x for name, c in table.items() if any(w > 0 for w in c.values()) for x in (F.lit(name), _children(c))])
+    lookup = lambda table: F.create_map(*[x for name, c in table.items() if any(w > 0 for w in c.values()) for x in (F.lit(name), _children(c))])
     rack = _least_draw(key, lookup(racks)[region])
     return _least_draw(key, lookup(shards)[rack]).cast("int")
 

@@ -176,7 +176,7 @@ def _members(pieces: Iterator[bytes]) -> Iterator[tuple[bool, bytes]]:
     not end here."""
     again: deque[bytes] = deque()
     begun = False
-    take = lambda: again.popleft() if again else next(pieces, None)
+    take = lambda: again.popleft() if again else next(pieces, None)
     while (piece := take()) is not None:
         member, used = _Member(piece), [piece]
         while member.sound and not member.whole and (piece := take()) is not None:
