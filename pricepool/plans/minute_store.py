@@ -2,33 +2,27 @@
 
 Layout under the store folder:
 
-- ``legs/day=<d>``: per-minute currency legs (price sum and trade count) of
-  every batch merged so far, one partition per UTC day; each row carries its
-  batch tag, and rows folded together by compaction carry the tag ``folded``;
-- ``folded/day=<d>``: the tags of the batches folded into a day's legs;
+- ``legs/generation=<g>/batch=<tag>``: per-minute currency legs (price sum and
+  trade count) of one batch, or of all earlier ones under the tag ``summed``;
+- ``folded/generation=<g>``: the tags of the batches summed up in that
+  generation; written last, so its presence makes the generation valid;
 - ``table/day=<d>``: the minute price table, one partition per UTC day.
 
-Merging a batch rewrites the leg partitions of the days it touches with the
-batch's earlier legs replaced by its new ones (so a rerun or a replayed
-stream batch is idempotent), then, once a table exists, recomputes those days
-from their legs and the indicator and rate inputs of those days, and replaces
-those day partitions of the table.  Untouched days are never rewritten.
-Legs, not raw trades, are stored, so a day's recompute reads a few rows per
-minute and batch.
-
-Compaction folds each day's batch rows into one row per minute and currency
-and records the folded tags first, so a long-running stream keeps one file
-and at most one row per minute and currency per day, plus the batches since
-the last compaction.  A batch already folded into a day is not added to that
-day again, and a compaction that stops half-way leaves every trade counted
-once.
+A batch writes only its own folder, so a replay replaces just that, and a stop
+at any point leaves the legs of all other batches alone.  The table is derived
+from the legs: the days that a batch touches are computed anew and replaced,
+and the replay of a stopped batch does the same days again.
+
+Compaction sums all legs up into a new generation.  The folders of earlier
+generations are no longer read; they are left for the storage's own retention
+rules to delete.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepool.operators.legs import rate_legs, trade_legs
@@ -37,12 +31,8 @@ from pricepool.session import use_utc
 from pricepool.sources.folders import read_parquet_or_none, replace_partitions
 
 DAY_S = 86_400
-FOLDED = "folded"  # batch tag of legs folded together by compaction
-LEG_SCHEMA = "bucket_s long, currency string, price_sum double, n long, batch string, day date"
-
-
-def _day_of(bucket_s: Column) -> Column:
-    return F.to_date(F.timestamp_seconds(bucket_s))
+SUMMED = "summed"
+LEG_SCHEMA = "bucket_s long, currency string, price_sum double, n long, batch string"
 
 
 def _day_ranges(days: list[dt.date]) -> list[tuple[int, int]]:
@@ -58,31 +48,21 @@ def _day_ranges(days: list[dt.date]) -> list[tuple[int, int]]:
     return [(lo, hi) for lo, hi in ranges]
 
 
-def _on_days(df: DataFrame, days: list[dt.date]) -> DataFrame:
-    """Rows of an epoch_s-keyed input on the given UTC days, as epoch ranges
-    (so the predicate reaches the Parquet scan); a batch spanning years of
-    consecutive days gives one range, not one term per day."""
+def _on_days(df: DataFrame, days: list[dt.date], seconds: str = "epoch_s") -> DataFrame:
+    """Rows on the given UTC days, as ranges of epoch seconds (so the predicate
+    reaches the Parquet scan); a batch spanning years of consecutive days gives
+    one range, not one term per day."""
     cond = F.lit(False)
     for lo, hi in _day_ranges(days):
-        cond = cond | ((F.col("epoch_s") >= F.lit(lo)) & (F.col("epoch_s") < F.lit(hi)))
+        cond = cond | ((F.col(seconds) >= F.lit(lo)) & (F.col(seconds) < F.lit(hi)))
     return df.where(cond)
 
 
 def _batch_tag(batch_id: str | int) -> str:
-    """Tag of a batch's legs; the prefix keeps it apart from ``folded``."""
+    """Tag of a batch's legs; the prefix keeps it apart from ``summed``."""
     return f"b{batch_id}"
 
 
-def _summed(legs: DataFrame) -> DataFrame:
-    return legs.groupBy("bucket_s", "currency").agg(
-        F.sum("price_sum").alias("price_sum"), F.sum("n").alias("n"))
-
-
-def _days(df: DataFrame) -> list[dt.date]:
-    """The distinct UTC days of a legs frame (bounded by the days it spans)."""
-    return sorted(r[0] for r in df.select("day").distinct().collect())
-
-
 class MinuteStore:
     """Keeps ``<root>/table`` equal to the minute price table over every
     trade merged so far, with static rates and indicators."""
@@ -96,108 +76,79 @@ class MinuteStore:
         self.rates, self.dominance, self.caps = rates, dominance, caps
         self.missing_rate = missing_rate
 
-    @property
-    def legs_path(self) -> str:
-        return f"{self.root}/legs"
-
-    @property
-    def folded_path(self) -> str:
-        return f"{self.root}/folded"
-
     @property
     def table_path(self) -> str:
         return f"{self.root}/table"
 
-    def _table(self, legs: DataFrame, dominance: DataFrame, caps: DataFrame) -> DataFrame:
-        t = minute_table_from_legs(legs, dominance, caps, self.missing_rate)
-        return t.withColumn("day", F.to_date("bucket"))
-
-    def _stored_legs(self) -> DataFrame:
-        stored = read_parquet_or_none(self.spark, self.legs_path)
-        return stored if stored is not None else self.spark.createDataFrame([], LEG_SCHEMA)
+    def _legs_path(self, generation: int) -> str:
+        return f"{self.root}/legs/generation={generation}"
+
+    def _generation(self) -> tuple[int, DataFrame | None]:
+        """The newest valid generation and the batches summed up in it."""
+        folded = read_parquet_or_none(self.spark, f"{self.root}/folded")
+        if folded is None:
+            return 0, None
+        newest = folded.agg(F.max("generation")).first()[0]
+        return newest, folded.where(F.col("generation") == newest).select("batch")
+
+    def legs(self) -> DataFrame:
+        """The legs of every trade merged so far, one or more per minute and
+        currency, with the tag of their batch."""
+        stored = read_parquet_or_none(self.spark, self._legs_path(self._generation()[0]))
+        return self.spark.createDataFrame([], LEG_SCHEMA) if stored is None else stored
+
+    def _write_table(self, days: list[dt.date] | None = None) -> None:
+        """Compute and replace the table's given days, or all of them."""
+        legs, inputs = self.legs(), [self.rates, self.dominance, self.caps]
+        if days is not None:
+            legs, inputs = _on_days(legs, days, "bucket_s"), [_on_days(df, days) for df in inputs]
+        rates, dominance, caps = inputs
+        table = minute_table_from_legs(rate_legs(legs, rates, "minute"), dominance, caps, self.missing_rate)
+        replace_partitions(table.withColumn("day", F.to_date("bucket")), self.table_path, ["day"], bounded=True)
+
+    def _has_table(self) -> bool:
+        return read_parquet_or_none(self.spark, self.table_path) is not None
 
     def initialize(self) -> None:
         """Write the table with no trades yet (every minute with a dominance
         reading, price null), unless a table is already stored."""
-        if read_parquet_or_none(self.spark, self.table_path) is not None:
-            return
-        no_legs = self.spark.createDataFrame(
-            [], "bucket_s long, currency string, price_sum double, n long, rate double")
-        replace_partitions(
-            self._table(no_legs, self.dominance, self.caps), self.table_path, ["day"], bounded=True)
-
-    def merge(self, batch_id: str | int, trades: DataFrame) -> list[dt.date] | None:
-        """Merge one batch of trades; returns the UTC days recomputed (None
-        when the table did not exist yet and was written whole)."""
-        first = read_parquet_or_none(self.spark, self.table_path) is None
+        if not self._has_table():
+            self._write_table()
+
+    def merge(self, batch_id: str | int, trades: DataFrame) -> None:
+        """Merge one batch of trades.  Merging it again under the same id
+        changes nothing; ids must differ between batches, also between those
+        of several streams into one store."""
+        generation, folded = self._generation()
         tag = _batch_tag(batch_id)
-        new = trade_legs(trades, "minute").withColumns({"day": _day_of(F.col("bucket_s")), "batch": F.lit(tag)})
-        stored = read_parquet_or_none(self.spark, self.legs_path)
-        if first and stored is None:
-            # Nothing stored yet: the batch's legs are the whole store.
-            replace_partitions(new, self.legs_path, ["day"], bounded=True)
-            days = []
-        else:
-            days = self._write_legs(tag, new, stored)
-        if first:
-            # No table yet: build it whole from every stored leg.
-            all_legs = _summed(self._stored_legs())
-            table = self._table(rate_legs(all_legs, self.rates, "minute"), self.dominance, self.caps)
-            replace_partitions(table, self.table_path, ["day"], bounded=True)
-            return None
-        if not days:
-            return []
-        day_legs = _summed(self.spark.read.parquet(self.legs_path).where(F.col("day").isin(days)))
-        rated = rate_legs(day_legs, _on_days(self.rates, days), "minute")
-        table = self._table(rated, _on_days(self.dominance, days), _on_days(self.caps, days))
-        replace_partitions(table.where(F.col("day").isin(days)), self.table_path, ["day"], bounded=True)
-        return days
-
-    def _write_legs(self, tag: str, new: DataFrame, stored: DataFrame | None) -> list[dt.date]:
-        """Replace the batch's earlier legs with ``new`` in every day it
-        touches, except days it was already folded into; returns those days."""
-        # Kept for the day list and the write; a lost block is recomputed
-        # from the batch itself.
-        new = new.persist()
-        days = _days(new)
-        ledger = read_parquet_or_none(self.spark, self.folded_path)
-        if ledger is not None and days:
-            done = set(_days(ledger.where(F.col("day").isin(days) & (F.col("batch") == F.lit(tag)))))
-            days = [d for d in days if d not in done]
+        if folded is not None and not folded.where(F.col("batch") == F.lit(tag)).isEmpty():
+            return
+        path = f"{self._legs_path(generation)}/batch={tag}"
+        trade_legs(trades, "minute").write.mode("overwrite").parquet(path)
+        if not self._has_table():
+            self._write_table()
+            return
+        # As many values as the batch spans days.
+        day = F.to_date(F.timestamp_seconds("bucket_s"))
+        days = [d for (d,) in self.spark.read.parquet(path).select(day).distinct().collect()]
         if days:
-            day_legs = new.where(F.col("day").isin(days))
-            if stored is not None:
-                # The write replaces the partitions read here, so the union
-                # is cut from the stored files first.
-                kept = stored.where(F.col("day").isin(days) & (F.col("batch") != F.lit(tag)))
-                day_legs = kept.unionByName(day_legs).checkpoint(eager=True)
-            replace_partitions(day_legs, self.legs_path, ["day"], bounded=True)
-        new.unpersist()
-        return days
-
-    def compact(self) -> list[dt.date]:
-        """Fold the batch rows of every day that has any into one row per
-        minute and currency; returns the days folded.  The table is not
-        touched: folding changes no sum."""
-        stored = read_parquet_or_none(self.spark, self.legs_path)
-        if stored is None:
-            return []
-        days = _days(stored.where(F.col("batch") != F.lit(FOLDED)))
-        if not days:
-            return []
-        legs = stored.where(F.col("day").isin(days)).checkpoint(eager=True)
-        tags = legs.where(F.col("batch") != F.lit(FOLDED)).select("day", "batch")
-        ledger = read_parquet_or_none(self.spark, self.folded_path)
-        if ledger is not None:
-            tags = tags.unionByName(ledger.where(F.col("day").isin(days)).select("day", "batch"))
-        # The ledger is written before the legs: a stop between the two
-        # writes leaves the batch rows in place, and a replayed batch of a
-        # folded day is skipped either way.
-        replace_partitions(tags.distinct().checkpoint(eager=True), self.folded_path, ["day"], bounded=True)
-        folded = legs.groupBy("day", "bucket_s", "currency").agg(
-            F.sum("price_sum").alias("price_sum"), F.sum("n").alias("n")).withColumn("batch", F.lit(FOLDED))
-        replace_partitions(folded, self.legs_path, ["day"], bounded=True)
-        return days
+            self._write_table(days)
+
+    def compact(self) -> bool:
+        """Sum the legs of all batches up to one row per minute and currency;
+        False if no batch was merged since the last time.  The table is not
+        touched: summing changes no price."""
+        generation, folded = self._generation()
+        legs = self.legs()
+        batches = legs.where(F.col("batch") != F.lit(SUMMED)).select("batch").distinct()
+        if batches.isEmpty():
+            return False
+        sums = legs.groupBy("bucket_s", "currency").agg(F.sum("price_sum").alias("price_sum"), F.sum("n").alias("n"))
+        sums.write.mode("overwrite").parquet(f"{self._legs_path(generation + 1)}/batch={SUMMED}")
+        if folded is not None:
+            batches = batches.unionByName(folded)
+        batches.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/folded/generation={generation + 1}")
+        return True
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.table_path).select("bucket", "dominance_pct", "market_cap", "price")

@@ -12,9 +12,6 @@ neither loses nor double counts a trade.
 
 from __future__ import annotations
 
-import datetime as dt
-import re
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,10 +21,9 @@ from pricepool.functions.parse import decimal_number, json_object
 from pricepool.functions.time import bucket_start, bucket_ts, parse_utc_time
 from pricepool.session import use_utc
 from pricepool.sources.folders import read_parquet_or_none, replace_partitions
-from pricepool.streaming.sources import run_available
+from pricepool.streaming.sources import run_available, run_batches
 
 TRADE_KEY = ("product_id", "trade_id")
-_DAY_DIR = re.compile(r"/day=(\d{4}-\d{2}-\d{2})/")
 
 
 def _objects(messages: DataFrame) -> DataFrame:
@@ -93,26 +89,17 @@ def merge_new_trades(batch: DataFrame, trades_path: str) -> list:
             rows_new = rows.join(seen, list(TRADE_KEY), "left_anti")
         else:
             rows_new = rows
-        rows_new.write.mode("append").partitionBy("day").parquet(trades_path)
+        rows_new.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(trades_path)
     rows.unpersist()
     return days
 
 
-def compact_trades(spark: SparkSession, trades_path: str) -> list:
-    """Rewrite each day partition of the stored trade table that holds more
-    than one file (appends of several batches) as few files; returns the
-    days rewritten.  Rows are unchanged, so the per-minute table is not
-    touched.  The days' rows are cut from the stored files before the write
-    replaces them."""
-    stored = read_parquet_or_none(spark, trades_path)
-    if stored is None:
-        return []
-    files = Counter(m.group(1) for m in (_DAY_DIR.search(f) for f in stored.inputFiles()) if m)
-    days = sorted(dt.date.fromisoformat(d) for d, k in files.items() if k > 1)
-    if days:
-        rows = stored.where(F.col("day").isin(days)).checkpoint(eager=True)
-        replace_partitions(rows, trades_path, ["day"], bounded=True)
-    return days
+def compact_trades(spark: SparkSession, trades_path: str, target: str) -> None:
+    """Copy the stored trade table to the new folder ``target`` with few files
+    per day, where the appends of many batches have left many.  The stored
+    table is not touched; let the stream go on with the copy once it is
+    complete."""
+    spark.read.parquet(trades_path).hint("rebalance", "day").write.partitionBy("day").parquet(target)
 
 
 def minute_prices(trades: DataFrame) -> DataFrame:
@@ -128,7 +115,7 @@ def run_market_messages(messages: DataFrame, out: str, checkpoint: str, products
     run_available(writer, checkpoint, out)
 
 
-def feed_trades_batch(batch: DataFrame, batch_id: int, out: str, minute_product: str | None = "BTC-USD") -> None:
+def feed_trades_batch(batch: DataFrame, tag: str, out: str, minute_product: str | None = "BTC-USD") -> None:
     """Apply one micro-batch of landed messages to the tables under ``out``
     (see ``run_feed_trades``).  Running the same batch again changes
     nothing: invalid lines go to the batch's own folder, trades already
@@ -136,7 +123,7 @@ def feed_trades_batch(batch: DataFrame, batch_id: int, out: str, minute_product:
     spark = batch.sparkSession
     trades_path, minutes_path, invalid_path = f"{out}/trades", f"{out}/minutes", f"{out}/invalid"
     batch = batch.persist()
-    invalid_messages(batch).write.mode("overwrite").parquet(f"{invalid_path}/batch={batch_id}")
+    invalid_messages(batch).write.mode("overwrite").parquet(f"{invalid_path}/batch={tag}")
     days = merge_new_trades(match_trades(batch), trades_path)
     batch.unpersist()
     if minute_product and days:
@@ -148,23 +135,17 @@ def feed_trades_batch(batch: DataFrame, batch_id: int, out: str, minute_product:
 
 def run_feed_trades(
     messages: DataFrame, out: str, checkpoint: str, minute_product: str | None = "BTC-USD",
-    compact_every: int = 100,
-) -> None:
+) -> int:
     """Maintain, under ``out``:
 
     - ``trades/``: one row per (product_id, trade_id), partitioned by day;
-    - ``invalid/``: landed rows that are not JSON objects, per batch;
+    - ``invalid/``: landed rows that are not JSON objects, per stream and batch;
     - ``minutes/``: running per-minute trades, mean price and size of
       ``minute_product``, recomputed for the days each batch touches.
 
-    After every ``compact_every`` batches (0: never) the day partitions that
-    appends have split into several files are rewritten as few files.
+    Returns how many invalid rows have been set aside so far.
     """
-    use_utc(messages.sparkSession)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        feed_trades_batch(batch, batch_id, out, minute_product)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact_trades(batch.sparkSession, f"{out}/trades")
-
-    run_available(messages.writeStream.foreachBatch(apply), checkpoint)
+    spark = use_utc(messages.sparkSession)
+    run_batches(messages, lambda batch, number, tag: feed_trades_batch(batch, tag, out, minute_product), checkpoint)
+    invalid = read_parquet_or_none(spark, f"{out}/invalid")
+    return 0 if invalid is None else invalid.count()

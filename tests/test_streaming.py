@@ -64,8 +64,9 @@ def test_feed_trades_once_per_trade_across_restarts(spark, sf_mid, work):
     feed.run_feed_trades(landed_stream(spark, src, "feed_messages", files_per_trigger=1), out, ck)
     for i in (1, 2, 3):
         drop(src, pieces[i], i)
-    feed.run_feed_trades(landed_stream(spark, src, "feed_messages", files_per_trigger=1), out, ck, compact_every=2)
     feed.run_feed_trades(landed_stream(spark, src, "feed_messages", files_per_trigger=1), out, ck)
+    # A new checkpoint reads everything again and adds no trade.
+    set_aside = feed.run_feed_trades(landed_stream(spark, src, "feed_messages"), out, f"{work}/ck2")
 
     all_msgs = read_table(spark, sf_mid, "feed_messages")
     expected = feed.match_trades(all_msgs).dropDuplicates(["product_id", "trade_id"])
@@ -77,7 +78,7 @@ def test_feed_trades_once_per_trade_across_restarts(spark, sf_mid, work):
     minutes = spark.read.parquet(f"{out}/minutes").select("bucket", "trades", "price", "size")
     assert_same_rows(rows(minutes), rows(feed.minute_prices(btc)))
     invalid = spark.read.parquet(f"{out}/invalid").select("msg_seq")
-    assert invalid.count() == feed.invalid_messages(all_msgs).count()
+    assert set_aside == invalid.count() and invalid.distinct().count() == feed.invalid_messages(all_msgs).count()
 
 
 def test_export_ingest_equals_batch_cleaning(spark, sf_small, work):
@@ -189,7 +190,7 @@ def test_compacted_store_counts_every_trade_once(spark, sf_small, work):
     """Batches merged, folded, one folded batch replayed and another merged
     after the fold: the table equals the table built in one pass, and each
     folded day holds one leg row per minute and currency."""
-    from pricepool.plans.minute_store import FOLDED, MinuteStore
+    from pricepool.plans.minute_store import MinuteStore
 
     trades = read_table(spark, sf_small, "trades")
     part = F.pmod(F.col("trade_id"), F.lit(3))
@@ -199,19 +200,32 @@ def test_compacted_store_counts_every_trade_once(spark, sf_small, work):
     store.merge(0, a)
     store.merge(1, b)
     assert store.compact()
-    assert store.compact() == []
+    assert not store.compact()
     store.merge(1, b)
     store.merge(2, c)
     expected = minute_price_table(trades, rates, dom, caps)
     assert_same_rows(rows(store.read()), rows(expected))
-    legs = spark.read.parquet(store.legs_path)
-    folded = legs.where(F.col("batch") == FOLDED)
-    assert folded.count() == folded.select("day", "bucket_s", "currency").distinct().count()
-    assert legs.where(F.col("batch") == "b1").count() == 0
-    store.compact()
+    assert store.compact()
+    legs = store.legs()
+    assert legs.count() == legs.select("bucket_s", "currency").distinct().count()
+    store.merge(2, c)
     assert_same_rows(rows(store.read()), rows(expected))
-    legs = spark.read.parquet(store.legs_path)
-    assert legs.count() == legs.select("day", "bucket_s", "currency").distinct().count()
+
+
+def test_streams_with_their_own_checkpoints_share_an_output(spark, sf_small, work):
+    """Each stream numbers its batches from 0; none may replace another's."""
+    rates, dom, caps = (read_table(spark, sf_small, t) for t in ("fx_rates", "dominance", "market_caps"))
+    exports, trades = land(sf_small, "trade_exports", "export_row_id", 2), land(sf_small, "trades", "trade_id", 2)
+    for i in range(2):
+        for table, piece in (("trade_exports", exports[i]), ("trades", trades[i])):
+            os.makedirs(f"{work}/{table}{i}")
+            drop(f"{work}/{table}{i}", piece, 0)
+        ingest.run_export_ingest(landed_stream(spark, f"{work}/trade_exports{i}", "trade_exports"), f"{work}/out", f"{work}/e{i}")
+        store = ingest.run_minute_table(
+            spark, landed_stream(spark, f"{work}/trades{i}", "trades"), rates, dom, caps, f"{work}/store", f"{work}/t{i}")
+    good = clean_trade_exports(read_table(spark, sf_small, "trade_exports"), "drop")
+    assert_same_rows(rows(spark.read.parquet(f"{work}/out/clean").drop("batch")), rows(good))
+    assert_same_rows(rows(store.read()), rows(minute_price_table(read_table(spark, sf_small, "trades"), rates, dom, caps)))
 
 
 def test_store_day_filter_merges_consecutive_days():
@@ -225,19 +239,15 @@ def test_store_day_filter_merges_consecutive_days():
 
 
 def test_compacted_feed_trades_keep_every_trade_once(spark, sf_small, work):
-    """Two batches appended, the trade table compacted, one batch replayed:
-    the same trades, one file per day, and the replay adds nothing."""
+    """Two batches appended and copied to a compact table, where one of them
+    is replayed: the same trades, one file per day."""
     msgs = read_table(spark, sf_small, "feed_messages")
     first, second = msgs.where(F.col("msg_seq") % 2 == 0), msgs.where(F.col("msg_seq") % 2 == 1)
-    out = f"{work}/feed"
-    feed.feed_trades_batch(first, 0, out)
-    feed.feed_trades_batch(second, 1, out)
-    before = rows(spark.read.parquet(f"{out}/trades"))
-    assert feed.compact_trades(spark, f"{out}/trades")
-    stored = spark.read.parquet(f"{out}/trades")
-    days = stored.select("day").distinct().count()
-    assert len(stored.inputFiles()) == days
-    assert sorted(rows(stored)) == sorted(before)
-    assert feed.compact_trades(spark, f"{out}/trades") == []
-    feed.feed_trades_batch(second, 1, out)
-    assert sorted(rows(spark.read.parquet(f"{out}/trades"))) == sorted(before)
+    feed.feed_trades_batch(first, "0", f"{work}/feed")
+    feed.feed_trades_batch(second, "1", f"{work}/feed")
+    before = rows(spark.read.parquet(f"{work}/feed/trades"))
+    feed.compact_trades(spark, f"{work}/feed/trades", f"{work}/compact/trades")
+    stored = spark.read.parquet(f"{work}/compact/trades")
+    assert len(stored.inputFiles()) == stored.select("day").distinct().count()
+    feed.feed_trades_batch(second, "1", f"{work}/compact")
+    assert sorted(rows(spark.read.parquet(f"{work}/compact/trades"))) == sorted(before)
