@@ -12,6 +12,7 @@ from pricepool.models.evaluate import r2_row
 from pricepool.models.features import FEATURES, LABEL, assign_split, rows_from_history, rows_from_table
 from pricepool.models.network import fit_network
 from pricepool.models.regressors import fit_linear, fit_tree, linear_terms, predict
+from pricepool.models.storage import load_models, save_models
 from pricepool.operators.topk import skip_first
 from pricepool.plans.price_tables import minute_price_table
 from pricepool.session import new_work_dir, use_utc
@@ -53,7 +54,7 @@ def model_r2_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return r2_row(predict(fit_linear(train), test), LABEL, "prediction")
 
 
-def fit_tree_price(spark: SparkSession, data_dir: str, max_depth: int = 30, max_bins: int = 256) -> DataFrame:
+def fit_tree_price(spark: SparkSession, data_dir: str, max_depth: int = 12, max_bins: int = 256) -> DataFrame:
     """Regression-tree predictions for the test rows."""
     train, test = C.split_rows(_rows(spark, data_dir))
     model = fit_tree(train, max_depth=max_depth, max_bins=max_bins, seed=0)
@@ -98,6 +99,25 @@ def compare_models_on_minute_table(spark: SparkSession, data_dir: str) -> DataFr
     return C.compare_models(rows_from_table(scan_price_table(spark, folder)))
 
 
+def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minute price table with the predictions of models that were fitted
+    on the exported table, stored and loaded again; minutes without trades
+    are priced too."""
+    folder = new_work_dir(spark, "price-models")
+    save_models(spark, C.fit_all(_rows(spark, data_dir)), folder)
+    table = minute_price_table(
+        read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "fx_rates"),
+        read_table(spark, data_dir, "dominance"), read_table(spark, data_dir, "market_caps"),
+    )
+    rows = table.where("market_cap IS NOT NULL").withColumn("epoch_s", F.unix_seconds("bucket"))
+    return load_models(spark, folder).predict_all(rows).select("bucket", "price", *C.MODEL_NAMES)
+
+
+def backtest_price_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's errors of models fitted on all earlier weeks."""
+    return C.backtest(_rows(spark, data_dir))
+
+
 _ROWS_SQL = """
   SELECT time_label, dominance_pct, market_cap, price,
          epoch(strptime(time_label, '%Y-%m-%d %H:%M'))::BIGINT AS epoch_s,

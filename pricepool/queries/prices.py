@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricepool.operators import legs as L
 from pricepool.operators.indicators import bucket_mean, pair_indicators, paired_bucket_means
 from pricepool.operators.topk import latest_n
+from pricepool.operators.valuation import usd_candles, value_trades
 from pricepool.plans import price_tables as P
 from pricepool.session import use_utc
 from pricepool.sources.tables import read_table
@@ -190,6 +191,22 @@ def hourly_price_table_exclude(spark: SparkSession, data_dir: str, latest: int =
     return P.hourly_price_table(trades, rates, dom, caps, latest=latest, missing_rate="exclude")
 
 
+# --- trades in USD at the latest quote ----------------------------------------
+
+def usd_trade_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade valued in USD at the latest FX quote known at its time."""
+    trades, rates = _inputs(spark, data_dir, "trades", "fx_rates")
+    value = F.col("price") * F.col("amount") * F.col("rate")
+    return value_trades(trades, rates).withColumn("usd_value", value)
+
+
+def usd_minute_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open, high, low, close, volume and vwap per minute over all venues."""
+    trades, rates = _inputs(spark, data_dir, "trades", "fx_rates")
+    candles = L.with_bucket_ts(usd_candles(value_trades(trades, rates)))
+    return candles.select("bucket", "open", "high", "low", "close", "volume", "vwap", "trades")
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------
 # Each statement reads the landed tables as views named after them and states
 # the same result as the job above it, row for row.
@@ -384,3 +401,19 @@ JOIN (SELECT make_timestamp(b * 1000000) AS bucket,
              sum(price_sum * rate) / sum(CASE WHEN rate IS NOT NULL THEN n END) AS price
       FROM ({_rated_legs(60)}) GROUP BY b) p ON v.bucket = p.bucket
 WHERE v.usd_price IS NOT NULL AND p.price IS NOT NULL AND p.price <> 0"""
+
+USD_TRADE_LEDGER_SQL = """
+WITH q AS (SELECT currency, epoch_s AS quote_epoch_s, avg(ratio) AS rate
+           FROM fx_rates WHERE ratio IS NOT NULL AND currency <> 'USD' GROUP BY 1, 2),
+t AS (SELECT *, CAST(floor(epoch_s) AS BIGINT) AS s FROM trades WHERE epoch_s IS NOT NULL AND price IS NOT NULL),
+v AS (SELECT t.*, q.quote_epoch_s, CASE WHEN t.currency = 'USD' THEN 1.0 ELSE q.rate END AS rate
+      FROM t ASOF LEFT JOIN q ON t.currency = q.currency AND t.s >= q.quote_epoch_s)
+SELECT trade_id, venue, currency, epoch_s, price, amount, quote_epoch_s, rate, price * amount * rate AS usd_value FROM v"""
+
+USD_MINUTE_CANDLES_SQL = f"""
+SELECT make_timestamp((s - s % 60) * 1000000) AS bucket,
+       first(usd ORDER BY epoch_s, venue, trade_id) AS open, max(usd) AS high, min(usd) AS low,
+       last(usd ORDER BY epoch_s, venue, trade_id) AS close,
+       coalesce(sum(amount), 0) AS volume, sum(usd * amount) / nullif(sum(amount), 0) AS vwap, count(*) AS trades
+FROM (SELECT *, price * rate AS usd, CAST(floor(epoch_s) AS BIGINT) AS s FROM ({USD_TRADE_LEDGER_SQL}))
+WHERE rate IS NOT NULL GROUP BY s - s % 60"""
