@@ -9,16 +9,20 @@ written table, not from the raw documents) and lets later jobs reuse them.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricepool.operators.cleaning import bad_export_rows, clean_trade_exports, shard_counts
 from pricepool.operators.coverage import gap_windows
 from pricepool.operators.resample import upsample
 from pricepool.plans.price_tables import hourly_price_table, minute_price_table
 from pricepool.sources.documents import fx_daily_points, invalid_fx_documents, payload_points
-from pricepool.sources.files import scan_price_table, write_price_table, write_series_csv
+from pricepool.sources.files import (
+    TRADE_FILE_SCHEMA, scan_price_table, scan_series_csv, series_schema, write_price_table, write_series_csv,
+)
 
 
 def fx_hourly_rates(history: DataFrame) -> DataFrame:
@@ -154,6 +158,46 @@ def write_backfill(
     return out
 
 
+def stage_price_inputs(
+    spark: SparkSession, exports: DataFrame, history: DataFrame, responses: DataFrame, out_dir: str,
+    currencies: tuple[str, ...] = ("EUR", "JPY"),
+) -> DataFrame:
+    """Turn raw inputs into the series files that the price job reads.
+
+    Writes headerless CSV folders under ``out_dir``: ``exportsUSD`` (epoch,
+    price, amount), one ``<CCY>USD`` per currency (epoch, ratio; each daily
+    point copied to the minutes of its day), ``dom`` and ``cap`` (epoch,
+    value).  ``set_aside/`` beside them holds the bad export lines and the
+    invalid FX documents, ``backfill/gaps`` the days without a point.  A rerun
+    replaces everything.
+
+    Returns what the files hold, one row per series, empty ones included:
+    series, lines, first_epoch_s, last_epoch_s, value_sum (second field).
+    """
+    backfill = write_backfill(spark, responses, f"{out_dir}/backfill", csv=False)
+    bad_export_rows(exports).write.mode("overwrite").parquet(f"{out_dir}/set_aside/export_lines")
+    invalid_fx_documents(history).write.mode("overwrite").parquet(f"{out_dir}/set_aside/fx_documents")
+
+    points = spark.read.parquet(backfill.points)
+    series = {"exportsUSD": clean_trade_exports(exports, on_error="drop").select("epoch_s", "price", "amount")}
+    for ccy in currencies:
+        rates = fx_minute_rates(history.where(F.col("currency") == ccy))
+        series[f"{ccy}USD"] = rates.select("epoch_s", "ratio")
+    series["dom"] = indicator_series(points, "dominance", "value")
+    series["cap"] = indicator_series(points, "market_cap", "value")
+
+    held = []
+    for name, rows in series.items():
+        write_series_csv(rows, f"{out_dir}/{name}", mode="overwrite")
+        schema = TRADE_FILE_SCHEMA if name == "exportsUSD" else series_schema("epoch_s", T.DecimalType(20, 6), ["value"])
+        back = scan_series_csv(spark, f"{out_dir}/{name}", schema)
+        held.append(back.agg(
+            F.count(F.lit(1)).alias("lines"), F.min("epoch_s").alias("first_epoch_s"),
+            F.max("epoch_s").alias("last_epoch_s"), F.sum(back.columns[1]).alias("value_sum"),
+        ).select(F.lit(name).alias("series"), "*"))
+    return reduce(DataFrame.unionByName, held)
+
+
 def end_to_end_minute_table(
     spark: SparkSession, trades: DataFrame, history: DataFrame, responses: DataFrame, out_dir: str,
 ) -> DataFrame:

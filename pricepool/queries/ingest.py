@@ -123,6 +123,13 @@ def minute_price_table_with_exports(spark: SparkSession, data_dir: str) -> DataF
 
 # --- files -----------------------------------------------------------------------------
 
+def stage_price_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the price job's series files from raw exports, FX documents and
+    indicator responses, and report what each file series holds."""
+    exports, history, responses = _read(spark, data_dir, "trade_exports", "fx_history", "indicator_responses")
+    return I.stage_price_inputs(spark, exports, history, responses, new_work_dir(spark, "price-inputs"))
+
+
 def series_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market caps written as headerless epoch,cap CSV and read back."""
     (caps,) = _read(spark, data_dir, "market_caps")
@@ -274,3 +281,17 @@ MINUTE_PRICE_TABLE_WITH_EXPORTS_SQL = minute_table_sql(
         f"FROM ({CLEAN_TRADE_EXPORTS_SQL})), "
     ),
 )
+
+STAGE_PRICE_INPUTS_SQL = f"""
+  WITH held AS (
+    SELECT 'exportsUSD' AS series, epoch_s, price AS value FROM ({CLEAN_TRADE_EXPORTS_SQL})
+    UNION ALL
+    SELECT currency || 'USD', epoch_s, ratio FROM ({_FX_MINUTE})
+    UNION ALL
+    SELECT CASE series WHEN 'dominance' THEN 'dom' WHEN 'market_cap' THEN 'cap' END, epoch_s, value
+    FROM ({BACKFILL_INDICATOR_SERIES_SQL}))
+  SELECT s.series, count(h.epoch_s) AS lines, CAST(min(h.epoch_s) AS DECIMAL(20,6)) AS first_epoch_s,
+         CAST(max(h.epoch_s) AS DECIMAL(20,6)) AS last_epoch_s, sum(h.value) AS value_sum
+  FROM (VALUES ('exportsUSD'), ('EURUSD'), ('JPYUSD'), ('dom'), ('cap')) s(series)
+  LEFT JOIN held h USING (series)
+  GROUP BY s.series"""

@@ -38,6 +38,7 @@ CASES = [
     (Q.end_to_end_minute_table, Q.END_TO_END_MINUTE_TABLE_SQL),
     (Q.minute_price_table_with_exports, Q.MINUTE_PRICE_TABLE_WITH_EXPORTS_SQL),
     (Q.price_table_rerun, Q.PRICE_TABLE_RERUN_SQL),
+    (Q.stage_price_inputs, Q.STAGE_PRICE_INPUTS_SQL),
     (A.validate_series_tables, A.VALIDATE_SERIES_TABLES_SQL),
     (A.trade_source_counts, A.TRADE_SOURCE_COUNTS_SQL),
     (A.feed_invalid_messages, A.FEED_INVALID_MESSAGES_SQL),
@@ -250,3 +251,16 @@ def test_hourly_fx_csv_has_a_header(spark, sf_small, tmp_path):
     assert first >= 1
     assert back.count() == plans.fx_hourly_rates(read_table(spark, sf_small, "fx_history")).where(
         F.col("currency") == "EUR").count()
+
+
+def test_staged_inputs_report_empty_series_and_replace_earlier_runs(spark, tmp_path):
+    tables = [spark.createDataFrame([], SCHEMAS[n]) for n in ("trade_exports", "fx_history", "indicator_responses")]
+    exports = _exports(spark, [(1, "s", 2, "price,timestamp,amount", "5.5,2018-01-05T00:00:00Z,1"),
+                               (2, "s", 3, "price,timestamp,amount", "x,2018-01-05T00:00:00Z,1")])
+    for _ in range(2):
+        rows = plans.stage_price_inputs(spark, exports, *tables[1:], str(tmp_path)).collect()
+    held = {r.series: tuple(r)[1:] for r in rows}
+    assert held.pop("exportsUSD") == (1, Decimal("1515110400.000000"), Decimal("1515110400.000000"), 5.5)
+    assert held == dict.fromkeys(["EURUSD", "JPYUSD", "dom", "cap"], (0, None, None, None))
+    bad = spark.read.parquet(f"{tmp_path}/set_aside/export_lines").collect()
+    assert [(r.shard, r.line_no, r.reason) for r in bad] == [("s", 3, "price")]
