@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +29,12 @@ def r2_row(scored: DataFrame, label: str = "label", prediction: str = "predictio
     )
 
 
-def r2_value(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> float | None:
-    return r2_row(scored, label, prediction).first()["r2"]
+def r2_values(scored: DataFrame, predictions: Sequence[str], mean: float | None, label: str = "label") -> list[float | None]:
+    """R² of several prediction columns in one pass, given the label's mean;
+    None where the label does not vary."""
+    squares = [F.sum((F.col(label) - by) ** 2) for by in [F.lit(mean), *map(F.col, predictions)]]
+    sst, *errors = scored.agg(*squares).first()
+    return [1.0 - sse / sst if sst else None for sse in errors]
 
 
 def summary_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:

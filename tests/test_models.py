@@ -7,8 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pricepool.models.compare import chart_series, split_rows
-from pricepool.models.evaluate import r2_row
+from pricepool.models.compare import chart_series, compare_models, split_rows
+from pricepool.models.evaluate import r2_row, r2_values
 from pricepool.models.features import FEATURES, rows_from_history
 from pricepool.models.network import fit_network
 from pricepool.models.regressors import fit_linear, fit_tree, predict
@@ -151,3 +151,19 @@ LINEAR_CASES = [
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
 def test_linear_jobs_match_sql(spark, request, which, job, sql):
     check_against_sql(spark, job, sql, request.getfixturevalue(which))
+
+
+def test_r2_of_several_predictions_equals_each_on_its_own(spark):
+    df = spark.createDataFrame([(1.0, 2.0, 1.0), (2.0, 2.0, 2.0), (3.0, 4.0, 3.0), (6.0, 4.0, 6.0)], "label double, a double, b double")
+    assert r2_values(df, ["a", "b"], 3.0) == [pytest.approx(4 / 7), 1.0]
+    assert r2_values(df.where("a > 9"), ["a", "b"], None) == [None, None]
+    assert r2_values(df.where("label = 1"), ["a"], 1.0) == [None]
+
+
+def test_comparison_scores_each_model_on_the_held_out_rows(spark, sf_small):
+    rows = Q._rows(spark, sf_small)
+    train, test = split_rows(rows)
+    found = {r.model: r for r in compare_models(rows).collect()}
+    assert {(r.n_train, r.n_test) for r in found.values()} == {(train.count(), test.count())}
+    assert found["linear"].r2 == pytest.approx(r2_row(predict(fit_linear(train), test)).first().r2)
+    assert found["tree"].r2 == pytest.approx(r2_row(predict(fit_tree(train), test)).first().r2)
