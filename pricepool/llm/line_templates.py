@@ -2,10 +2,11 @@
 
 Lines go down a tree of fixed depth: first by their number of tokens, then by
 their leading tokens, where a token with a digit counts as a field.  In each
-leaf, a token that enough lines have at the same place is fixed, and every
-other one is a field.  What remains is the line's template.  A template found
-in enough documents is boilerplate: the first document keeps its lines, all
-others lose them.
+leaf, tokens are fixed if most lines that have the rarest of them at its place
+have the others too; every other token is a field.  As this is a share, a
+template stays the same however many lines it has.  A template found in enough
+documents is boilerplate: the first document keeps its lines, all others lose
+them.
 
 Everything is a DataFrame operation.  Leaves, tokens and templates are counted
 before anything is joined, so a line that most documents share adds one row to
@@ -30,21 +31,38 @@ def _tokens(line: str) -> Column:
     return F.split(F.trim(F.translate(line, "\t\r", "  ")), " ")
 
 
-def _lines(docs: DataFrame, id_column: str, text: str, leading: int, min_tokens: int) -> DataFrame:
-    """(doc, id, number, line, leaf) for each line of enough tokens."""
-    leaf = F.xxhash64(F.size("tokens"), *[_generalised(F.col("tokens")[i]) for i in range(leading)])
+def _lines(docs: DataFrame, id_column: str, text: str, leading: int) -> DataFrame:
+    """(doc, id, number, line, leaf) for each line that is not blank."""
+    leaf = F.xxhash64(F.size("tokens"), *[_generalised(F.get("tokens", F.lit(i))) for i in range(leading)])
     return (
         docs.select(
             F.xxhash64(id_column, text).alias("doc"),
             F.col(id_column).alias("id"),
             F.posexplode(F.split(text, "\n")).alias("number", "line"),
         )
+        .where(F.trim(F.translate("line", "\t\r", "  ")) != "")
         .withColumn("tokens", _tokens("line"))
-        .where(F.size("tokens") >= min_tokens)
         .select("doc", "id", "number", "line", leaf.alias("leaf"))
     )
 
 
+def _after_the_first(lines: DataFrame, min_documents: int, min_share: float) -> DataFrame:
+    """(doc, number) of the ``lines`` whose template is in enough documents, but
+    for those of its first document.
+
+    ``rarest`` is the number of lines in the leaf that have the template's
+    rarest token; the share ``min_share`` of them must be of the template."""
+    recurring = (
+        lines.groupBy("leaf", "template", "rarest", "doc")
+        .agg(F.min("id").alias("id"), F.count("*").alias("lines"))
+        .groupBy("leaf", "template", "rarest")
+        .agg(F.count("*").alias("documents"), F.sum("lines").alias("lines"), F.min(F.struct("id", "doc")).alias("first"))
+        .where((F.col("documents") >= min_documents) & (F.col("lines") >= min_share * F.col("rarest")))
+        .select("leaf", "template", F.col("first.doc").alias("first"))
+    )
+    return lines.join(recurring, ["leaf", "template"]).where(F.col("doc") != F.col("first")).select("doc", "number")
+
+
 def recurring_lines(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -53,46 +71,43 @@ def recurring_lines(
     min_tokens: int = 3,
     leading: int = 3,
     min_fixed: float = 0.7,
+    min_share: float = 0.5,
 ) -> DataFrame:
     """(doc, number): the lines that repeat a template of an earlier document.
 
-    ``doc`` is a hash of id and text, ``number`` counts the lines from 0.  A
-    template must occur in ``min_documents`` documents and at least the share
-    ``min_fixed`` of its tokens must be fixed.  Shorter lines than
-    ``min_tokens`` are left alone."""
-    lines = _lines(docs, id_column, text, leading, min_tokens)
+    ``doc`` is a hash of id and text, ``number`` counts the lines from 0; a line
+    may be listed more than once.  A template must occur in ``min_documents``
+    documents, at least the share ``min_fixed`` of its tokens must be fixed, and
+    of the lines with its rarest fixed token the share ``min_share`` must have
+    the others too.  Shorter lines than ``min_tokens`` are left alone."""
+    lines = _lines(docs, id_column, text, leading)
     leaves = lines.groupBy("leaf").agg(F.count("*").alias("n"), F.min("doc").alias("a"), F.max("doc").alias("b"))
     busy = leaves.where((F.col("n") >= min_documents) & (F.col("a") != F.col("b"))).select("leaf")
     lines = written(lines.join(busy, "leaf"), "template-lines")
 
-    lines = lines.withColumn("tokens", _tokens("line"))
+    lines = lines.withColumn("tokens", _tokens("line")).where(F.size("tokens") >= min_tokens)
     tokens = lines.select("doc", "id", "number", "leaf", F.size("tokens").alias("n"), F.posexplode("tokens").alias("place", "token"))
-    tokens = tokens.withColumn("token", _generalised(F.col("token")))
-    fixed = (
-        tokens.where(F.col("token") != FIELD)
-        .groupBy("leaf", "place", "token")
-        .agg(F.count("*").alias("lines"))
-        .where(F.col("lines") >= min_documents)
-        .select("leaf", "place", "token", F.lit(True).alias("fixed"))
-    )
-    shown = F.when(F.col("fixed"), F.col("token")).otherwise(FIELD)
+    tokens = tokens.where(_generalised(F.col("token")) != FIELD)
+    common = tokens.groupBy("leaf", "place", "token").agg(F.count("*").alias("lines")).where(F.col("lines") >= min_documents)
+    # Each line's common tokens, the most common first.  Fixed tokens are in all
+    # lines of a template and so stand before its fields; where they end is
+    # tried at every fall of the count.
+    ranked = F.reverse(F.array_sort(F.collect_list(F.struct("lines", F.xxhash64("place", "token").alias("token")))))
+    least = F.ceil(min_fixed * F.col("n")).cast("int")
+    count = lambda i: F.get("ranked.lines", i)
+    ends = F.filter(F.sequence(least, F.size("ranked")), lambda i: F.coalesce(count(i) < count(i - 1), F.lit(True)))
     templates = written(
-        tokens.join(fixed, ["leaf", "place", "token"], "left")
+        tokens.join(common, ["leaf", "place", "token"])
         .groupBy("doc", "id", "number", "leaf", "n")
-        .agg(F.bit_xor(F.xxhash64("place", shown)).alias("template"), F.count("fixed").alias("n_fixed"))
-        .where(F.col("n_fixed") >= min_fixed * F.col("n"))
-        .select("doc", "id", "number", "leaf", "template"),
+        .agg(ranked.alias("ranked"))
+        .where(F.size("ranked") >= least)
+        .select("doc", "id", "number", "leaf", "ranked", F.explode(ends).alias("end"))
+        .select(
+            "doc", "id", "number", "leaf", F.xxhash64(F.slice("ranked.token", 1, F.col("end"))).alias("template"), count(F.col("end") - 1).alias("rarest")
+        ),
         "templates",
     )
-    recurring = (
-        templates.groupBy("leaf", "template", "doc")
-        .agg(F.min("id").alias("id"))
-        .groupBy("leaf", "template")
-        .agg(F.count("*").alias("documents"), F.min(F.struct("id", "doc")).alias("first"))
-        .where(F.col("documents") >= min_documents)
-        .select("leaf", "template", F.col("first.doc").alias("first"))
-    )
-    return templates.join(recurring, ["leaf", "template"]).where(F.col("doc") != F.col("first")).select("doc", "number")
+    return _after_the_first(templates, min_documents, min_share)
 
 
 def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text", **limits: float) -> DataFrame:
