@@ -6,7 +6,7 @@ leaf, tokens are fixed if most lines that have the rarest of them at its place
 have the others too; every other token is a field.  As this is a share, a
 template stays the same however many lines it has.  A template found in enough
 documents is boilerplate: the first document keeps its lines, all others lose
-them.
+them.  So is a line that recurs unchanged in as many documents.
 
 Everything is a DataFrame operation.  Leaves, tokens and templates are counted
 before anything is joined, so a line that most documents share adds one row to
@@ -79,11 +79,14 @@ def recurring_lines(
     may be listed more than once.  A template must occur in ``min_documents``
     documents, at least the share ``min_fixed`` of its tokens must be fixed, and
     of the lines with its rarest fixed token the share ``min_share`` must have
-    the others too.  Shorter lines than ``min_tokens`` are left alone."""
+    the others too.  A line that recurs as it is in ``min_documents`` documents
+    is a template without fields, whatever its tokens; lines of fewer than
+    ``min_tokens`` tokens have no other.  Blank lines are left alone."""
     lines = _lines(docs, id_column, text, leading)
     leaves = lines.groupBy("leaf").agg(F.count("*").alias("n"), F.min("doc").alias("a"), F.max("doc").alias("b"))
     busy = leaves.where((F.col("n") >= min_documents) & (F.col("a") != F.col("b"))).select("leaf")
     lines = written(lines.join(busy, "leaf"), "template-lines")
+    same = lines.select("doc", "id", "number", "leaf", F.xxhash64(_tokens("line")).alias("template"), F.lit(0).alias("rarest"))
 
     lines = lines.withColumn("tokens", _tokens("line")).where(F.size("tokens") >= min_tokens)
     tokens = lines.select("doc", "id", "number", "leaf", F.size("tokens").alias("n"), F.posexplode("tokens").alias("place", "token"))
@@ -107,7 +110,7 @@ def recurring_lines(
         ),
         "templates",
     )
-    return _after_the_first(templates, min_documents, min_share)
+    return _after_the_first(same, min_documents, min_share).unionByName(_after_the_first(templates, min_documents, min_share))
 
 
 def drop_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text", **limits: float) -> DataFrame:
