@@ -38,8 +38,9 @@ def mix_in_training_order(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Adds each document's shard out of 40 and its slot there."""
-    return sharding.assign_shards(docs, sharding.even_tree(SHARDS))
+    """Adds each document's shard out of 40 and its slot there, which follows
+    the training order."""
+    return sharding.assign_shards_in_order(docs, sharding.even_tree(SHARDS))
 
 
 STAGES = [

@@ -83,3 +83,21 @@ def assign_shards(docs: DataFrame, tree: Tree, key: str = "doc_id") -> DataFrame
     rows = docs.select(F.struct(*columns).alias("row"), F.col(key).alias("key"), shard_of(F.col(key), tree).alias("shard"))
     rows = running_total(rows.withColumn("hash", F.xxhash64("row")), "shard", ["key", "hash"], F.lit(1), "slot")
     return rows.select("row.*", "shard", "slot")
+
+
+def assign_shards_in_order(docs: DataFrame, tree: Tree, key: str = "doc_id", rows_per_block: int = 5_000) -> DataFrame:
+    """Like ``assign_shards``, but the slots of a shard follow the order in which
+    the rows are stored.
+
+    ``docs`` must be read from the Parquet files of one folder, unchanged."""
+    columns = [c for c in docs.columns if c not in ("shard", "slot")]
+    stored = docs.metadataColumn("_metadata")
+    rows = docs.select(
+        F.struct(*columns).alias("row"),
+        shard_of(F.col(key), tree).alias("shard"),
+        stored["file_name"].alias("file"),
+        stored["row_index"].alias("number"),
+    )
+    # Part numbers of more than five digits make longer names, which come later.
+    block = F.struct(F.length("file"), "file", F.floor(F.col("number") / rows_per_block))
+    return running_total(rows, "shard", ["number"], F.lit(1), "slot", block=block).select("row.*", "shard", "slot")

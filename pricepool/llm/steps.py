@@ -41,16 +41,19 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 def running_total(
-    df: DataFrame, group: str, order: list[str], value: Column, name: str, rows_per_block: int = 5_000
+    df: DataFrame, group: str, order: list[str], value: Column, name: str, rows_per_block: int = 5_000, block: Column | None = None
 ) -> DataFrame:
     """Adds ``name``: the total of ``value`` over the group's earlier rows.
 
     Rows of a group stand in the order of a hash of ``order``, then of those
     columns.  That hash cuts each group into blocks; only the block totals are
     added up in one place, so a group that holds most rows still spreads over
-    many tasks.  ``group`` must not hold nulls."""
-    blocks = max(1, df.count() // rows_per_block)
-    df = df.withColumn("_block", F.pmod(F.xxhash64(*order), F.lit(blocks))).withColumn("_value", value.cast("long"))
+    many tasks.  With ``block``, rows stand in the order of that column, then of
+    ``order``, and its values are the blocks.  ``group`` and ``block`` must not
+    hold nulls."""
+    if block is None:
+        block = F.pmod(F.xxhash64(*order), F.lit(max(1, df.count() // rows_per_block)))
+    df = df.withColumn("_block", block).withColumn("_value", value.cast("long"))
     earlier_blocks = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         df.groupBy(group, "_block")
