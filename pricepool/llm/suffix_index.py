@@ -94,19 +94,19 @@ def sample_suffixes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return head, hashes.of(start, last + PASSAGE), doc, start - offsets[doc], last - start + 1
 
 
-def _place(copy, start, passages):
-    """One sortable number for where a suffix lies in the documents of an id:
-    23 bits that tell apart texts with the same id, 32 for the first byte and 8
-    for the number of passages."""
-    return (copy << 40) | (start << 8) | passages
+def _place(start, passages):
+    """One sortable number for where a suffix lies in its text: 32 bits for the
+    first byte and 8 for the number of passages."""
+    return (start << 8) | passages
 
 
 def _keyed(docs: DataFrame, id_column: str, text: str) -> DataFrame:
-    """(doc, copy, text); rows without an id come first in the corpus."""
+    """(doc, copy, text); rows without an id come first in the corpus.  ``copy``,
+    a hash of the text, tells apart texts with the same id."""
     data = F.coalesce(F.col(text), F.lit("")).cast("binary")
     return docs.select(
         F.coalesce(F.col(id_column).cast("long"), F.lit(-(1 << 63))).alias("doc"),
-        F.shiftright(F.crc32(data), 9).alias("copy"),
+        F.xxhash64(data).alias("copy"),
         F.col(text).alias("text"),
     )
 
@@ -116,23 +116,23 @@ def _parts(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
 
 
 def suffixes_of(keyed: DataFrame) -> DataFrame:
-    """(head, span, doc, place) of the texts' sampled suffixes."""
+    """(head, span, doc, copy, place) of the texts' sampled suffixes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in _parts(whole)):
             head, span, row, start, passages = sample_suffixes(*text_bytes(batch["text"]))
-            copy = batch["copy"].to_numpy()[row] if len(row) else row
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(head.view(np.int64)),
                     pa.array(span.view(np.int64)),
                     batch["doc"].take(pa.array(row)),
-                    pa.array(_place(copy, start, passages)),
+                    batch["copy"].take(pa.array(row)),
+                    pa.array(_place(start, passages)),
                 ],
-                ["head", "span", "doc", "place"],
+                ["head", "span", "doc", "copy", "place"],
             )
 
-    return keyed.mapInArrow(run, "head bigint, span bigint, doc bigint, place bigint")
+    return keyed.mapInArrow(run, "head bigint, span bigint, doc bigint, copy bigint, place bigint")
 
 
 class SuffixIndex:
@@ -145,12 +145,12 @@ class SuffixIndex:
         self.levels: list[tuple[int, DataFrame]] = []
 
     def add(self, keyed: DataFrame) -> DataFrame:
-        """Adds a batch; returns (doc, place) of its suffixes whose whole span
+        """Adds a batch; returns (doc, copy, place) of its suffixes whose whole span
         occurs earlier, in the batch or in one before."""
         self._merge_equal_levels()
         suffixes = suffixes_of(keyed)
         spans = suffixes.groupBy("head", "span").agg(
-            F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n")
+            F.min(F.struct("doc", "copy", "place")).alias("first"), F.count("*").alias("n")
         )
         known = F.lit(False)
         for number, (_, array) in enumerate(self.levels):
@@ -158,16 +158,16 @@ class SuffixIndex:
             spans = spans.join(level, ["head", "span"], "left")
             known = known | F.col(f"in{number}").isNotNull()
         spans = written(
-            spans.select("head", "span", "first.doc", "first.place", "n", known.alias("known")).sortWithinPartitions("head", "span"),
+            spans.select("head", "span", "first.doc", "first.copy", "first.place", "n", known.alias("known")).sortWithinPartitions("head", "span"),
             "suffix-array",
         )
-        self.levels.append((1, spans.where("NOT known").select("head", "span", "doc", "place")))
+        self.levels.append((1, spans.where("NOT known").select("head", "span", "doc", "copy", "place")))
         repeated = spans.where("known OR n > 1").select(
-            "head", "span", F.when(~F.col("known"), F.struct("doc", "place")).alias("first")
+            "head", "span", F.when(~F.col("known"), F.struct("doc", "copy", "place")).alias("first")
         )
         found = suffixes.join(repeated, ["head", "span"])
         return written(
-            found.where(~F.struct("doc", "place").eqNullSafe(F.col("first"))).select("doc", "place"), "repeated-spans"
+            found.where(~F.struct("doc", "copy", "place").eqNullSafe(F.col("first"))).select("doc", "copy", "place"), "repeated-spans"
         )
 
     def _merge_equal_levels(self) -> None:
@@ -178,13 +178,13 @@ class SuffixIndex:
             self.levels.append((2 * n, written(both, "suffix-array")))
 
     def divided_heads(self) -> DataFrame:
-        """(head, spans, doc, place) of suffixes whose head also begins other
+        """(head, spans, doc, copy, place) of suffixes whose head also begins other
         spans, so that part of their passages may be shared."""
         arrays = self.levels[0][1]
         for _, array in self.levels[1:]:
             arrays = arrays.unionByName(array)
         heads = arrays.groupBy("head").agg(F.count("*").alias("spans")).where("spans > 1")
-        return written(arrays.join(heads, "head").select("head", "spans", "doc", "place"), "divided-heads")
+        return written(arrays.join(heads, "head").select("head", "spans", "doc", "copy", "place"), "divided-heads")
 
 
 #: Suffixes with one head whose passages are still compared in one task.
@@ -192,9 +192,9 @@ SPANS_PER_TASK = 1_000
 
 
 def _shared_passages(keyed: DataFrame, divided: DataFrame) -> DataFrame:
-    """(doc, place) of runs of passages that occur earlier, among suffixes that
+    """(doc, copy, place) of runs of passages that occur earlier, among suffixes that
     share a head but not the whole span."""
-    by_text = divided.withColumn("copy", F.shiftright("place", 40)).groupBy("doc", "copy").agg(
+    by_text = divided.groupBy("doc", "copy").agg(
         F.collect_list(F.struct("head", "spans", "place")).alias("suffixes")
     )
 
@@ -209,14 +209,14 @@ def _shared_passages(keyed: DataFrame, divided: DataFrame) -> DataFrame:
             raw = data.tobytes()
             spans = [raw[a:b] for a, b in zip(start.tolist(), (start + (place & 255) + PASSAGE - 1).tolist())]
             yield pa.RecordBatch.from_arrays(
-                [flat.field("head"), flat.field("spans"), batch["doc"].take(pa.array(row)), flat.field("place"), pa.array(spans, pa.binary())],
-                ["head", "spans", "doc", "place", "bytes"],
+                [flat.field("head"), flat.field("spans"), batch["doc"].take(pa.array(row)), batch["copy"].take(pa.array(row)), flat.field("place"), pa.array(spans, pa.binary())],
+                ["head", "spans", "doc", "copy", "place", "bytes"],
             )
 
     spans = written(
         keyed.join(by_text, ["doc", "copy"])
-        .select("doc", "text", "suffixes")
-        .mapInArrow(cut, "head bigint, spans bigint, doc bigint, place bigint, bytes binary"),
+        .select("doc", "copy", "text", "suffixes")
+        .mapInArrow(cut, "head bigint, spans bigint, doc bigint, copy bigint, place bigint, bytes binary"),
         "divided-spans",
     )
 
@@ -233,41 +233,41 @@ def _shared_passages(keyed: DataFrame, divided: DataFrame) -> DataFrame:
     def compare(chunk: pa.Table) -> pa.Table:
         chunk = chunk.combine_chunks()
         row, value, place = passages({name: chunk[name].combine_chunks() for name in chunk.column_names})
-        head, doc = chunk["head"].to_numpy()[row], chunk["doc"].to_numpy()[row]
-        order = np.lexsort((place, doc, value, head))
+        head, doc, copy = (chunk[name].to_numpy()[row] for name in ("head", "doc", "copy"))
+        order = np.lexsort((place, copy, doc, value, head))
         a, b = order[1:], order[:-1]
         starts = np.append(True, (value[a] != value[b]) | (head[a] != head[b]))[: len(order)]
         first = order[starts][np.cumsum(starts) - 1]
         later = np.zeros(len(order), bool)
-        later[order] = (doc[order] != doc[first]) | (place[order] != place[first])
+        later[order] = (doc[order] != doc[first]) | (copy[order] != copy[first]) | (place[order] != place[first])
         # Successive passages of a span become one run.
         begins = later & ~np.append(False, later[:-1] & (row[1:] == row[:-1]))
         ends = later & ~np.append(later[1:] & (row[1:] == row[:-1]), False)
         first, last = np.flatnonzero(begins), np.flatnonzero(ends)
-        return pa.table({"doc": doc[first], "place": place[first] + last - first})
+        return pa.table({"doc": doc[first], "copy": copy[first], "place": place[first] + last - first})
 
     def list_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in _parts(whole, 5_000)):
             row, value, place = passages(batch)
             index = pa.array(row)
             yield pa.RecordBatch.from_arrays(
-                [batch["head"].take(index), pa.array(value.view(np.int64)), batch["doc"].take(index), pa.array(place)],
-                ["head", "passage", "doc", "place"],
+                [batch["head"].take(index), pa.array(value.view(np.int64)), batch["doc"].take(index), batch["copy"].take(index), pa.array(place)],
+                ["head", "passage", "doc", "copy", "place"],
             )
 
     tasks = max(1, spans.count() // 10_000)
     few = (
         spans.where(F.col("spans") <= SPANS_PER_TASK)
         .groupBy(F.pmod(F.xxhash64("head"), F.lit(tasks)).alias("task"))
-        .applyInArrow(compare, "doc bigint, place bigint")
+        .applyInArrow(compare, "doc bigint, copy bigint, place bigint")
     )
     # A head with very many spans is spread over tasks by passage.
     many = spans.where(F.col("spans") > SPANS_PER_TASK).mapInArrow(
-        list_passages, "head bigint, passage bigint, doc bigint, place bigint"
+        list_passages, "head bigint, passage bigint, doc bigint, copy bigint, place bigint"
     )
-    firsts = many.groupBy("head", "passage").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n"))
-    many = many.join(firsts.where("n > 1"), ["head", "passage"]).where(F.struct("doc", "place") != F.col("first"))
-    return few.unionByName(many.select("doc", "place"))
+    firsts = many.groupBy("head", "passage").agg(F.min(F.struct("doc", "copy", "place")).alias("first"), F.count("*").alias("n"))
+    many = many.join(firsts.where("n > 1"), ["head", "passage"]).where(F.struct("doc", "copy", "place") != F.col("first"))
+    return few.unionByName(many.select("doc", "copy", "place"))
 
 
 def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "text", batches: int = 4) -> DataFrame:
@@ -279,7 +279,7 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str
     counts the removed runs.  Whether a passage is repeated is judged on the
     input.  Null and short texts stay as they are.  Rows that repeat both id
     and text count as one document; other rows with the same id stand in the
-    order of a checksum."""
+    order of a hash of their texts."""
     keyed = _keyed(docs, id_column, text)
     bounds = keyed.approxQuantile("doc", [i / batches for i in range(1, batches)], 0.001) if batches > 1 else []
     edges = [None, *sorted({int(b) for b in bounds}), None]
@@ -294,7 +294,7 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str
         found = index.add(batch)
         removed = found if removed is None else removed.unionByName(found)
     removed = removed.unionByName(written(_shared_passages(keyed, index.divided_heads()), "shared-passages"))
-    runs = removed.groupBy("doc", F.shiftright("place", 40).alias("copy")).agg(F.collect_list("place").alias("places"))
+    runs = removed.groupBy("doc", "copy").agg(F.collect_list("place").alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
