@@ -20,12 +20,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepool.llm.components import connected_components
-from pricepool.llm.hashing import mix, repeats_told_apart, shingle_hashes, text_bytes, word_hashes
+from pricepool.llm.hashing import mix, repeats_told_apart, shingle_hashes, text_bytes, text_slices, word_hashes
 from pricepool.llm.steps import compare_within, linked_groups, written
 
 SHINGLE_WORDS = 5
@@ -75,20 +74,9 @@ def dart_signatures(items: np.ndarray, doc: np.ndarray, docs: int, size: int = C
     return (best & np.uint64(0xFFFFFFFF)).reshape(docs, size)
 
 
-def _slices(batch: pa.RecordBatch, column: str, most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of about ``most`` text bytes, one row at least."""
-    sizes = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False))
-    start = 0
-    while start < len(batch):
-        before = sizes[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(sizes, before + most, "right")))
-        yield batch.slice(start, end - start)
-        start = end
-
-
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for batch in _slices(whole, "text"):
+        for batch in text_slices(whole, "text"):
             n = len(batch)
             items, doc = _shingles(batch["text"])
             signature = dart_signatures(items, doc, n)
@@ -208,7 +196,7 @@ def _with_shingles(docs: DataFrame, id_column: str, text: str, contents: DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in _slices(whole, "text"):
+            for batch in text_slices(whole, "text"):
                 items, doc = _shingles(batch["text"])
                 ends = np.searchsorted(doc, np.arange(len(batch) + 1)).astype(np.int32)
                 shingles = pa.ListArray.from_arrays(pa.array(ends), pa.array(items.view(np.int64)))
