@@ -16,28 +16,28 @@ from pricepool.llm.steps import written
 SHARDS = 40
 
 
-def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the quality rules, learned from ``labels``, reject."""
-    return quality.drop_low_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return quality.drop_low_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
 
 
-def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each near-duplicate class."""
     return minhash.drop_near_duplicates(docs)
 
 
-def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents in which a passage of ``benchmark`` occurs."""
-    return decontamination.drop_contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return decontamination.drop_contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
-def mix_in_training_order(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def mix_in_training_order(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeats or leaves out documents until each source has its share, and
     sorts them by training position."""
     return mixing.training_order(docs)
 
 
-def deal_to_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def deal_to_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Adds each document's shard out of 40 and its slot there, which follows
     the training order."""
     return sharding.assign_shards_in_order(docs, sharding.even_tree(SHARDS))
@@ -52,9 +52,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over ``documents``."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, folder), f"corpus-{name}")
+        docs = written(stage(spark, docs, data_dir), f"corpus-{name}")
     return docs
