@@ -18,6 +18,9 @@ WORD_BYTE = np.array(
     [b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 0 for b in range(256)], np.uint8
 )
 
+#: For each byte, a code if it belongs to a stretch without ASCII white space, else 0.
+SOLID_BYTE = np.array([0 if b == 32 or 9 <= b <= 13 else b or 32 for b in range(256)], np.uint8)
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spreads 64-bit values so that every output bit depends on every input bit."""
@@ -48,9 +51,10 @@ def text_slices(batch: pa.RecordBatch, column: str, most: int = 4_000_000) -> It
         start = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of each word, number of words before each document and in all)."""
-    low = WORD_BYTE[data]
+def word_hashes(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = WORD_BYTE) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of each word, number of words before each document and in all);
+    ``letters`` says which bytes make up words, and as what they count."""
+    low = letters[data]
     inside = low > 0
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]

@@ -16,6 +16,7 @@ from pricepool.llm import (
     periodic_runs,
     quality,
     sharding,
+    suffix_automata,
     suffix_index,
     token_counts,
     vector_index,
@@ -132,3 +133,10 @@ def summarise_periodic_runs(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
     )
+
+
+def remove_earlier_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat 50 words of an earlier one, and a
+    checksum of what is left."""
+    cut = suffix_automata.drop_earlier_windows(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))

@@ -14,16 +14,24 @@ of batches.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepool.llm.hashing import mix, text_bytes
+from pricepool.llm.hashing import text_bytes, text_slices
+from pricepool.llm.spans import (
+    BYTE_HASH,
+    RangeHashes,
+    keyed_texts,
+    packed,
+    repeated_passages,
+    spans_of,
+    unpacked,
+    with_content,
+)
 from pricepool.llm.steps import written
 
 #: Length in bytes of the passages that may occur only once.
@@ -32,107 +40,15 @@ PASSAGE = 100
 #: Bytes at the start of a suffix by which suffixes are sampled and sorted.
 HEAD = 36
 
-_BASE = 0x5851F42D4C957F2D
-_RANDOM = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, 256, dtype=np.uint64)
 
-
-class RangeHashes:
-    """Hashes of any byte range of a buffer, each in constant time."""
-
-    _powers = np.ones((2, 1), np.uint64)
-
-    def __init__(self, data: np.ndarray):
-        cls = type(self)
-        if cls._powers.shape[1] <= len(data):
-            n = 1 << len(data).bit_length()
-            base = np.array([_BASE, pow(_BASE, -1, 1 << 64)], np.uint64)
-            cls._powers = np.ones((2, n), np.uint64)
-            cls._powers[:, 1:] = base[:, None]
-            np.multiply.accumulate(cls._powers, axis=1, out=cls._powers)
-        self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_RANDOM[data] * self._powers[0, : len(data)], out=self._sums[1:])
-
-    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self._sums[end] - self._sums[start]) * self._powers[1, start] + (end - start).astype(np.uint64))
-
-    def of_length(self, length: int) -> np.ndarray:
-        """Of every range of that length."""
-        n = len(self._sums) - length
-        return mix((self._sums[length:] - self._sums[:n]) * self._powers[1, :n])
-
-
-def sample_suffixes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(head hash, span hash, document, start, passages) of sampled suffixes.
-
-    Of all places in a passage where a head fits, the one with the smallest
-    hash is sampled.  The passages that agree on a place start next to each
-    other: ``passages`` of them from byte ``start`` of the document on."""
-    none = np.zeros(0, np.int64)
-    if len(data) < PASSAGE:
-        return none, none, none, none, none
-    hashes = RangeHashes(data)
-    low = hashes.of_length(HEAD) & np.uint64(0xFFFFFFFF00000000)
-    low |= np.arange(len(low), dtype=np.uint64)
-    width, places = 1, PASSAGE - HEAD + 1
-    while 2 * width <= places:
-        low = np.minimum(low[:-width], low[width:])
-        width *= 2
-    n = len(data) - PASSAGE + 1
-    place = (np.minimum(low[:n], low[places - width : places - width + n]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    inside = np.zeros(len(data) + 1, np.int8)
-    long = np.diff(offsets) >= PASSAGE
-    np.add.at(inside, offsets[:-1][long], 1)
-    np.add.at(inside, offsets[1:][long] - PASSAGE + 1, -1)
-    inside = np.cumsum(inside, dtype=np.int8)[:n].astype(bool)
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1] | (place[1:] != place[:-1])
-    ends = inside.copy()
-    ends[:-1] &= ~inside[1:] | (place[1:] != place[:-1])
-    start, last = np.flatnonzero(begins), np.flatnonzero(ends)
-    doc = np.searchsorted(offsets, start, "right") - 1
-    head = hashes.of(place[start], place[start] + HEAD)
-    return head, hashes.of(start, last + PASSAGE), doc, start - offsets[doc], last - start + 1
-
-
-def _place(start, passages):
-    """One sortable number for where a suffix lies in its text: 32 bits for the
-    first byte and 8 for the number of passages."""
-    return (start << 8) | passages
-
-
-def _keyed(docs: DataFrame, id_column: str, text: str) -> DataFrame:
-    """(doc, copy, text); rows without an id come first in the corpus.  ``copy``,
-    a hash of the text, tells apart texts with the same id."""
-    data = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    return docs.select(
-        F.coalesce(F.col(id_column).cast("long"), F.lit(-(1 << 63))).alias("doc"),
-        F.xxhash64(data).alias("copy"),
-        F.col(text).alias("text"),
-    )
-
-
-def _parts(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(start, rows) for start in range(0, len(batch), rows))
+def _hashed_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = text_bytes(texts)
+    return BYTE_HASH[data], offsets
 
 
 def suffixes_of(keyed: DataFrame) -> DataFrame:
     """(head, span, doc, copy, place) of the texts' sampled suffixes."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in _parts(whole)):
-            head, span, row, start, passages = sample_suffixes(*text_bytes(batch["text"]))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(head.view(np.int64)),
-                    pa.array(span.view(np.int64)),
-                    batch["doc"].take(pa.array(row)),
-                    batch["copy"].take(pa.array(row)),
-                    pa.array(_place(start, passages)),
-                ],
-                ["head", "span", "doc", "copy", "place"],
-            )
-
-    return keyed.mapInArrow(run, "head bigint, span bigint, doc bigint, copy bigint, place bigint")
+    return spans_of(keyed, _hashed_bytes, PASSAGE, HEAD)
 
 
 class SuffixIndex:
@@ -178,96 +94,44 @@ class SuffixIndex:
             self.levels.append((2 * n, written(both, "suffix-array")))
 
     def divided_heads(self) -> DataFrame:
-        """(head, spans, doc, copy, place) of suffixes whose head also begins other
-        spans, so that part of their passages may be shared."""
+        """(head, doc, copy, place) of suffixes whose head also begins other spans,
+        so that part of their passages may be shared."""
         arrays = self.levels[0][1]
         for _, array in self.levels[1:]:
             arrays = arrays.unionByName(array)
-        heads = arrays.groupBy("head").agg(F.count("*").alias("spans")).where("spans > 1")
-        return written(arrays.join(heads, "head").select("head", "spans", "doc", "copy", "place"), "divided-heads")
-
-
-#: Suffixes with one head whose passages are still compared in one task.
-SPANS_PER_TASK = 1_000
+        heads = arrays.groupBy("head").agg(F.count("*").alias("spans")).where("spans > 1").select("head")
+        return written(arrays.join(heads, "head").select("head", "doc", "copy", "place"), "divided-heads")
+
+
+def _passages_told_apart(chunk: pa.Table) -> pa.Table:
+    """(doc, copy, place) of runs of passages that occur earlier in the spans."""
+    chunk = chunk.combine_chunks()
+    data, offsets = text_bytes(chunk["content"].combine_chunks())
+    counts = np.diff(offsets) - PASSAGE + 1
+    row = np.repeat(np.arange(len(counts)), counts)
+    nth = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    start = offsets[row] + nth
+    value = RangeHashes(BYTE_HASH[data]).of(start, start + PASSAGE)
+    key, doc, copy = (chunk[name].to_numpy()[row] for name in ("key", "doc", "copy"))
+    place = packed(unpacked(chunk["place"].to_numpy())[0][row] + nth, 0, 1)
+    order = np.lexsort((place, copy, doc, value, key))
+    a, b = order[1:], order[:-1]
+    starts = np.append(True, (value[a] != value[b]) | (key[a] != key[b]))[: len(order)]
+    first = order[starts][np.cumsum(starts) - 1]
+    later = np.zeros(len(order), bool)
+    later[order] = (doc[order] != doc[first]) | (copy[order] != copy[first]) | (place[order] != place[first])
+    # Successive passages of a span become one run.
+    begins = later & ~np.append(False, later[:-1] & (row[1:] == row[:-1]))
+    ends = later & ~np.append(later[1:] & (row[1:] == row[:-1]), False)
+    first, last = np.flatnonzero(begins), np.flatnonzero(ends)
+    return pa.table({"doc": doc[first], "copy": copy[first], "place": place[first] + last - first})
 
 
 def _shared_passages(keyed: DataFrame, divided: DataFrame) -> DataFrame:
     """(doc, copy, place) of runs of passages that occur earlier, among suffixes that
     share a head but not the whole span."""
-    by_text = divided.groupBy("doc", "copy").agg(
-        F.collect_list(F.struct("head", "spans", "place")).alias("suffixes")
-    )
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The bytes of each suffix's span."""
-        for batch in (part for whole in batches for part in _parts(whole, 200)):
-            data, offsets = text_bytes(batch["text"])
-            flat = batch["suffixes"].flatten()
-            row = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["suffixes"]).to_numpy())
-            place = flat.field("place").to_numpy()
-            start = offsets[row] + ((place >> 8) & 0xFFFFFFFF)
-            raw = data.tobytes()
-            spans = [raw[a:b] for a, b in zip(start.tolist(), (start + (place & 255) + PASSAGE - 1).tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [flat.field("head"), flat.field("spans"), batch["doc"].take(pa.array(row)), batch["copy"].take(pa.array(row)), flat.field("place"), pa.array(spans, pa.binary())],
-                ["head", "spans", "doc", "copy", "place", "bytes"],
-            )
-
-    spans = written(
-        keyed.join(by_text, ["doc", "copy"])
-        .select("doc", "copy", "text", "suffixes")
-        .mapInArrow(cut, "head bigint, spans bigint, doc bigint, copy bigint, place bigint, bytes binary"),
-        "divided-spans",
-    )
-
-    def passages(spans: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        """(index of the span, hash, place) of every passage in spans."""
-        data, offsets = text_bytes(spans["bytes"])
-        counts = np.diff(offsets) - PASSAGE + 1
-        row = np.repeat(np.arange(len(counts)), counts)
-        nth = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-        start = offsets[row] + nth
-        place = (spans["place"].to_numpy()[row] & ~np.int64(255)) + (nth << 8) + 1
-        return row, RangeHashes(data).of(start, start + PASSAGE), place
-
-    def compare(chunk: pa.Table) -> pa.Table:
-        chunk = chunk.combine_chunks()
-        row, value, place = passages({name: chunk[name].combine_chunks() for name in chunk.column_names})
-        head, doc, copy = (chunk[name].to_numpy()[row] for name in ("head", "doc", "copy"))
-        order = np.lexsort((place, copy, doc, value, head))
-        a, b = order[1:], order[:-1]
-        starts = np.append(True, (value[a] != value[b]) | (head[a] != head[b]))[: len(order)]
-        first = order[starts][np.cumsum(starts) - 1]
-        later = np.zeros(len(order), bool)
-        later[order] = (doc[order] != doc[first]) | (copy[order] != copy[first]) | (place[order] != place[first])
-        # Successive passages of a span become one run.
-        begins = later & ~np.append(False, later[:-1] & (row[1:] == row[:-1]))
-        ends = later & ~np.append(later[1:] & (row[1:] == row[:-1]), False)
-        first, last = np.flatnonzero(begins), np.flatnonzero(ends)
-        return pa.table({"doc": doc[first], "copy": copy[first], "place": place[first] + last - first})
-
-    def list_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in _parts(whole, 5_000)):
-            row, value, place = passages(batch)
-            index = pa.array(row)
-            yield pa.RecordBatch.from_arrays(
-                [batch["head"].take(index), pa.array(value.view(np.int64)), batch["doc"].take(index), batch["copy"].take(index), pa.array(place)],
-                ["head", "passage", "doc", "copy", "place"],
-            )
-
-    tasks = max(1, spans.count() // 10_000)
-    few = (
-        spans.where(F.col("spans") <= SPANS_PER_TASK)
-        .groupBy(F.pmod(F.xxhash64("head"), F.lit(tasks)).alias("task"))
-        .applyInArrow(compare, "doc bigint, copy bigint, place bigint")
-    )
-    # A head with very many spans is spread over tasks by passage.
-    many = spans.where(F.col("spans") > SPANS_PER_TASK).mapInArrow(
-        list_passages, "head bigint, passage bigint, doc bigint, copy bigint, place bigint"
-    )
-    firsts = many.groupBy("head", "passage").agg(F.min(F.struct("doc", "copy", "place")).alias("first"), F.count("*").alias("n"))
-    many = many.join(firsts.where("n > 1"), ["head", "passage"]).where(F.struct("doc", "copy", "place") != F.col("first"))
-    return few.unionByName(many.select("doc", "copy", "place"))
+    spans = with_content(divided, keyed, text_bytes, 1, PASSAGE, HEAD)
+    return repeated_passages(spans, _passages_told_apart, 1, PASSAGE, within_texts=True, spans_per_task=10_000)
 
 
 def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "text", batches: int = 4) -> DataFrame:
@@ -280,7 +144,7 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str
     input.  Null and short texts stay as they are.  Rows that repeat both id
     and text count as one document; other rows with the same id stand in the
     order of a hash of their texts."""
-    keyed = _keyed(docs, id_column, text)
+    keyed = keyed_texts(docs, id_column, text)
     bounds = keyed.approxQuantile("doc", [i / batches for i in range(1, batches)], 0.001) if batches > 1 else []
     edges = [None, *sorted({int(b) for b in bounds}), None]
     index = SuffixIndex()
@@ -293,11 +157,11 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str
             batch = batch.where(F.col("doc") <= high)
         found = index.add(batch)
         removed = found if removed is None else removed.unionByName(found)
-    removed = removed.unionByName(written(_shared_passages(keyed, index.divided_heads()), "shared-passages"))
+    removed = removed.unionByName(_shared_passages(keyed, index.divided_heads()))
     runs = removed.groupBy("doc", "copy").agg(F.collect_list("place").alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, "text")):
             rows = [_without(t.as_py(), p.as_py()) for t, p in zip(batch["text"], batch["places"])]
             sizes, gone, spans, kept = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
@@ -317,7 +181,7 @@ def _without(text: str | None, places: list[int] | None) -> tuple[int, int, int,
     """(size, bytes removed, runs removed, remaining bytes)."""
     data = (text or "").encode()
     runs: list[list[int]] = []
-    for start, passages in sorted(((p >> 8) & 0xFFFFFFFF, p & 255) for p in places or ()):
+    for start, passages in sorted(unpacked(p)[::2] for p in places or ()):
         end = start + passages + PASSAGE - 1
         if runs and start <= runs[-1][1]:
             runs[-1][1] = max(end, runs[-1][1])
