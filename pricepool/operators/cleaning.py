@@ -50,40 +50,55 @@ def _fail_on_bad(bound: DataFrame) -> Column:
     return F.when(F.col("reason").isNotNull(), F.raise_error(msg)).otherwise(F.lit(True))
 
 
-def clean_trade_exports(exports: DataFrame, on_error: str = "fail") -> DataFrame:
-    """Good export lines as trades: export_row_id, shard, epoch_s, price, amount.
+def parse_trade_exports(exports: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Every export line, parsed: export_row_id, shard, line_no, epoch_s, price,
+    amount, reason and, for bad lines only, raw.
 
+    ``reason`` names the first bad field and is null for a good line.
     ``on_error="fail"`` stops the job at the first bad line, naming its shard
-    and line number; ``"drop"`` leaves bad lines out (see ``bad_export_rows``
-    for the quarantine).  Repeated lines are kept.  epoch_s keeps
-    milliseconds as DECIMAL(20,6).
-    """
+    and line number.  epoch_s keeps milliseconds as DECIMAL(20,6)."""
     bound = bind_trade_fields(exports)
     if on_error == "fail":
         bound = bound.where(_fail_on_bad(bound))
-    elif on_error == "drop":
-        bound = bound.where(F.col("reason").isNull())
-    else:
+    elif on_error != "drop":
         raise ValueError("on_error must be 'fail' or 'drop'")
     return bound.select(
-        "export_row_id", "shard",
+        "export_row_id", "shard", "line_no",
         ts_to_epoch_decimal(F.col("_ts")).alias("epoch_s"),
         F.col("_price").alias("price"), F.col("_amount").alias("amount"),
+        "reason", F.when(F.col("reason").isNotNull(), F.col("line")).alias("raw"),
     )
 
 
-def bad_export_rows(exports: DataFrame) -> DataFrame:
-    """Lines that cannot become a trade: export_row_id, shard, line_no, reason, raw."""
-    bound = bind_trade_fields(exports)
-    return bound.where(F.col("reason").isNotNull()).select(
-        "export_row_id", "shard", "line_no", "reason", F.col("line").alias("raw")
+def good_rows(parsed: DataFrame) -> DataFrame:
+    """The trades among parsed lines: export_row_id, shard, epoch_s, price, amount."""
+    return parsed.where(F.col("reason").isNull()).select("export_row_id", "shard", "epoch_s", "price", "amount")
+
+
+def bad_rows(parsed: DataFrame) -> DataFrame:
+    """Parsed lines that cannot become a trade: export_row_id, shard, line_no, reason, raw."""
+    return parsed.where(F.col("reason").isNotNull()).select("export_row_id", "shard", "line_no", "reason", "raw")
+
+
+def count_rows(parsed: DataFrame) -> DataFrame:
+    """Lines, good lines and bad lines per shard."""
+    good = F.count(F.when(F.col("reason").isNull(), 1))
+    return parsed.groupBy("shard").agg(F.count(F.lit(1)).alias("lines"), good.alias("good")).select(
+        "shard", "lines", "good", (F.col("lines") - F.col("good")).alias("bad")
     )
 
 
+def clean_trade_exports(exports: DataFrame, on_error: str = "fail") -> DataFrame:
+    """Good export lines as trades (see ``parse_trade_exports``): bad lines stop
+    the job, or are left out with ``on_error="drop"``.  Repeated lines are kept."""
+    return good_rows(parse_trade_exports(exports, on_error))
+
+
+def bad_export_rows(exports: DataFrame) -> DataFrame:
+    """Lines that cannot become a trade (see ``bad_rows``)."""
+    return bad_rows(parse_trade_exports(exports))
+
+
 def shard_counts(exports: DataFrame) -> DataFrame:
     """Lines, good lines and bad lines per shard."""
-    bound = bind_trade_fields(exports)
-    good = F.sum(F.when(F.col("reason").isNull(), 1).otherwise(0)).cast("long")
-    return bound.groupBy("shard").agg(
-        F.count(F.lit(1)).alias("lines"), good.alias("good")
-    ).select("shard", "lines", "good", (F.col("lines") - F.col("good")).alias("bad"))
+    return count_rows(parse_trade_exports(exports))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepool.session import use_utc
@@ -47,21 +47,27 @@ def point_totals(responses: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def gap_windows(
-    spark: SparkSession,
     responses: DataFrame,
     points: DataFrame,
     series: Sequence[str] = ("dominance", "market_cap"),
-    start: dt.date = dt.date(2018, 1, 1),
-    end: dt.date = dt.date(2018, 1, 29),
+    start: dt.date | None = None,
+    end: dt.date | None = None,
 ) -> DataFrame:
     """Day windows in [start, end) of each series that landed no point.
 
+    Without ``start`` or ``end`` the days run from the first window that any
+    response asks for, or to the last; no responses then mean no days.
     Columns: series, window_start (timestamp), responses (all statuses, 0 if
     the window was never fetched).
     """
-    s_ms, e_ms = _utc_ms(start), _utc_ms(end)
-    grid = spark.createDataFrame([(s,) for s in series], "series string").select(
-        "series", F.explode(F.sequence(F.lit(s_ms), F.lit(e_ms - DAY_MS), F.lit(DAY_MS))).alias("window_start_ms")
+    first, last = F.min("window_start_ms"), F.max("window_end_ms")
+    first = first - F.pmod(first, F.lit(DAY_MS)) if start is None else F.lit(_utc_ms(start))
+    last = last + F.pmod(-last, F.lit(DAY_MS)) if end is None else F.lit(_utc_ms(end))
+    days = F.when(F.col("last") > F.col("first"), F.sequence("first", F.col("last") - DAY_MS, F.lit(DAY_MS)))
+    grid = (
+        responses.agg(first.alias("first"), last.alias("last"))
+        .select(F.explode(days).alias("window_start_ms"))
+        .select(F.explode(F.array(*map(F.lit, series))).alias("series"), "window_start_ms")
     )
     seen = window_points(responses, points)
     covered = seen.where(F.col("points") > 0).select("series", "window_start_ms")

@@ -27,103 +27,48 @@ def _small(per_group: DataFrame, groups: int) -> DataFrame:
     return F.broadcast(per_group) if groups <= BROADCAST_GROUPS else per_group
 
 
-def _cut(rows: DataFrame, group: str, key: Column, n: int, before_col: str | None = None) -> DataFrame:
-    """Per group, the oldest ``key`` value that still holds one of the n
-    newest rows.
-
-    ``rows`` are the rows inside the parent cut bucket (or all rows); each
-    may carry in ``before_col`` how many rows of its group are newer than
-    that bucket.  Rows are counted per (group, key) and a newer-first running
-    total is taken over those counts (one row per key value, not per row).
-    Returns group, _cut (the key value) and _before (rows strictly newer than
-    the cut key, in the whole group).
-    """
-    if before_col is None:
-        rows = rows.withColumn("_pb", F.lit(0).cast("long"))
-        before_col = "_pb"
-    counts = rows.groupBy(group, key.alias("_k")).agg(
-        F.count(F.lit(1)).alias("_c"), F.first(before_col).alias("_prev")
-    )
-    newer_first = Window.partitionBy(group).orderBy(F.col("_k").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    kept = counts.withColumn("_newer", F.sum("_c").over(newer_first) - F.col("_c")).where(
-        F.col("_newer") < F.lit(n) - F.col("_prev")
-    )
-    return kept.groupBy(group).agg(
-        F.min("_k").alias("_cut"), F.max("_newer").alias("_nw"), F.first("_prev").alias("_prev"),
-        F.min_by(F.col("_c"), F.col("_k")).alias("_at_cut"),
-    ).select(group, "_cut", (F.col("_prev") + F.col("_nw")).alias("_before"), "_at_cut")
+#: Shares in which the rows near a cut are ranked before the best are ranked together.
+SHARES = 64
 
 
-def latest_n(
-    df: DataFrame,
-    n: int,
-    group: str,
-    time_col: str,
-    tie_order: Sequence[Column] = (),
-    rank_limit: int = 2_000_000,
-) -> DataFrame:
+def latest_n(df: DataFrame, n: int, group: str, time_col: str, tie_order: Sequence[Column] = ()) -> DataFrame:
     """Per ``group``, the ``n`` rows with the latest ``time_col`` (epoch
     seconds, fractional allowed).  Ties order by ``tie_order``.  Exact
     repeated rows are separate rows.
 
-    No group is sorted whole.  Rows are counted per (group, minute) and a
-    newer-first running total over those counts finds the minute holding the
-    n-th newest row.  When that minute holds at most ``rank_limit`` rows in
-    every group, the rows from it on (at most n + rank_limit per group) are
-    ranked directly.  Otherwise, as with a burst minute at large scale, the
-    cut is narrowed to the second and then the exact time inside it, and
-    only rows sharing that one time are ranked (range-partitioned over many
-    tasks if there are more than ``rank_limit`` of them); the rows from the
-    cut minute on are checkpointed once so those steps do not rescan the
-    input.
+    No group is sorted whole.  Rows are counted per (group, minute), and a
+    newer-first running total over those counts finds the minute that holds the
+    n-th newest row.  The rows from it on are ranked in ``SHARES`` shares; the n
+    newest of each share are then ranked together.  So the last step takes at
+    most ``SHARES`` * n rows per group, however many trades crowd into the
+    minute of the cut.
     """
     if n < 0:
         raise ValueError("n must not be negative")
     t = F.col(time_col)
     minute = bucket_start(t, "minute")
-    second = bucket_start(t, 1)
-    order = [t.desc(), *tie_order]
     checkpoint_root(df.sparkSession)
+    newer = Window.partitionBy(group).orderBy(F.col("_m").desc()).rowsBetween(Window.unboundedPreceding, -1)
     # One row per group; written once so the size check and the join below
     # do not each rescan the input.
-    c0 = _cut(df, group, minute, n).withColumnsRenamed({"_cut": "_m", "_before": "_b0"}).checkpoint(eager=True)
-    widest, earliest, groups = c0.agg(F.max("_at_cut"), F.min("_m"), F.count(F.lit(1))).first()
+    cuts = (
+        df.groupBy(group, minute.alias("_m")).agg(F.count(F.lit(1)).alias("_c"))
+        .withColumn("_newer", F.coalesce(F.sum("_c").over(newer), F.lit(0)))
+        .where(F.col("_newer") < n)
+        .groupBy(group).agg(F.min("_m").alias("_cut"))
+        .checkpoint(eager=True)
+    )
+    earliest, groups = cuts.agg(F.min("_cut"), F.count(F.lit(1))).first()
     if not groups:
         return df.where(F.lit(False))
-    cuts = _small(c0.drop("_at_cut"), groups)
     # A plain bound on the time column reaches the scan; the per-group cut
     # then applies to the rows that pass it.
-    candidates = (
-        df.where(t >= F.lit(earliest)).join(cuts, group, "inner").where(minute >= F.col("_m"))
-    )
-    if widest is None or widest <= rank_limit:
-        ranked = candidates.withColumn("_rn", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
-        return ranked.where(F.col("_rn") <= F.lit(n)).select(*df.columns)
-    candidates = candidates.checkpoint(eager=True)
-    c1 = _cut(candidates.where(minute == F.col("_m")), group, second, n, "_b0").withColumnsRenamed(
-        {"_cut": "_s", "_before": "_b1"}).drop("_at_cut")
-    with_s = candidates.join(_small(c1, groups), group, "inner")
-    c2 = _cut(with_s.where(second == F.col("_s")), group, t, n, "_b1").withColumnsRenamed(
-        {"_cut": "_e", "_before": "_b2"}).checkpoint(eager=True)
-    widest_tie = c2.agg(F.max("_at_cut")).first()[0] or 0
-    at_cut = candidates.join(_small(c2.drop("_at_cut"), groups), group, "inner")
-    newer = at_cut.where(t > F.col("_e"))
-    ties = list(tie_order) or [F.lit(1)]
-    keep = F.lit(n) - F.col("_b2")
-    if widest_tie <= rank_limit:
-        tied = (
-            at_cut.where(t == F.col("_e"))
-            .withColumn("_rn", F.row_number().over(Window.partitionBy(group).orderBy(*ties)))
-            .where(F.col("_rn") <= keep)
-        )
-    else:
-        # Without a tie order any subset is right; a row hash spreads the rows.
-        spread = list(tie_order) or [F.xxhash64(*[F.col(c) for c in df.columns])]
-        placed = _positions(at_cut.where(t == F.col("_e")), [group], spread, _parts_for(widest_tie, rank_limit))
-        tied = placed.where(F.col("_pos") < keep)
-    return newer.select(*df.columns).unionByName(tied.select(*df.columns))
+    rows = df.where(t >= F.lit(earliest)).join(_small(cuts, groups), group).where(minute >= F.col("_cut"))
+    rows = rows.withColumn("_share", F.monotonically_increasing_id() % SHARES)
+    for part in ([group, "_share"], [group]):
+        rank = F.row_number().over(Window.partitionBy(*part).orderBy(t.desc(), *tie_order))
+        rows = rows.withColumn("_rank", rank).where(F.col("_rank") <= n)
+    return rows.select(*df.columns)
 
 
 def _crossing(counts: DataFrame, key: str, k: int, with_count: bool = False) -> tuple | None:

@@ -8,6 +8,8 @@ written table, not from the raw documents) and lets later jobs reuse them.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricepool.operators.cleaning import bad_export_rows, clean_trade_exports, shard_counts
-from pricepool.operators.coverage import gap_windows
+from pricepool.operators.cleaning import bad_rows, count_rows, good_rows, parse_trade_exports
+from pricepool.operators.coverage import gap_windows, point_totals
 from pricepool.operators.resample import upsample
 from pricepool.plans.price_tables import hourly_price_table, minute_price_table
 from pricepool.sources.documents import fx_daily_points, invalid_fx_documents, payload_points
 from pricepool.sources.files import (
-    TRADE_FILE_SCHEMA, scan_price_table, scan_series_csv, series_schema, write_price_table, write_series_csv,
+    TRADE_FILE_SCHEMA, scan_headered_shards, scan_price_table, scan_rate_documents, scan_series_csv, series_schema,
+    write_price_table, write_series_csv,
 )
 
 
@@ -37,6 +40,7 @@ def write_clean_exports(
 ) -> DataFrame:
     """Clean raw export lines and write them.
 
+    - ``parsed/``: every line, parsed once; the others are read from it;
     - ``clean/``: headerless ``epoch,price,amount`` CSV of the good lines;
     - ``quarantine/``: the bad lines with shard, line number and reason;
     - ``shard_counts/``: lines, good and bad lines per shard.
@@ -44,13 +48,25 @@ def write_clean_exports(
     line.  Returns the shard counts, read back.
     """
     spark = exports.sparkSession
-    good = clean_trade_exports(exports, on_error=on_error).select("epoch_s", "price", "amount")
-    write_series_csv(good, f"{out_dir}/clean", mode=mode)
-    bad_export_rows(exports).write.mode(mode).parquet(f"{out_dir}/quarantine")
-    shard_counts(exports).write.mode(mode).parquet(f"{out_dir}/shard_counts")
+    parse_trade_exports(exports, on_error).write.mode(mode).parquet(f"{out_dir}/parsed")
+    parsed = spark.read.parquet(f"{out_dir}/parsed")
+    write_series_csv(good_rows(parsed).select("epoch_s", "price", "amount"), f"{out_dir}/clean", mode=mode)
+    bad_rows(parsed).write.mode(mode).parquet(f"{out_dir}/quarantine")
+    count_rows(parsed).write.mode(mode).parquet(f"{out_dir}/shard_counts")
     return spark.read.parquet(f"{out_dir}/shard_counts")
 
 
+def clean_export_files(
+    spark: SparkSession, paths: str | Sequence[str], out_dir: str, on_error: str = "drop", mode: str = "overwrite"
+) -> DataFrame:
+    """Clean headered export files straight from disk into one trade series.
+
+    Writes what ``write_clean_exports`` writes and returns the series read back
+    from its CSV: epoch_s, price, amount."""
+    write_clean_exports(scan_headered_shards(spark, paths), out_dir, on_error, mode)
+    return scan_series_csv(spark, f"{out_dir}/clean", TRADE_FILE_SCHEMA)
+
+
 def fx_minute_rates(history: DataFrame) -> DataFrame:
     """Each daily point copied to 24 hours, each hour to 60 minutes:
     1,440 rows per point (currency, epoch_s, ratio)."""
@@ -105,6 +121,24 @@ def write_fx_rates(
     return out
 
 
+def write_fx_series(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Turn a folder of FX history files into the rate series of the price jobs.
+
+    Writes what ``write_fx_rates`` writes and returns both series of each
+    currency, read back from their CSV: series (``hour`` or ``minute``),
+    currency, epoch_s, ratio.  A rerun replaces them."""
+    out = write_fx_rates(spark, scan_rate_documents(spark, folder), out_dir)
+    schema = series_schema("epoch_s", T.LongType(), ["ratio"])
+    currency = F.regexp_extract(F.col("_metadata.file_path"), "/([^/]+)USD/[^/]+$", 1).alias("currency")
+    read = lambda root, header: spark.read.schema(schema).option("header", header).option("enforceSchema", True).csv(f"{root}/*USD")
+    if spark.read.parquet(out.hourly).isEmpty():
+        return spark.createDataFrame([], "series string, currency string, epoch_s bigint, ratio double")
+    hourly, minute = read(out.hourly_csv_root, True), read(out.csv_root, False)
+    return hourly.select(F.lit("hour").alias("series"), currency, "epoch_s", "ratio").unionByName(
+        minute.select(F.lit("minute").alias("series"), currency, "epoch_s", "ratio")
+    )
+
+
 def minute_price_table_from_history(
     spark: SparkSession, trades: DataFrame, history: DataFrame, dominance: DataFrame,
     caps: DataFrame, work_dir: str, missing_rate: str = "zero",
@@ -134,20 +168,25 @@ def indicator_series(points: DataFrame, series: str, value_name: str) -> DataFra
 class BackfillOutputs:
     points: str
     gaps: str
+    totals: str
     csv_root: str
 
 
 def write_backfill(
     spark: SparkSession, responses: DataFrame, out_dir: str, unit_per_second: int = 1000, mode: str = "overwrite",
-    csv: bool = True,
+    csv: bool = True, start: dt.date | None = None, end: dt.date | None = None,
 ) -> BackfillOutputs:
-    """Flatten backfill responses and write the points (Parquet), the gap
-    windows (Parquet) and one headerless ``epoch,value`` CSV per series
-    (skipped with ``csv=False``)."""
-    out = BackfillOutputs(f"{out_dir}/points", f"{out_dir}/gaps", f"{out_dir}/csv")
+    """Flatten backfill responses and write the points, the gap windows, the
+    running point totals per window (all Parquet) and one headerless
+    ``epoch,value`` CSV per series (skipped with ``csv=False``).
+
+    Gaps are looked for from ``start`` to before ``end``, by default over the
+    days that the responses ask for."""
+    out = BackfillOutputs(*(f"{out_dir}/{name}" for name in ("points", "gaps", "totals", "csv")))
     payload_points(responses, unit_per_second).write.mode(mode).parquet(out.points)
     points = spark.read.parquet(out.points)
-    gap_windows(spark, responses, points).write.mode(mode).parquet(out.gaps)
+    gap_windows(responses, points, start=start, end=end).write.mode(mode).parquet(out.gaps)
+    point_totals(responses, points).write.mode(mode).parquet(out.totals)
     if not csv:
         return out
     for (series,) in points.select("series").distinct().collect():
@@ -175,11 +214,13 @@ def stage_price_inputs(
     series, lines, first_epoch_s, last_epoch_s, value_sum (second field).
     """
     backfill = write_backfill(spark, responses, f"{out_dir}/backfill", csv=False)
-    bad_export_rows(exports).write.mode("overwrite").parquet(f"{out_dir}/set_aside/export_lines")
+    parse_trade_exports(exports).write.mode("overwrite").parquet(f"{out_dir}/parsed_exports")
+    parsed = spark.read.parquet(f"{out_dir}/parsed_exports")
+    bad_rows(parsed).write.mode("overwrite").parquet(f"{out_dir}/set_aside/export_lines")
     invalid_fx_documents(history).write.mode("overwrite").parquet(f"{out_dir}/set_aside/fx_documents")
 
     points = spark.read.parquet(backfill.points)
-    series = {"exportsUSD": clean_trade_exports(exports, on_error="drop").select("epoch_s", "price", "amount")}
+    series = {"exportsUSD": good_rows(parsed).select("epoch_s", "price", "amount")}
     for ccy in currencies:
         rates = fx_minute_rates(history.where(F.col("currency") == ccy))
         series[f"{ccy}USD"] = rates.select("epoch_s", "ratio")
@@ -226,13 +267,13 @@ def minute_price_table_with_exports(
 ) -> DataFrame:
     """The minute price table with cleaned export lines as one more USD venue.
 
-    The export lines are cleaned once in drop mode and written, with the bad
-    lines quarantined beside them; the price job reads the cleaned table as
-    a USD source.
+    The export lines are parsed once and written, with the bad lines
+    quarantined beside them; the price job reads the good ones as a USD source.
     """
-    clean_trade_exports(exports, on_error="drop").write.mode("overwrite").parquet(f"{work_dir}/clean")
-    bad_export_rows(exports).write.mode("overwrite").parquet(f"{work_dir}/quarantine")
-    cleaned = spark.read.parquet(f"{work_dir}/clean").select(
+    parse_trade_exports(exports).write.mode("overwrite").parquet(f"{work_dir}/parsed")
+    parsed = spark.read.parquet(f"{work_dir}/parsed")
+    bad_rows(parsed).write.mode("overwrite").parquet(f"{work_dir}/quarantine")
+    cleaned = good_rows(parsed).select(
         "epoch_s", F.lit("USD").alias("currency"), "price"
     )
     pooled = trades.select("epoch_s", "currency", "price").unionByName(cleaned)

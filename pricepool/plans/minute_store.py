@@ -115,24 +115,26 @@ class MinuteStore:
         if not self._has_table():
             self._write_table()
 
-    def merge(self, batch_id: str | int, trades: DataFrame) -> None:
-        """Merge one batch of trades.  Merging it again under the same id
+    def merge(self, batch_id: str | int, trades: DataFrame) -> list[dt.date] | None:
+        """Merge one batch of trades; returns the days of the table that it
+        replaced, None for the whole table.  Merging it again under the same id
         changes nothing; ids must differ between batches, also between those
         of several streams into one store."""
         generation, folded = self._generation()
         tag = _batch_tag(batch_id)
         if folded is not None and not folded.where(F.col("batch") == F.lit(tag)).isEmpty():
-            return
+            return []
         path = f"{self._legs_path(generation)}/batch={tag}"
         trade_legs(trades, "minute").write.mode("overwrite").parquet(path)
         if not self._has_table():
             self._write_table()
-            return
+            return None
         # As many values as the batch spans days.
         day = F.to_date(F.timestamp_seconds("bucket_s"))
         days = [d for (d,) in self.spark.read.parquet(path).select(day).distinct().collect()]
         if days:
             self._write_table(days)
+        return sorted(days)
 
     def compact(self) -> bool:
         """Sum the legs of all batches up to one row per minute and currency;

@@ -23,7 +23,7 @@ def minute_prices_from_files(
     """Build the minute price table from headerless series files and write it
     as headered CSV (see ``write_price_table``).
 
-    ``folder`` holds ``trades/<venue><CCY>.csv.gz`` (epoch, price, amount), and
+    ``folder`` holds ``trades/<venue><CCY>.csv.bz2`` (epoch, price, amount), and
     the series ``<CCY>USD`` of each foreign currency, ``dominance`` and
     ``market_caps`` (epoch, value).  The currency stands only in the names."""
     seconds = T.LongType()
@@ -55,7 +55,7 @@ def hourly_prices_from_tables(spark: SparkSession, database: str, latest: int =
     tables' names."""
     names = [t.name for t in spark.catalog.listTables(database)]
     read = lambda name: _epoch(spark.table(f"{database}.{name}"))
-    trades, rates = [], []
+    trades, rates = [], [spark.createDataFrame([], "epoch_s decimal(20,6), ratio double, currency string")]
     for name in names:
         kind, *parts = name.split("_")
         if kind == "trades":

@@ -136,6 +136,19 @@ def hourly_price_table(
     )
 
 
-def preview(table: DataFrame, rows: int = 20, key: str = "bucket") -> DataFrame:
-    """The ``rows`` rows with the smallest key (a top-k, not a sort)."""
-    return table.orderBy(F.col(key).asc()).limit(rows)
+def preview_minute_prices(
+    trades: DataFrame, rates: DataFrame, dominance: DataFrame, caps: DataFrame, rows: int = 20, missing_rate: str = "zero"
+) -> DataFrame:
+    """The first ``rows`` minutes of the minute price table.
+
+    Those minutes are found in the dominance readings first.  Their time range
+    then bounds the scan of every input, so only the trades of these minutes
+    are read."""
+    minute = bucket_start("epoch_s", "minute").alias("minute")
+    minutes = dominance.where(F.col("epoch_s").isNotNull() & F.col("percent").isNotNull()).select(minute).distinct()
+    first, last = minutes.orderBy("minute").limit(rows).agg(F.min("minute"), F.max("minute")).first()
+    if first is None:
+        first = last = 0
+    inside = (F.col("epoch_s") >= F.lit(first)) & (F.col("epoch_s") < F.lit(last + 60))
+    inputs = [table.where(inside) for table in (trades, rates, dominance, caps)]
+    return minute_price_table(*inputs, missing_rate=missing_rate).orderBy("bucket").limit(rows)

@@ -3,10 +3,12 @@ fed by them."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepool.operators.cleaning import bad_export_rows, clean_trade_exports as clean_exports, shard_counts
+from pricepool.operators.cleaning import bad_export_rows, good_rows, shard_counts
 from pricepool.operators.coverage import fx_gap_days, gap_windows, point_totals
 from pricepool.operators.resample import upsample
 from pricepool.plans import ingest as I
@@ -17,6 +19,9 @@ from pricepool.sources.files import scan_series_csv, series_schema, write_series
 from pricepool.sources.tables import read_table
 from pyspark.sql import types as T
 
+#: The days that the landed tables cover.
+WINDOW_START, WINDOW_END = dt.date(2018, 1, 1), dt.date(2018, 1, 29)
+
 
 def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     use_utc(spark)
@@ -32,15 +37,17 @@ def fx_history_daily_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fx_hourly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily FX points copied to the 24 hours of their day."""
+    """Daily FX points copied to the 24 hours of their day, and written as the
+    headered CSV that the minute step takes."""
     (history,) = _read(spark, data_dir, "fx_history")
-    return I.fx_hourly_rates(history)
+    return spark.read.parquet(I.write_fx_rates(spark, history, new_work_dir(spark, "fx-rates")).hourly)
 
 
 def prepare_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily FX points copied to the 1,440 minutes of their day."""
+    """Daily FX points copied to the 1,440 minutes of their day, and written as
+    one CSV series per currency; invalid documents are set aside."""
     (history,) = _read(spark, data_dir, "fx_history")
-    return I.fx_minute_rates(history)
+    return spark.read.parquet(I.write_fx_rates(spark, history, new_work_dir(spark, "fx-rates")).minute)
 
 
 def fx_rate_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +77,11 @@ def upsample_indicators_to_minute(spark: SparkSession, data_dir: str, step: int
 
 
 def backfill_indicator_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Points of the stored backfill responses, in epoch seconds."""
+    """Points of the stored backfill responses, in epoch seconds, written as one
+    CSV series each beside the days without a point."""
     (responses,) = _read(spark, data_dir, "indicator_responses")
-    return payload_points(responses).select("series", "epoch_s", "value")
+    out = I.write_backfill(spark, responses, new_work_dir(spark, "backfill"), start=WINDOW_START, end=WINDOW_END)
+    return spark.read.parquet(out.points).select("series", "epoch_s", "value")
 
 
 def backfill_point_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +93,7 @@ def backfill_point_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicator_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day windows of each indicator series that landed no point."""
     (responses,) = _read(spark, data_dir, "indicator_responses")
-    return gap_windows(spark, responses, payload_points(responses))
+    return gap_windows(responses, payload_points(responses), start=WINDOW_START, end=WINDOW_END)
 
 
 def end_to_end_minute_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,9 +105,12 @@ def end_to_end_minute_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- raw trade exports -------------------------------------------------------------
 
 def clean_trade_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Good raw export lines as typed trades (bad lines left out)."""
+    """Good raw export lines as typed trades, written as CSV; bad lines are
+    written apart, and lines are counted per shard."""
     (exports,) = _read(spark, data_dir, "trade_exports")
-    return clean_exports(exports, on_error="drop")
+    out = new_work_dir(spark, "clean-exports")
+    I.write_clean_exports(exports, out, on_error="drop")
+    return good_rows(spark.read.parquet(f"{out}/parsed"))
 
 
 def bad_trade_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,6 +220,10 @@ SELECT s.series, make_timestamp(d.ws * 1000) AS window_start,
 FROM s CROSS JOIN d
 WHERE NOT EXISTS (SELECT 1 FROM pts p WHERE p.series = s.series AND p.window_start_ms = d.ws)"""
 
+WRITE_FX_SERIES_SQL = f"""
+SELECT 'hour' AS series, currency, epoch_s, ratio FROM ({_FX_HOURLY})
+UNION ALL SELECT 'minute', currency, epoch_s, ratio FROM ({_FX_MINUTE})"""
+
 SERIES_CSV_ROUND_TRIP_SQL = "SELECT epoch_s, cap FROM market_caps"
 
 MINUTE_PRICE_TABLE_FROM_HISTORY_SQL = minute_table_sql(
@@ -254,6 +270,7 @@ SELECT export_row_id, shard, CAST(epoch_us(ts) / 1000000 AS DECIMAL(20, 6)) AS e
 FROM ({_EXPORT_CHECKED})
 WHERE ts IS NOT NULL AND price IS NOT NULL AND isfinite(price) AND amount IS NOT NULL AND isfinite(amount)"""
 
+CLEAN_EXPORT_FILES_SQL = f"SELECT epoch_s, price, amount FROM ({CLEAN_TRADE_EXPORTS_SQL})"
 STREAM_TRADE_EXPORTS_INGEST_SQL = CLEAN_TRADE_EXPORTS_SQL
 
 BAD_TRADE_EXPORT_ROWS_SQL = f"""

@@ -167,7 +167,7 @@ def minute_price_table_exclude(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 minutes of the minute price table."""
-    return P.preview(minute_price_table(spark, data_dir), 20)
+    return P.preview_minute_prices(*_inputs(spark, data_dir, "trades", "fx_rates", "dominance", "market_caps"), rows=20)
 
 
 def latest_trades_per_currency(spark: SparkSession, data_dir: str, n: int = 10_000) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pricepool.operators import legs as L
 
 from pricepool.session import new_work_dir, use_utc
+from pricepool.sources.folders import read_parquet_or_none
 from pricepool.sources.tables import read_table
 from pricepool.streaming import feed, ingest
 from pricepool.queries.prices import MINUTE_POOLED_PRICE_SQL
@@ -40,6 +41,13 @@ def stream_market_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out")
 
 
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The columns of ``schema`` in a written table; no rows if none was ever written."""
+    empty = spark.createDataFrame([], schema)
+    stored = read_parquet_or_none(spark, path)
+    return empty if stored is None else stored.select(*empty.columns)
+
+
 def _feed_trades(spark: SparkSession, data_dir: str, minute_product: str | None = None) -> str:
     use_utc(spark)
     work = new_work_dir(spark, "stream-trades")
@@ -50,13 +58,13 @@ def _feed_trades(spark: SparkSession, data_dir: str, minute_product: str | None
 def stream_feed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed trades of the feed, once per (product_id, trade_id)."""
     out = _feed_trades(spark, data_dir)
-    return spark.read.parquet(f"{out}/trades").select("product_id", "trade_id", "side", "price", "size", "ts")
+    return _stored(spark, f"{out}/trades", "product_id string, trade_id bigint, side string, price double, size double, ts timestamp")
 
 
 def stream_feed_minute_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute BTC-USD trades, mean price and size from the feed."""
     out = _feed_trades(spark, data_dir, "BTC-USD")
-    return spark.read.parquet(f"{out}/minutes").select("bucket", "trades", "price", "size")
+    return _stored(spark, f"{out}/minutes", "bucket timestamp, trades bigint, price double, size double")
 
 
 def stream_trade_exports_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricepool.functions.parse import epoch_ms_to_s
 from pricepool.functions.time import MINUTE_LABEL, bucket_start, bucket_ts
-from pricepool.session import use_utc
+from pricepool.session import new_work_dir, use_utc
 
 # Header of the written minute price table, in column order.
 PRICE_TABLE_HEADER = ("Time", "Dominance %", "Cap", "Price")
@@ -91,12 +91,13 @@ def scan_price_table(spark: SparkSession, path: str, header: bool = True) -> Dat
     )
 
 
-def scan_trade_files(spark: SparkSession, root: str, currency: str, suffix: str = ".csv.gz") -> DataFrame:
+def scan_trade_files(spark: SparkSession, root: str, currency: str, suffix: str = ".csv.bz2") -> DataFrame:
     """All venues' trade files of one currency, named ``<venue><CCY><suffix>``.
 
     A glob picks the currency's files; venue and currency come from each
     file's name (``_metadata.file_name``), so any number of venues pools in
-    one scan.  Gzip files are not splittable: each is read by one task.
+    one scan.  Many tasks share a bzip2 file, each unpacking some of its
+    blocks; a gzip file (``suffix=".csv.gz"``) is read by one.
     Columns: venue, currency, epoch_s, price, amount.
     """
     raw = (
@@ -111,21 +112,53 @@ def scan_trade_files(spark: SparkSession, root: str, currency: str, suffix: str
 def scan_headered_shards(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """CSV shards whose header lines may order columns differently.
 
-    Returns one row per data line: shard (file name), line_no (1 is the
-    header), header, line, i.e. the landed export-line shape that the
-    cleaning job binds by header name.  Each shard is read as one text value
-    by one task, which is how a header stays attached to its lines; keep
-    shards to a modest size (the cleaning itself is fully parallel).
+    Returns one row per data line: export_row_id (numbers all lines of all
+    files), shard (file name), line_no (1 is the header), header and line, the
+    landed export-line shape that the cleaning job binds by header name.
+
+    A large file is read by many tasks, each taking a range of its bytes.  A
+    first pass counts the lines of every range and picks up each file's first
+    line; what it returns has one row per range and is joined to the lines of a
+    second pass.  Compressed files that can't be split are one range each.
     """
-    files = spark.read.text(paths if isinstance(paths, str) else list(paths), wholetext=True)
-    lines = files.select(
+    lines = spark.read.text(paths if isinstance(paths, str) else list(paths)).select(
+        F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_name").alias("shard"),
-        F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n").alias("ls"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"),
+    )
+    work = new_work_dir(spark, "file-ranges")
+    lines.groupBy("file", "start").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("row").alias("first_row"), F.min_by("line", "row").alias("first_line")
+    ).write.parquet(work)
+    so_far = Window.orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
+    whole_file = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranges = (
+        spark.read.parquet(work)
+        .withColumn("before", F.coalesce(F.sum("lines").over(so_far), F.lit(0)))
+        .withColumn("before_file", F.min("before").over(whole_file))
+        .withColumn("header", F.first("first_line").over(whole_file))
+        .drop("lines", "first_line")
+    )
+    number = F.col("before") + F.col("row") - F.col("first_row")
+    return (
+        lines.join(ranges, ["file", "start"])
+        .select(
+            number.alias("export_row_id"), "shard", (number - F.col("before_file") + 1).cast("int").alias("line_no"), "header", "line"
+        )
+        .where("line_no > 1")
     )
-    return lines.select(
-        "shard", F.get(F.col("ls"), 0).alias("header"), F.posexplode("ls").alias("i", "line")
-    ).where(F.col("i") > 0).select(
-        "shard", (F.col("i") + 1).cast("int").alias("line_no"), "header", "line"
+
+
+def scan_rate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """FX history documents on disk, named ``<CCY>_<doc_id>.json``, as the rows
+    that the rate jobs take: doc_id, currency, body."""
+    name = F.col("_metadata.file_name")
+    return spark.read.text(f"{folder.rstrip('/')}/*.json", wholetext=True).select(
+        F.regexp_extract(name, "_([0-9]+)[.]json$", 1).cast("long").alias("doc_id"),
+        F.regexp_extract(name, "^(.+)_[0-9]+[.]json$", 1).alias("currency"),
+        F.col("value").alias("body"),
     )
 
 

@@ -7,6 +7,7 @@ filter pushdown: only the columns a job selects are read.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -89,5 +90,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table ``<data_dir>/<name>.parquet`` with its schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one landed table ``<data_dir>/<name>.parquet`` with its schema.
+
+    A declared column that the files lack is an error that names it; read with
+    a schema alone it would silently be null."""
+    path = table_path(data_dir, name)
+    try:
+        found = {c.lower() for c in spark.read.parquet(path).columns}
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # a folder without files is an empty table
+            raise
+        found = {c.lower() for c in SCHEMAS[name].names}
+    missing = [c for c in SCHEMAS[name].names if c.lower() not in found]
+    if missing:
+        raise ValueError(f"table {name} at {path} lacks the column(s) {', '.join(missing)}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)

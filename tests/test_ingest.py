@@ -1,6 +1,7 @@
 """FX history, backfill and export jobs: SQL checks, worked cases, round trips."""
 
 import datetime as dt
+import bz2
 import gzip
 import json
 import os
@@ -143,7 +144,7 @@ def test_backfill_points_and_gap_windows(spark):
     responses = spark.createDataFrame(rows, SCHEMAS["indicator_responses"])
     points = payload_points(responses)
     assert sorted((r.epoch_s, r.value) for r in points.collect()) == [(1514764800, 40.0), (1514765100, 41.0)]
-    gaps = gap_windows(spark, responses, points, series=("dominance",),
+    gaps = gap_windows(responses, points, series=("dominance",),
                        start=dt.date(2018, 1, 1), end=dt.date(2018, 1, 4))
     got = sorted((r.window_start, r.responses) for r in gaps.collect())
     assert got == [(dt.datetime(2018, 1, 2), 0), (dt.datetime(2018, 1, 3), 1)]
@@ -182,7 +183,7 @@ def test_trade_files_pool_venues_of_one_currency(spark):
             fh.write("\n".join(lines) + "\n")
     with gzip.open(os.path.join(root, "gammaEUR.csv.gz"), "wt") as fh:
         fh.write("1514764810,88,1\n")
-    got = sorted((r.venue, r.currency, float(r.epoch_s), r.price) for r in files.scan_trade_files(spark, root, "USD").collect())
+    got = sorted((r.venue, r.currency, float(r.epoch_s), r.price) for r in files.scan_trade_files(spark, root, "USD", ".csv.gz").collect())
     assert got == [("alpha", "USD", 1514764800.0, 100.0), ("alpha", "USD", 1514764830.5, 110.0),
                    ("beta", "USD", 1514764859.0, 90.0)]
 
@@ -197,11 +198,68 @@ def test_headered_shards_bind_by_name(spark):
     lines = files.scan_headered_shards(spark, root)
     assert sorted((r.shard, r.line_no) for r in lines.collect()) == [
         ("export_0001.csv", 2), ("export_0002.csv", 2), ("export_0002.csv", 3)]
-    lines = lines.withColumn("export_row_id", F.monotonically_increasing_id())
+    assert len({r.export_row_id for r in lines.collect()}) == 3
     clean = clean_trade_exports(lines, on_error="drop")
     assert sorted((r.price, r.amount) for r in clean.collect()) == [(100.0, 1.0), (200.0, 2.0)]
 
 
+@pytest.fixture
+def small_ranges(spark):
+    """Files are cut into ranges of a few kilobytes."""
+    settings = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_many_tasks_share_one_shard(spark, tmp_path, small_ranges):
+    # Made-up shards of very different sizes, with every header in another order.
+    columns = [["timestamp", "price", "amount"], ["amount", "note", "timestamp", "price"], ["price", "amount", "timestamp"]]
+    want = {}
+    for n, (names, count) in enumerate(zip(columns, (3_000, 1, 400))):
+        rows = [{"timestamp": "2018-01-01T00:00:00Z", "price": f"{i + 1}.5", "amount": str(n + 1), "note": "x" * (i % 50)} for i in range(count)]
+        lines = [",".join(r[c] for c in names) for r in rows]
+        (tmp_path / f"export_{n}.csv").write_text("\n".join([",".join(names), *lines]) + "\n")
+        want |= {(f"export_{n}.csv", i): line for i, line in enumerate(lines, 2)}
+    (tmp_path / "export_9.csv").write_text("timestamp,price,amount\n")
+    shards = files.scan_headered_shards(spark, str(tmp_path))
+    assert spark.read.text(str(tmp_path / "export_0.csv")).rdd.getNumPartitions() > 10
+    rows = shards.collect()
+    assert {(r.shard, r.line_no): r.line for r in rows} == want
+    assert len({r.export_row_id for r in rows}) == len(rows) == len(want)
+    series = plans.clean_export_files(spark, str(tmp_path), str(tmp_path / "out"))
+    assert series.groupBy("amount").agg(F.count("*"), F.sum("price")).orderBy("amount").collect() == [
+        (n + 1.0, count, count * (count + 1) / 2 + count * 0.5) for n, count in enumerate((3_000, 1, 400))]
+
+
+def test_many_tasks_share_one_compressed_venue_file(spark, tmp_path, small_ranges):
+    # Made-up trades; bzip2 packs up to 900 kB of text into a block.
+    rows = spark.range(0, 150_000, 1, 1).select(F.col("id"), F.rand(1).alias("price"), F.rand(2).alias("amount"))
+    files.write_series_csv(rows, str(tmp_path / "part"))
+    text = b"".join(f.read_bytes() for f in sorted((tmp_path / "part").glob("part-*")))
+    (tmp_path / "venues").mkdir()
+    (tmp_path / "venues" / "alphaUSD.csv.bz2").write_bytes(bz2.compress(text))
+    trades = files.scan_trade_files(spark, str(tmp_path / "venues"), "USD")
+    tasks = trades.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 3
+    assert trades.agg(F.count("*"), F.sum("epoch_s")).first() == (150_000, 150_000 * 149_999 // 2)
+
+
+def test_gaps_follow_the_landed_windows(spark):
+    day = 86_400_000
+    first = 17_600 * day
+    responses = spark.createDataFrame(
+        [("dominance", first + i * day, first + (i + 1) * day) for i in (0, 1, 4)], "series string, window_start_ms bigint, window_end_ms bigint")
+    points = responses.where(F.col("window_start_ms") != first + day)
+    found = gap_windows(responses, points, series=("dominance",)).orderBy("window_start").collect()
+    assert [(r.window_start.timestamp() * 1000 - first) / day for r in found] == [1, 2, 3]
+    assert [r.responses for r in found] == [1, 0, 0]
+    assert gap_windows(responses.limit(0), points).count() == 0
+
+
 def test_rate_history_files(spark):
     root = tempfile.mkdtemp()
     with open(os.path.join(root, "eur.json"), "w") as fh:

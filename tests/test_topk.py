@@ -25,14 +25,11 @@ def _frame(spark, seed):
 
 @pytest.mark.parametrize("n", [0, 1, 7, 50, 140, 299, 330, 1000])
 @pytest.mark.parametrize("seed", [1, 2])
-@pytest.mark.parametrize("rank_limit", [0, 10_000])
-def test_latest_n_matches_sort(spark, n, seed, rank_limit):
+def test_latest_n_matches_sort(spark, n, seed):
     rows = _frame(spark, seed)
     df = spark.createDataFrame(rows, "currency string, venue string, trade_id long, epoch_s double").withColumn(
         "epoch_s", F.col("epoch_s").cast("decimal(20,6)"))
-    # rank_limit 0 forces the minute, second, exact-time cascade.
-    got = latest_n(df, n, "currency", "epoch_s", [F.col("venue").asc(), F.col("trade_id").desc()],
-                   rank_limit=rank_limit)
+    got = latest_n(df, n, "currency", "epoch_s", [F.col("venue").asc(), F.col("trade_id").desc()])
     pdf = pd.DataFrame(rows, columns=["currency", "venue", "trade_id", "epoch_s"])
     pdf["neg_id"] = -pdf["trade_id"]
     exp = (pdf.sort_values(["epoch_s", "venue", "neg_id"], ascending=[False, True, True])
@@ -45,12 +42,18 @@ def test_latest_n_matches_sort(spark, n, seed, rank_limit):
 def test_latest_n_without_tie_order_keeps_n_newest(spark):
     rows = _frame(spark, 3)
     df = spark.createDataFrame(rows, "currency string, venue string, trade_id long, epoch_s double")
-    for limit in (0, 10_000):
-        got = latest_n(df, 100, "currency", "epoch_s", rank_limit=limit).collect()
-        by = {}
-        for r in got:
-            by.setdefault(r.currency, []).append(r.epoch_s)
-        for c, times in by.items():
-            allt = sorted((t for g, _, _, t in rows if g == c), reverse=True)
-            assert len(times) == min(100, len(allt))
-            assert sorted(times, reverse=True) == allt[: len(times)]
+    got = latest_n(df, 100, "currency", "epoch_s").collect()
+    by = {}
+    for r in got:
+        by.setdefault(r.currency, []).append(r.epoch_s)
+    for c, times in by.items():
+        allt = sorted((t for g, _, _, t in rows if g == c), reverse=True)
+        assert len(times) == min(100, len(allt))
+        assert sorted(times, reverse=True) == allt[: len(times)]
+
+
+def test_one_crowded_minute_is_ranked_in_shares(spark):
+    # Every trade has the same time; only the tie order tells them apart.
+    df = spark.range(0, 50_000, 1, 7).select(F.lit("USD").alias("currency"), F.lit(90.0).alias("epoch_s"), "id")
+    got = latest_n(df, 10, "currency", "epoch_s", [F.col("id").desc()])
+    assert sorted(r.id for r in got.collect()) == list(range(49_990, 50_000))
