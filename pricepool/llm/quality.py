@@ -20,7 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricepool.llm.hashing import WORD_BYTE, text_bytes, word_hashes
+from pricepool.llm.hashing import WORD_BYTE, text_bytes, text_slices, word_hashes
 from pricepool.llm.steps import written
 
 STATISTICS = [
@@ -106,14 +106,12 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, len(whole), 500):
-                batch = whole.slice(start, 500)
-                values = statistics_of(batch["text"])
-                ends = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * len(STATISTICS))
-                yield pa.RecordBatch.from_arrays(
-                    [batch["row"], pa.ListArray.from_arrays(ends, pa.array(values.reshape(-1)))], ["row", "statistics"]
-                )
+        for batch in (part for whole in batches for part in text_slices(whole, "text", 2_000_000)):
+            values = statistics_of(batch["text"])
+            ends = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * len(STATISTICS))
+            yield pa.RecordBatch.from_arrays(
+                [batch["row"], pa.ListArray.from_arrays(ends, pa.array(values.reshape(-1)))], ["row", "statistics"]
+            )
 
     return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, statistics array<double>")
 
@@ -177,6 +175,7 @@ def fit_rules(
     labelled = labelled.select("statistics", F.col("label").cast("double").alias("label")).cache()
     counts = {label: n for label, n in labelled.groupBy("label").count().collect()}
     if len(counts) < 2:
+        labelled.unpersist()
         return RuleModel((), {0.0: -5.0, 1.0: 5.0}.get(next(iter(counts), None), 0.0))
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", subsamplingRate=0.5, seed=seed
@@ -198,12 +197,10 @@ def held_out(id_column: str) -> Column:
     return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def _fit_on(docs: DataFrame, labels: DataFrame, id_column: str, text: str) -> tuple[DataFrame, RuleModel]:
-    """(id and statistics of every row, the model learned from ``labels``)."""
-    stats = with_statistics(docs.select(id_column, text), text).select(f"row.{id_column}", "statistics")
-    stats = written(stats, "text-statistics")
+def _learn(stats: DataFrame, labels: DataFrame, id_column: str) -> RuleModel:
+    """The model that ``labels`` and the labelled rows' statistics give."""
     learned = labels.where(F.col("quality").isin(0, 1) & ~held_out(id_column))
-    return stats, fit_rules(stats.join(learned.select(id_column, F.col("quality").alias("label")), id_column))
+    return fit_rules(stats.join(learned.select(id_column, F.col("quality").alias("label")), id_column))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -213,13 +210,20 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     ids, and null ones, are not learned from.  Only statistics of the text
     decide the score.  Null and empty texts get the score of their all-zero
     statistics."""
-    stats, model = _fit_on(docs, labels, id_column, text)
+    stats = with_statistics(docs.select(id_column, text), text).select(f"row.{id_column}", "statistics")
+    stats = written(stats, "text-statistics")
+    model = _learn(stats, labels, id_column)
     return stats.select(id_column, held_out(id_column).alias("held_out"), model.score(F.col("statistics")).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")
     )
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents, with their own columns, that score 0.5 or more."""
-    _, model = _fit_on(docs, labels, id_column, text)
-    return with_statistics(docs, text).where(model.score(F.col("statistics")) >= 0.5).select("row.*")
+    """The documents, with their own columns, that score 0.5 or more.
+
+    Null and empty texts share the score of all-zero statistics, so they stay or
+    go together."""
+    # Written with their texts, so that the statistics are worked out once.
+    rows = written(with_statistics(docs, text), "text-statistics")
+    model = _learn(rows.select(f"row.{id_column}", "statistics"), labels, id_column)
+    return rows.where(model.score(F.col("statistics")) >= 0.5).select("row.*")

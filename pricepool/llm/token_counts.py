@@ -27,6 +27,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricepool.llm.hashing import text_slices
+
 #: Distinct pieces whose counts a worker remembers before it starts afresh.
 REMEMBERED_PIECES = 1_000_000
 
@@ -219,3 +221,37 @@ def count_tokens(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", te
         .mapInArrow(run, f"id {id_type}, n_bytes bigint, n_tokens bigint")
         .withColumnRenamed("id", id_column)
     )
+
+
+def prefix_table(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """(id, ends, counts): the first ``ends[i]`` characters of each row's normalised
+    text have ``counts[i]`` tokens.
+
+    Store it to answer questions about budgets later (see ``cut_to_budget``)
+    without encoding a text again.  Null and empty texts have the one entry 0, 0."""
+    with open(vocabulary, encoding="utf-8") as f:
+        shared = docs.sparkSession.sparkContext.broadcast(f.read())
+    id_type = docs.schema[id_column].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = _counter(shared.value)
+        for batch in (part for whole in batches for part in text_slices(whole, "text", 1_000_000)):
+            ends, counts = zip(*(counter.prefix_counts(t.as_py()) for t in batch["text"]))
+            columns = [pa.array(x, pa.list_(pa.int32())) for x in (ends, counts)]
+            yield pa.RecordBatch.from_arrays([batch["id"], *columns], ["id", "ends", "counts"])
+
+    return (
+        docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
+        .mapInArrow(run, f"id {id_type}, ends array<int>, counts array<int>")
+        .withColumnRenamed("id", id_column)
+    )
+
+
+def cut_to_budget(prefixes: DataFrame, budget: int) -> DataFrame:
+    """A ``prefix_table`` with n_chars and n_tokens, instead of the prefixes, of each
+    text's longest prefix of at most ``budget`` tokens."""
+    fits = F.filter(F.arrays_zip("ends", "counts"), lambda prefix: prefix["counts"] <= budget)
+    columns = [c for c in prefixes.columns if c not in ("ends", "counts")]
+    return prefixes.select(*columns, F.array_max(fits).alias("best")).select(
+        *columns, F.col("best.ends").alias("n_chars"), F.col("best.counts").alias("n_tokens")
+    )

@@ -39,6 +39,7 @@ class VectorIndex:
 
     centres: np.ndarray
     codes: np.ndarray  # groups x codes x dimensions of a group
+    rank: float  # dimensions that the vectors really spread over
 
     @property
     def groups(self) -> list[np.ndarray]:
@@ -93,11 +94,15 @@ def fit_index(sample: np.ndarray, rows: int) -> VectorIndex:
     codes = np.zeros((len(groups), CODES, len(groups[0])))
     for g, dims in enumerate(groups):
         codes[g, :, : len(dims)] = _centres(residuals[:, dims], CODES)
-    return VectorIndex(centres, codes)
+    # Near-duplicates differ where vectors differ at all, so the spectrum of the
+    # residuals tells how much of a difference points towards another list.
+    spread = np.maximum(np.linalg.eigvalsh(np.cov(residuals.T, ddof=0).reshape(sample.shape[1], -1)), 0)
+    rank = spread.sum() ** 2 / max((spread**2).sum(), 1e-300)
+    return VectorIndex(centres, codes, max(1.0, rank))
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, id_column: str = "vec_id", vector: str = "embedding", cosine: float = 0.95
+    vectors: DataFrame, id_column: str = "vec_id", vector: str = "embedding", cosine: float = 0.95, exact: bool = False
 ) -> DataFrame:
     """One row per input row: id, n_links (other rows of cosine similarity
     ``cosine`` or more), component_id (the smallest id that links lead to, its
@@ -106,7 +111,10 @@ def near_duplicate_vectors(
     Vectors that are null, empty or zero or hold a null or non-finite
     component link with nothing, and so do vectors of unlike length.  Equal
     vectors are compared once and counted as often as they occur.  A row
-    without an id takes part, but can't name a component."""
+    without an id takes part, but can't name a component.
+
+    A query looks into the lists that a near-duplicate is likely to lie in; with
+    ``exact``, into all in which it can lie, which costs more."""
     sound = F.coalesce(
         F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) & F.exists(vector, lambda x: x != 0), F.lit(False)
     )
@@ -124,7 +132,7 @@ def near_duplicate_vectors(
         .agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("id")),
         "vector-contents",
     )
-    found = [_links_of_length(contents.where(F.size("vector") == n), cosine) for (n,) in contents.select(F.size("vector")).distinct().collect()]
+    found = [_links_of_length(contents.where(F.size("vector") == n), cosine, exact) for (n,) in contents.select(F.size("vector")).distinct().collect()]
     schema = "content bigint, links bigint, tied bigint"
     links = rows.sparkSession.createDataFrame([], schema)
     for part in found:
@@ -154,7 +162,7 @@ def near_duplicate_vectors(
     )
 
 
-def _links_of_length(contents: DataFrame, cosine: float) -> DataFrame:
+def _links_of_length(contents: DataFrame, cosine: float, exact: bool) -> DataFrame:
     """(content, links, tied): parts of each vector's number of links, and
     ties that connect what the links connect."""
     n = contents.count()
@@ -168,7 +176,7 @@ def _links_of_length(contents: DataFrame, cosine: float) -> DataFrame:
         and every later list within reach."""
         index = shared.value
         apart = np.sqrt(_distances(index.centres, index.centres))
-        reach = radius * min(1.0, REACH / np.sqrt(index.centres.shape[1]))
+        reach = radius * (1.0 if exact else min(1.0, REACH / np.sqrt(index.rank)))
         for whole in batches:
             for start in range(0, len(whole), 1_000):
                 batch = whole.slice(start, 1_000)

@@ -32,6 +32,20 @@ def test_links_of_vectors(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(5000, 5005))
 
 
+def test_vectors_of_low_rank_keep_their_links(spark):
+    # Made-up vectors of 96 dimensions that spread over 12 of them.
+    rng = np.random.default_rng(8)
+    plane = rng.normal(size=(12, 96))
+    x = np.repeat(rng.normal(size=(1_000, 12)), 4, axis=0)
+    x = (x + rng.normal(size=x.shape) * 0.15) @ plane
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    want = (x @ x.T >= 0.95).sum() - len(x)
+    links = lambda **how: vector_index.near_duplicate_vectors(rows, **how).agg({"n_links": "sum"}).first()[0]
+    assert 0.99 * want <= links() <= want
+    assert links(exact=True) == want
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(7, i) for i in range(8, 60)]
