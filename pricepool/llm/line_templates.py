@@ -1,10 +1,11 @@
 """Lines that recur across documents with changing fields, and their removal.
 
 Lines go down a tree of fixed depth: first by their number of tokens, then by
-their leading tokens, where a token with a digit counts as a field.  In each
-leaf, tokens are fixed if most lines that have the rarest of them at its place
-have the others too; every other token is a field.  As this is a share, a
-template stays the same however many lines it has.  A template found in enough
+their leading tokens, where a token with a digit counts as a field.  Leading
+tokens that change from line to line are passed over.  In each leaf, tokens are
+fixed if most lines that have the rarest of them at its place have the others
+too; every other token is a field.  As this is a share, a template stays the
+same however many lines it has.  A template found in enough
 documents is boilerplate: the first document keeps its lines, all others lose
 them.  So is a line that recurs unchanged in as many documents.
 
@@ -23,27 +24,49 @@ from pricepool.llm.steps import written
 FIELD = "<*>"
 
 
-def _generalised(token: Column) -> Column:
-    return F.when(token.rlike("[0-9]"), FIELD).otherwise(token)
-
-
-def _tokens(line: str) -> Column:
-    return F.split(F.trim(F.translate(line, "\t\r", "  ")), " ")
+def _lines(docs: DataFrame, id_column: str, text: str) -> DataFrame:
+    """(doc, id, number, line) for each line that is not blank."""
+    spaced = F.col(text)
+    for mark in "\t\r":
+        spaced = F.replace(spaced, F.lit(mark), F.lit(" "))
+    return (
+        docs.select(F.xxhash64(id_column, text).alias("doc"), F.col(id_column).alias("id"), F.posexplode(F.split(spaced, "\n")).alias("number", "line"))
+        .withColumn("line", F.trim("line"))
+        .where("line != ''")
+    )
 
 
-def _lines(docs: DataFrame, id_column: str, text: str, leading: int) -> DataFrame:
-    """(doc, id, number, line, leaf) for each line that is not blank."""
-    leaf = F.xxhash64(F.size("tokens"), *[_generalised(F.get("tokens", F.lit(i))) for i in range(leading)])
-    return (
-        docs.select(
-            F.xxhash64(id_column, text).alias("doc"),
-            F.col(id_column).alias("id"),
-            F.posexplode(F.split(text, "\n")).alias("number", "line"),
-        )
-        .where(F.trim(F.translate("line", "\t\r", "  ")) != "")
-        .withColumn("tokens", _tokens("line"))
-        .select("doc", "id", "number", "line", leaf.alias("leaf"))
+def _leaf(skipped: int, leading: int) -> Column:
+    """The line's leaf in the tree that starts behind ``skipped`` tokens; null if
+    the line is too short for it."""
+    tokens = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    words = F.substring_index("line", " ", skipped + leading)
+    if skipped:
+        words = F.substring_index(words, " ", -leading)
+    words = F.when(words.rlike("[0-9]"), F.regexp_replace(words, "[^ ]*[0-9][^ ]*", FIELD)).otherwise(words)
+    return F.when(tokens >= 2 * skipped, F.xxhash64(tokens, F.lit(skipped), words))
+
+
+def _in_busy_leaves(lines: DataFrame, leading: int, min_documents: int) -> DataFrame:
+    """The lines whose leaf holds enough others, with that leaf.
+
+    A line goes down two trees, by its leading tokens and by the tokens behind
+    these, and stays in the fuller leaf: where the leading tokens change from
+    line to line, they are fields."""
+    placed = written(lines.select("doc", "number", _leaf(0, leading).alias("near"), _leaf(leading, leading).alias("far")), "line-leaves")
+    busy = (
+        placed.select("doc", F.explode(F.array("near", "far")).alias("leaf"))
+        .where("leaf IS NOT NULL")
+        .groupBy("leaf")
+        .agg(F.count("*").alias("n"), F.min("doc").alias("a"), F.max("doc").alias("b"))
+        .where((F.col("n") >= min_documents) & (F.col("a") != F.col("b")))
     )
+    busy = written(busy.select("leaf", "n"), "busy-leaves")
+    for tree in ("near", "far"):
+        placed = placed.join(busy.toDF(tree, f"in_{tree}"), tree, "left")
+    fuller = F.when(F.coalesce("in_far", F.lit(0)) > F.coalesce("in_near", F.lit(0)), F.col("far")).when(F.col("in_near") > 0, F.col("near"))
+    chosen = placed.select("doc", "number", fuller.alias("leaf")).where("leaf IS NOT NULL").distinct()
+    return written(lines.join(chosen, ["doc", "number"]), "template-lines")
 
 
 def _after_the_first(lines: DataFrame, min_documents: int, min_share: float) -> DataFrame:
@@ -82,15 +105,12 @@ def recurring_lines(
     the others too.  A line that recurs as it is in ``min_documents`` documents
     is a template without fields, whatever its tokens; lines of fewer than
     ``min_tokens`` tokens have no other.  Blank lines are left alone."""
-    lines = _lines(docs, id_column, text, leading)
-    leaves = lines.groupBy("leaf").agg(F.count("*").alias("n"), F.min("doc").alias("a"), F.max("doc").alias("b"))
-    busy = leaves.where((F.col("n") >= min_documents) & (F.col("a") != F.col("b"))).select("leaf")
-    lines = written(lines.join(busy, "leaf"), "template-lines")
-    same = lines.select("doc", "id", "number", "leaf", F.xxhash64(_tokens("line")).alias("template"), F.lit(0).alias("rarest"))
+    lines = _in_busy_leaves(_lines(docs, id_column, text), leading, min_documents)
+    same = lines.select("doc", "id", "number", "leaf", F.xxhash64("line").alias("template"), F.lit(0).alias("rarest"))
 
-    lines = lines.withColumn("tokens", _tokens("line")).where(F.size("tokens") >= min_tokens)
+    lines = lines.withColumn("tokens", F.split("line", " ")).where(F.size("tokens") >= min_tokens)
     tokens = lines.select("doc", "id", "number", "leaf", F.size("tokens").alias("n"), F.posexplode("tokens").alias("place", "token"))
-    tokens = tokens.where(_generalised(F.col("token")) != FIELD)
+    tokens = tokens.where(~F.col("token").rlike("[0-9]"))
     common = tokens.groupBy("leaf", "place", "token").agg(F.count("*").alias("lines")).where(F.col("lines") >= min_documents)
     # Each line's common tokens, the most common first.  Fixed tokens are in all
     # lines of a template and so stand before its fields; where they end is
