@@ -9,6 +9,7 @@ passage length.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,6 +24,9 @@ WINDOW = 10
 #: Passages in one search table: about 200 MB of Python objects in a worker.
 PASSAGES_PER_BLOCK = 200_000
 
+#: Documents that a task takes through all blocks before it reads on.
+CHUNK_BYTES = 64_000_000
+
 
 def words_of(text: str | None) -> list[bytes]:
     """The text's words in UTF-8, with A-Z in lower case; none for null."""
@@ -87,6 +91,20 @@ def _blocks(benchmark: DataFrame, item: str, text: str, passages: int) -> Iterat
     yield block
 
 
+class _Tables:
+    """A Python worker's search tables: those of one block of items at a time.
+    The tables before are let go first."""
+
+    held: tuple[str, list[PassageSearch]] | None = None
+
+    @classmethod
+    def of(cls, name: str, items: list, window: int) -> list[PassageSearch]:
+        if cls.held is None or cls.held[0] != name:
+            cls.held = None
+            cls.held = name, passage_searches(items, window)
+        return cls.held[1]
+
+
 def find_passages(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -102,46 +120,55 @@ def find_passages(
     of the items with occurring passages).
 
     A benchmark of more than ``passages_per_block`` words is searched in
-    blocks, one after another over the same documents, so the tables sent to
-    the executors have a fixed size bound.  Input columns of the three names
-    are replaced.  Null and empty texts have no words and no hits; items
-    without an id or text are searched as far as they have words, under the
-    id ``""``.  Every input row gives one row."""
+    blocks.  Executors hold its texts and the table of one block; a task goes
+    through all blocks for about ``CHUNK_BYTES`` of documents at a time.  Input
+    columns of the three names are replaced.  Null and empty texts have no
+    words and no hits; items without an id or text are searched as far as they
+    have words, under the id ``""``.  Every input row gives one row."""
     columns = [c for c in docs.columns if c not in ("n_words", "hits", "items")]
-    found = docs.select(
-        F.struct(*columns).alias("row"),
-        F.col(text).alias("text"),
+    rows = docs.select(F.struct(*columns).alias("row"), F.col(text).alias("text"))
+    found = rows.select(
+        "row",
         F.lit(0).cast("long").alias("n_words"),
         F.array().cast("array<array<int>>").alias("hits"),
         F.array().cast("array<string>").alias("items"),
     )
-    schema = found.schema
-    for block in _blocks(benchmark, item, item_text, passages_per_block):
-        shared = docs.sparkSession.sparkContext.broadcast(passage_searches(block, window))
-
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                n_words, hits, items = [], [], []
-                for value, hit, names in zip(batch["text"], batch["hits"].to_pylist(), batch["items"].to_pylist()):
-                    words = words_of(value.as_py())
-                    marked, names = _search(words, shared.value, hit, set(names))
-                    n_words.append(len(words))
-                    hits.append(marked)
-                    items.append(sorted(names))
-                types = batch.schema
+    broadcast, name = docs.sparkSession.sparkContext.broadcast, uuid.uuid4().hex
+    blocks = [broadcast(block) for block in _blocks(benchmark, item, item_text, passages_per_block)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches, CHUNK_BYTES if len(blocks) > 1 else 0):
+            results = [[(0, [], set())] * len(batch) for batch in chunk]
+            for number, block in enumerate(blocks):
+                searches = _Tables.of(f"{name}-{number}", block.value, window)
+                for batch, result in zip(chunk, results):
+                    for i, value in enumerate(batch["text"]):
+                        words = words_of(value.as_py())
+                        result[i] = len(words), *_search(words, searches, result[i][1], set(result[i][2]))
+            for batch, result in zip(chunk, results):
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["row"],
-                        batch["text"],
-                        pa.array(n_words, types.field("n_words").type),
-                        pa.array(hits, types.field("hits").type),
-                        pa.array(items, types.field("items").type),
+                        pa.array([n for n, _, _ in result], pa.int64()),
+                        pa.array([hits for _, hits, _ in result], pa.list_(pa.list_(pa.int32()))),
+                        pa.array([sorted(items) for _, _, items in result], pa.list_(pa.string())),
                     ],
-                    names=types.names,
+                    names=["row", "n_words", "hits", "items"],
                 )
 
-        found = found.mapInArrow(run, schema)
-    return found.select("row.*", "n_words", "hits", "items")
+    return rows.mapInArrow(run, found.schema).select("row.*", "n_words", "hits", "items")
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
+    """Successive batches in lists of at least so many bytes."""
+    chunk: list[pa.RecordBatch] = []
+    for batch in batches:
+        chunk.append(batch)
+        if sum(b.nbytes for b in chunk) >= size:
+            yield chunk
+            chunk = []
+    if chunk:
+        yield chunk
 
 
 def _search(words: list[bytes], searches: list[PassageSearch], hits: list, items: set) -> tuple[list, set]:

@@ -193,18 +193,20 @@ def _members(pieces: Iterator[bytes]) -> Iterator[tuple[bool, bytes]]:
             yield from ((False, x) for x in used)
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """One row per response or revisit record of the gzipped WARC files at
-    ``path``, with the columns of ``RECORD``.
-
-    ``spark.sql.files.maxPartitionBytes`` sets the size of the byte ranges.
-    Spark unpacks files whose names end in ``.gz`` by itself, from the start
-    only, so these are read whole instead, one per task and of at most 2 GB;
-    name archives differently to have them split.  A revisit has no payload.
-    Records of other types are skipped."""
-    split = (
-        spark.read.option("encoding", "ISO-8859-1")
-        .option("pathGlobFilter", "{*[^z],*[^g]z,*[^.]gz}")
+def archive_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """The bytes of the files at ``path``, cut at gzip magic numbers: the file,
+    where the task's byte range starts in it, and the piece.
+
+    Spark would unpack files named ``.gz`` from their start, in one task each.
+    It takes the codec whose ending sorts closest before the file's name, read
+    backwards, and none if that ending doesn't fit.  A codec for names ending
+    in ``.!.gz`` sorts between ``.gz`` and all usual names, so these files are
+    read as they are and split like any others."""
+    reader = spark.read.option("io.compression.codecs", "org.apache.hadoop.io.compress.PassthroughCodec")
+    for prefix in ("", "org.apache.hadoop.shaded."):  # Spark's own Hadoop library has renamed the option
+        reader = reader.option(f"{prefix}io.compress.passthrough.extension", ".!.gz")
+    return (
+        reader.option("encoding", "ISO-8859-1")
         .option("lineSep", MAGIC.decode("latin-1"))
         .text(path)
         .select(
@@ -213,10 +215,15 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").cast("binary").alias("piece"),
         )
     )
-    whole = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
-    found = split.unionByName(
-        whole.select(F.col("path").alias("file"), F.lit(0).cast("long").alias("start"), F.col("content").alias("piece"))
-    )
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """One row per response or revisit record of the gzipped WARC files at
+    ``path``, with the columns of ``RECORD``.
+
+    ``spark.sql.files.maxPartitionBytes`` sets the size of the byte ranges.  A
+    revisit has no payload.  Records of other types are skipped."""
+    found = archive_pieces(spark, path)
 
     def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, Iterator[bytes]]]:
         rows = ((f.as_py(), s.as_py(), p.as_py()) for b in batches for f, s, p in zip(*b.columns))

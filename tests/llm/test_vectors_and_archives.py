@@ -5,6 +5,7 @@ import gzip
 import hashlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from pricepool.llm import vector_index, warc
 from pricepool.llm.components import connected_components
@@ -88,6 +89,9 @@ def test_magic_numbers_inside_records(spark, tmp_path):
             rows = warc.read_archive(spark, str(tmp_path / "w")).collect()
             assert sorted(r["page_id"] for r in rows) == list(range(12)), size
             assert all(r["payload_digest"] == hashlib.sha1(r["payload"]).hexdigest() for r in rows)
+            if size == "700":  # several tasks read each file, whatever its name
+                ranges = warc.archive_pieces(spark, str(tmp_path / "w")).groupBy("file").agg(F.countDistinct("start").alias("n"))
+                assert [r["n"] > 3 for r in ranges.collect()] == [True, True]
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
