@@ -33,6 +33,12 @@ def feed_vs_pooled_minute_price(spark: SparkSession, data_dir: str) -> DataFrame
         (F.col("feed_price") - F.col("pooled_price")).alias("difference"))
 
 
+def feed_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of the feed that were lost, to be fetched again."""
+    use_utc(spark)
+    return feed.sequence_gaps(read_table(spark, data_dir, "feed_messages"))
+
+
 def stream_market_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """BTC-USD feed messages passed on unchanged: msg_seq, value."""
     use_utc(spark)
@@ -128,3 +134,13 @@ SELECT f.bucket, f.trades AS feed_trades, f.price AS feed_price, p.price AS pool
        f.price - p.price AS difference
 FROM ({STREAM_FEED_MINUTE_PRICE_SQL}) f
 JOIN ({MINUTE_POOLED_PRICE_SQL}) p ON f.bucket = p.bucket"""
+
+FEED_SEQUENCE_GAPS_SQL = f"""
+WITH seen AS (
+  SELECT CAST(value->>'$.sequence' AS BIGINT) AS n,
+         min(CAST(TRY_CAST(value->>'$.time' AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP)) AS ts
+  FROM (SELECT CASE WHEN {_VALID} THEN value END AS value FROM feed_messages)
+  WHERE json_type(value, '$.sequence') IN ('BIGINT', 'UBIGINT') GROUP BY 1),
+steps AS (SELECT lag(n) OVER (ORDER BY n) AS before, n, lag(ts) OVER (ORDER BY n) AS before_ts, ts FROM seen)
+SELECT before + 1 AS first_missing, n - 1 AS last_missing, n - before - 1 AS missing, before_ts, ts AS after_ts
+FROM steps WHERE n > before + 1"""

@@ -4,8 +4,8 @@ trade, and a running per-minute price.
 Redelivered copies of a message can land days after the original, longer
 than any sensible watermark, so trades are de-duplicated against the sink
 itself: the trade table is partitioned by UTC day of the trade time, a copy
-has the same time as its original, and each micro-batch anti-joins only the
-day partitions its trades fall in.  The per-minute table is then recomputed
+has the same time as its original, and an index of the stored keys tells which
+trades are new without reading their days.  The per-minute table is then recomputed
 for those days from the trade table, so a replayed or restarted batch
 neither loses nor double counts a trade.
 """
@@ -14,13 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricepool.functions.parse import decimal_number, json_object
 from pricepool.functions.time import bucket_start, bucket_ts, parse_utc_time
 from pricepool.session import use_utc
 from pricepool.sources.folders import read_parquet_or_none, replace_partitions
+from pricepool.sources.history import append_new
 from pricepool.streaming.sources import run_available, run_batches
 
 TRADE_KEY = ("product_id", "trade_id")
@@ -43,6 +44,30 @@ def invalid_messages(messages: DataFrame) -> DataFrame:
     return messages.where(~json_object("value")).select("msg_seq", "received_at", "value")
 
 
+def sequence_gaps(messages: DataFrame, block: int = 1_000_000) -> DataFrame:
+    """Runs of sequence numbers that no message carries, between the smallest
+    and the largest number seen: first_missing, last_missing, missing, and the
+    times of the messages on either side (the earliest, if a number came twice;
+    null if none has a time).
+
+    Numbers are put in order within blocks of ``block`` successive ones, which
+    spread over the tasks; only each block's ends meet in one place."""
+    fields = F.from_json("value", "struct<sequence bigint, time string>")
+    seen = (
+        _objects(messages).select(fields.alias("m"))
+        .where("m.sequence IS NOT NULL")
+        .groupBy(F.col("m.sequence").alias("number"))
+        .agg(F.min(parse_utc_time("m.time")).alias("ts"))
+        .select(F.floor(F.col("number") / block).alias("block"), F.struct("number", "ts").alias("seen"))
+    )
+    inside = seen.select(F.lag("seen").over(Window.partitionBy("block").orderBy("seen")).alias("before"), F.col("seen").alias("after"))
+    ends = seen.groupBy("block").agg(F.min("seen").alias("after"), F.max("seen").alias("last"))
+    between = ends.select(F.lag("last").over(Window.orderBy("block")).alias("before"), "after")
+    return inside.unionByName(between).where("after.number > before.number + 1").selectExpr(
+        "before.number + 1 AS first_missing", "after.number - 1 AS last_missing",
+        "after.number - before.number - 1 AS missing", "before.ts AS before_ts", "after.ts AS after_ts")
+
+
 # Fields of a match message; prices and sizes arrive as decimal text.
 MATCH_SCHEMA = (
     "struct<type string, product_id string, trade_id bigint, side string,"
@@ -71,27 +96,10 @@ def match_trades(messages: DataFrame) -> DataFrame:
     return rows.where(ok).select("product_id", "trade_id", "side", "price", "size", "ts")
 
 
-def _days(df: DataFrame) -> list:
-    return sorted(r[0] for r in df.select("day").distinct().collect())
-
-
 def merge_new_trades(batch: DataFrame, trades_path: str) -> list:
     """Append the batch's trades not yet stored (by product_id, trade_id) to
     the day-partitioned trade table; returns the days the batch touches."""
-    spark = batch.sparkSession
-    rows = batch.withColumn("day", F.to_date("ts")).dropDuplicates(list(TRADE_KEY))
-    rows = rows.persist()
-    days = _days(rows)
-    if days:
-        stored = read_parquet_or_none(spark, trades_path)
-        if stored is not None:
-            seen = stored.where(F.col("day").isin(days)).select(*TRADE_KEY)
-            rows_new = rows.join(seen, list(TRADE_KEY), "left_anti")
-        else:
-            rows_new = rows
-        rows_new.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(trades_path)
-    rows.unpersist()
-    return days
+    return append_new(batch.withColumn("day", F.to_date("ts")), trades_path, TRADE_KEY)
 
 
 def compact_trades(spark: SparkSession, trades_path: str, target: str) -> None:
