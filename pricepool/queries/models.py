@@ -10,11 +10,17 @@ from pricepool.functions.time import minute_label_to_ts
 from pricepool.models import compare as C
 from pricepool.models.evaluate import r2_row
 from pricepool.models.features import FEATURES, LABEL, assign_split, rows_from_history, rows_from_table
+from pricepool.models.forecast import forecast_next_hour, hourly_cases
 from pricepool.models.network import fit_network
 from pricepool.models.regressors import fit_linear, fit_tree, linear_terms, predict
 from pricepool.models.storage import load_models, save_models
+from pricepool.models.tuning import tune_depth
+from pricepool.operators.indicators import bucket_mean
+from pricepool.operators.lead_lag import hourly_changes, hourly_usd_price, lagged_correlations
 from pricepool.operators.topk import skip_first
+from pricepool.operators.valuation import value_trades
 from pricepool.plans.price_tables import minute_price_table
+from pricepool.queries.prices import USD_TRADE_LEDGER_SQL
 from pricepool.session import new_work_dir, use_utc
 from pricepool.sources.files import scan_price_table, write_price_table
 from pricepool.sources.tables import read_table
@@ -118,6 +124,34 @@ def backtest_price_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.backtest(_rows(spark, data_dir))
 
 
+def _valued_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return value_trades(read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "fx_rates"))
+
+
+def forecast_hourly_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next hour's price as three models forecast it, beside the price it
+    had and the current one."""
+    cases = hourly_cases(
+        _valued_trades(spark, data_dir), read_table(spark, data_dir, "dominance"), read_table(spark, data_dir, "market_caps"))
+    return forecast_next_hour(cases, new_work_dir(spark, "forecast-models"))
+
+
+def indicator_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether dominance and market cap move before or after the price."""
+    price = hourly_changes(hourly_usd_price(_valued_trades(spark, data_dir)), "price")
+    dominance = bucket_mean(read_table(spark, data_dir, "dominance"), "percent", "hour", "value")
+    caps = bucket_mean(read_table(spark, data_dir, "market_caps"), "cap", "hour", "value")
+    return lagged_correlations(
+        {"dominance": hourly_changes(dominance, "value"), "market_cap": hourly_changes(caps, "value")}, price)
+
+
+def tune_tree_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of price trees of several depths on rows held out in turn; the
+    best one is stored."""
+    return tune_depth(_rows(spark, data_dir), new_work_dir(spark, "price-tree"))
+
+
 _ROWS_SQL = """
   SELECT time_label, dominance_pct, market_cap, price,
          epoch(strptime(time_label, '%Y-%m-%d %H:%M'))::BIGINT AS epoch_s,
@@ -169,3 +203,31 @@ WITH p AS ({LINEAR_TEST_PREDICTIONS_SQL}),
 s AS (SELECT count(*) AS n, sum((price - prediction) * (price - prediction)) AS sse,
              sum((price - (SELECT avg(price) FROM p)) * (price - (SELECT avg(price) FROM p))) AS sst FROM p)
 SELECT n, sse, sst, 1 - sse / sst AS r2 FROM s"""
+
+_HOURLY_PRICE = f"""
+  SELECT CAST(floor(epoch_s) AS BIGINT) // 3600 AS h, avg(price * rate) AS v
+  FROM ({USD_TRADE_LEDGER_SQL}) WHERE rate IS NOT NULL GROUP BY 1"""
+
+_CHANGES = """SELECT a.h, a.v / b.v - 1 AS c FROM ({0}) a JOIN ({0}) b ON a.h = b.h + 1 WHERE b.v <> 0"""
+
+INDICATOR_LEAD_LAG_SQL = f"""
+WITH p AS ({_CHANGES.format(_HOURLY_PRICE)}),
+i AS (
+  SELECT 'dominance' AS indicator, * FROM ({_CHANGES.format(
+      "SELECT epoch_s // 3600 AS h, avg(percent) AS v FROM dominance WHERE percent IS NOT NULL GROUP BY 1")})
+  UNION ALL
+  SELECT 'market_cap', * FROM ({_CHANGES.format(
+      "SELECT epoch_s // 3600 AS h, avg(cap) AS v FROM market_caps WHERE cap IS NOT NULL GROUP BY 1")})),
+grid AS (SELECT indicator, CAST(lag AS INTEGER) AS lag FROM (VALUES ('dominance'), ('market_cap')) n(indicator), range(-24, 25) r(lag))
+SELECT g.indicator, g.lag, count(p.c) AS pairs,
+       CASE WHEN min(i.c) FILTER (p.c IS NOT NULL) < max(i.c) FILTER (p.c IS NOT NULL) AND min(p.c) < max(p.c)
+            THEN corr(i.c, p.c) END AS correlation
+FROM grid g LEFT JOIN i ON g.indicator = i.indicator LEFT JOIN p ON p.h = i.h + g.lag GROUP BY 1, 2"""
+
+HOURLY_FORECAST_CASES_SQL = f"""
+WITH p AS ({_HOURLY_PRICE}),
+d AS (SELECT epoch_s AS s, avg(percent) AS v FROM dominance WHERE percent IS NOT NULL GROUP BY 1),
+c AS (SELECT epoch_s AS s, avg(cap) AS v FROM market_caps WHERE cap IS NOT NULL GROUP BY 1)
+SELECT p.h * 3600 AS epoch_s, p.v AS price, d.v AS dominance_pct, c.v AS market_cap, f.v AS label,
+       row_number() OVER (ORDER BY p.h) AS place
+FROM p ASOF JOIN d ON p.h * 3600 + 3599 >= d.s ASOF JOIN c ON p.h * 3600 + 3599 >= c.s LEFT JOIN p f ON f.h = p.h + 1"""
