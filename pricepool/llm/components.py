@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepool.llm.steps import written
+from pricepool.llm.steps import with_totals, written
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -16,7 +16,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     neighbours to its smallest one, then its smaller neighbours to the
     smallest.  The number of steps grows with the logarithm of the longest
     chain.  The links stay in Spark and are written between steps; the driver
-    sees one count and one checksum.  Links with a null end are ignored.
+    sees counts and one checksum.  Links with a null end are ignored.
     """
     edges = written(
         links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
@@ -27,13 +27,10 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     seen = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = (
-            both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        )
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        near = with_totals(both, "u", F.min("v").alias("m"))
+        large = near.where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct()
         small = (
-            large.join(least, "u")
+            with_totals(written(large, "links-to-smallest"), "u", F.min("v").alias("m"))
             .select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
             .select("e.u", "e.v")
             .where("u != v")

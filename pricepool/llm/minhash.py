@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from pricepool.llm.components import connected_components
 from pricepool.llm.hashing import mix, repeats_told_apart, shingle_hashes, text_bytes, text_slices, word_hashes
-from pricepool.llm.steps import compare_within, linked_groups, written
+from pricepool.llm.steps import linked_groups, ties_within, with_totals, written
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -171,17 +171,17 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     buckets = written(
         bands.join(shared.select("bucket"), "bucket").distinct().join(contents.select("content", "signature"), "content"), "buckets"
     )
-    likely = connected_components(compare_within(buckets, "bucket", _likely_links, "a bigint, b bigint"), "a", "b")
-    links = compare_within(_with_shingles(docs, id_column, text, contents, likely), "family", _exact_links, "a bigint, b bigint", block_rows=500, task_rows=500)
+    likely = connected_components(ties_within(buckets, "bucket", "content", _likely_links), "a", "b")
+    links = ties_within(_with_shingles(docs, id_column, text, contents, likely), "family", "content", _exact_links, block_rows=500, task_rows=500)
     classes = connected_components(links, "a", "b")
 
-    members = (
+    members = written(
         signed.where("content IS NOT NULL").groupBy("content").agg(F.min("id").alias("id"), F.count("*").alias("n"))
         .join(classes.withColumnRenamed("node", "content"), "content", "left")
-        .select("content", F.coalesce("root", "content").alias("class"), "id", "n")
+        .select("content", F.coalesce("root", "content").alias("class"), "id", "n"),
+        "class-members",
     )
-    totals = members.groupBy("class").agg(F.min("id").alias("class_id"), F.sum("n").alias("class_size"))
-    found = members.select("content", "class").join(totals, "class")
+    found = with_totals(members, "class", F.min("id").alias("class_id"), F.sum("n").alias("class_size")).drop("id", "n")
     return signed.join(found, "content", "left").select(
         F.col("id").alias(id_column),
         F.when(F.col("content").isNull(), F.col("id")).otherwise(F.col("class_id")).alias("class_id"),

@@ -40,6 +40,19 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_totals(rows: DataFrame, key: str, *totals: Column, hot_keys: int = 10_000) -> DataFrame:
+    """Adds aggregates over all rows with the same ``key``; rows without one go.
+
+    Keys that hold more than their share of the rows are fewer than ``hot_keys``,
+    so their totals are broadcast and their rows stay where they are.  Only the
+    others are joined by key.  ``rows`` is read several times."""
+    share = max(1_000, rows.count() // hot_keys)
+    by_key = rows.groupBy(key).agg(*totals, F.count("*").alias("_rows"))
+    hot = F.broadcast(by_key.where(F.col("_rows") > share))
+    others = rows.join(hot.select(key), key, "left_anti").join(by_key.where(F.col("_rows") <= share), key)
+    return rows.join(hot, key).unionByName(others).drop("_rows")
+
+
 def running_total(
     df: DataFrame, group: str, order: list[str], value: Column, name: str, rows_per_block: int = 5_000, block: Column | None = None
 ) -> DataFrame:
@@ -144,6 +157,35 @@ def compare_within(
     )
 
 
+def ties_within(
+    rows: DataFrame,
+    group: str,
+    node: str,
+    compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    block_rows: int = 1_000,
+    task_rows: int = 4_000,
+) -> DataFrame:
+    """(a, b): ties that connect all nodes of a group that ``compare`` connects.
+
+    ``compare(a, b)`` ties the rows of both to the first row that they are
+    connected with.  In a group of more than ``block_rows`` rows, each block
+    first meets the group's smallest node.  Rows connected with that node are one
+    class already, so only the rest still has to meet the whole group.  A group
+    of nearly equal rows thus costs work in proportion to its size."""
+    schema = "a bigint, b bigint"
+    sizes = rows.groupBy(group).agg(F.min(node).alias("_first"), F.count("*").alias("_size"))
+    large = written(sizes.where(F.col("_size") > block_rows).select(group, "_first"), "large-groups")
+    if large.isEmpty():
+        return compare_within(rows, group, compare, schema, block_rows=block_rows, task_rows=task_rows)
+    ties = compare_within(rows.join(large, group, "left_anti"), group, compare, schema, block_rows=block_rows, task_rows=task_rows)
+    large = rows.join(large, group)
+    members, firsts = large.select(rows.columns), large.where(F.col(node) == F.col("_first")).select(rows.columns)
+    to_first = written(compare_within(members, group, lambda m, q: compare(q, m), schema, firsts, block_rows, task_rows), "ties-to-first")
+    settled = to_first.select(F.col("a").alias(node), F.col("b").alias("_first")).distinct()
+    rest = large.where(F.col(node) != F.col("_first")).join(settled, [node, "_first"], "left_anti").select(rows.columns)
+    return ties.unionByName(to_first).unionByName(compare_within(members, group, compare, schema, rest, block_rows, task_rows))
+
+
 def linked_groups(linked: np.ndarray) -> np.ndarray:
     """For a symmetric matrix of links: each row's lowest connected row."""
     n = len(linked)
