@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricepool.llm.steps import running_total, written
+from pricepool.llm.steps import running_total, stored_order, written
 
 MAX_REPEATS = 3
 
@@ -55,12 +55,13 @@ def demand_time(share: Column, tilt: Column) -> Column:
     return 2 * share / ((1 - tilt) + F.sqrt((1 - tilt) * (1 - tilt) + 4 * tilt * share))
 
 
-def mix_documents(
+def plan_mix(
     docs: DataFrame, id_column: str = "doc_id", text: str = "text", source: str = "source", max_repeats: int = MAX_REPEATS
 ) -> DataFrame:
-    """One row per document: id, two hashes of id and text, size, source_size, target,
-    taken (its words in the mix, repeats counted) and ``positions``, the times
-    in 0..1 at which it is trained on.
+    """One row per document: id, two hashes of id and text, source_key, before (words
+    of its source that stand before it), size, source_size, target, taken (its words
+    in the mix, repeats counted) and ``positions``, the times in 0..1 at which it is
+    trained on.
 
     Within a source, documents stand in a hashed order and are repeated as a
     whole until the target is reached, so a source's taken words differ from
@@ -91,6 +92,8 @@ def mix_documents(
         F.col("id").alias(id_column),
         "row_key",
         "row_check",
+        "source_key",
+        "before",
         "size",
         "source_size",
         "target",
@@ -101,6 +104,27 @@ def mix_documents(
     )
 
 
+def mix_documents(
+    docs: DataFrame, id_column: str = "doc_id", text: str = "text", source: str = "source", max_repeats: int = MAX_REPEATS
+) -> DataFrame:
+    """The rows of ``plan_mix`` with ``places``: where the document and its repeats
+    stand once the whole mix is sorted by time, counted from 0 without gaps.
+
+    Documents that are never taken have no places."""
+    plan = written(plan_mix(docs, id_column, text, source, max_repeats), "mix-plan")
+    columns = [c for c in plan.columns if c not in ("source_key", "before")]
+    taken = plan.where("taken > 0").select("source_key", "before", F.struct(*columns).alias("row"), F.explode("positions").alias("position"))
+    ordered = written(taken.orderBy("position", "row.row_key", "source_key", "before"), "mix-order")
+    block, number = stored_order(ordered)
+    numbered = running_total(
+        ordered.withColumn("number", number).withColumn("mix", F.lit(0)), "mix", ["number"], F.lit(1), "place", block=block
+    )
+    # Documents with words have different numbers of words before them.
+    placed = numbered.groupBy("source_key", "before").agg(F.first("row").alias("row"), F.sort_array(F.collect_list("place")).alias("places"))
+    unused = plan.where("taken = 0").select(*columns, F.array().cast("array<bigint>").alias("places"))
+    return placed.select("row.*", "places").unionByName(unused)
+
+
 def training_order(docs: DataFrame, id_column: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The mixed documents with their own columns, sorted by training position
     over all output files; a document used twice is there twice.
@@ -108,7 +132,7 @@ def training_order(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     Rows that share an id and a text count as repeats of each other and keep
     one row for each of their positions."""
     key, check = F.xxhash64(id_column, text).alias("_key"), F.hash(text, id_column).alias("_check")
-    plan = mix_documents(docs, id_column, text, source).select(
+    plan = plan_mix(docs, id_column, text, source).select(
         F.col("row_key").alias("_key"), F.col("row_check").alias("_check"), F.explode("positions").alias("_position")
     )
     rows = docs.select(key, check, F.struct(*docs.columns).alias("row")).groupBy("_key", "_check").agg(F.first("row").alias("row"))

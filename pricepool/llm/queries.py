@@ -49,9 +49,10 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document adds to a mix of all sources, and when."""
+    """How many words each document adds to a mix of all sources, and when:
+    its times and its places in the training order."""
     mixed = mixing.mix_documents(_table(spark, data_dir, "documents"))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "positions")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "positions", "places")
 
 
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:

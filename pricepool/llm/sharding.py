@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricepool.llm.steps import running_total
+from pricepool.llm.steps import running_total, stored_order
 
 #: Region name -> rack name -> shard number -> weight.
 Tree = dict[str, dict[str, dict[int, float]]]
@@ -91,13 +91,11 @@ def assign_shards_in_order(docs: DataFrame, tree: Tree, key: str = "doc_id", row
 
     ``docs`` must be read from the Parquet files of one folder, unchanged."""
     columns = [c for c in docs.columns if c not in ("shard", "slot")]
-    stored = docs.metadataColumn("_metadata")
+    block, number = stored_order(docs, rows_per_block)
     rows = docs.select(
         F.struct(*columns).alias("row"),
         shard_of(F.col(key), tree).alias("shard"),
-        stored["file_name"].alias("file"),
-        stored["row_index"].alias("number"),
+        block.alias("block"),
+        number.alias("number"),
     )
-    # Part numbers of more than five digits make longer names, which come later.
-    block = F.struct(F.length("file"), "file", F.floor(F.col("number") / rows_per_block))
-    return running_total(rows, "shard", ["number"], F.lit(1), "slot", block=block).select("row.*", "shard", "slot")
+    return running_total(rows, "shard", ["number"], F.lit(1), "slot", block=F.col("block")).select("row.*", "shard", "slot")

@@ -210,6 +210,18 @@ def test_mix_meets_its_targets(spark, corpus):
     assert ordered.count() == rows.select(F.sum(F.size("positions"))).first()[0]
 
 
+def test_places_follow_the_training_order(spark, tmp_path):
+    docs = spark.range(400).selectExpr("id AS doc_id", "repeat('word ', int(id % 7)) AS text", "string(id % 4) AS source")
+    rows = mixing.mix_documents(docs.unionByName(docs.where("doc_id < 40"))).collect()
+    assert len(rows) == 440 and all(len(r["places"]) == len(r["positions"]) for r in rows)
+    uses = sorted((place, time) for r in rows for place, time in zip(r["places"], sorted(r["positions"])))
+    assert [place for place, _ in uses] == list(range(len(uses)))
+    assert [time for _, time in uses] == sorted(time for _, time in uses)
+
+    placed = sorted((place, r["doc_id"]) for r in mixing.mix_documents(docs).collect() for place in r["places"])
+    assert [i for _, i in placed] == [r["doc_id"] for r in mixing.training_order(docs).collect()]
+
+
 def test_quality_rules_on_held_out_texts(spark):
     import random
 
