@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from pricepool.llm.components import connected_components
 from pricepool.llm.steps import compare_within, linked_groups, written
 
-#: The centres and codes are fitted on at most so many vectors, those with the
-#: smallest hashes; every vector is indexed.
-FIT_ROWS = 100_000
+#: The centres and codes are fitted on about so many vectors at most, those with
+#: the smallest hashes, and on fewer if they would take more bytes than this; every
+#: vector is indexed.
+FIT_ROWS, FIT_BYTES = 100_000, 128 << 20
 
 #: Groups of dimensions with a code each, and codes per group.
 GROUPS, CODES = 8, 64
@@ -67,19 +68,25 @@ def _distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.maximum((x * x).sum(1)[:, None] + (y * y).sum(1)[None, :] - 2 * x @ y.T, 0)
 
 
+def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Each row's nearest centre; about a million distances are held at a time."""
+    rows = max(1, 1_000_000 // len(centres))
+    return np.concatenate([_distances(x[i : i + rows], centres).argmin(1) for i in range(0, len(x), rows)])
+
+
 def _centres(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     """k-means from evenly spaced rows; empty centres keep their place."""
     centres = x[np.linspace(0, len(x) - 1, k).astype(int)].copy()
     for _ in range(rounds):
-        nearest = np.concatenate([_distances(part, centres).argmin(1) for part in np.array_split(x, len(x) // 5_000 + 1)])
-        order = np.argsort(nearest, kind="stable")
-        used, starts, counts = np.unique(nearest[order], return_index=True, return_counts=True)
-        centres[used] = np.add.reduceat(x[order], starts) / counts[:, None]
+        nearest = _nearest(x, centres)
+        counts = np.bincount(nearest, minlength=k)
+        sums = np.stack([np.bincount(nearest, column, k) for column in x.T], axis=1)
+        centres[counts > 0] = sums[counts > 0] / counts[counts > 0, None]
     return centres
 
 
 def _unit(vectors: list | np.ndarray) -> np.ndarray:
-    x = np.array([np.asarray(v, np.float64) for v in vectors])
+    x = np.array(vectors, np.float64)
     x /= np.abs(x).max(axis=1, keepdims=True)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
@@ -89,7 +96,7 @@ def fit_index(sample: np.ndarray, rows: int) -> VectorIndex:
     has members."""
     lists = max(1, min(int(np.sqrt(rows)), len(sample) // 10))
     centres = _centres(sample, lists)
-    residuals = sample - centres[_distances(sample, centres).argmin(1)]
+    residuals = sample - centres[_nearest(sample, centres)]
     groups = np.array_split(np.arange(sample.shape[1]), min(GROUPS, sample.shape[1]))
     codes = np.zeros((len(groups), CODES, len(groups[0])))
     for g, dims in enumerate(groups):
@@ -162,12 +169,25 @@ def near_duplicate_vectors(
     )
 
 
+def _fit_sample(contents: DataFrame, n: int) -> np.ndarray:
+    """The vectors with the smallest hashes, in their order.
+
+    Hashes spread evenly, so a bound on them picks the rows without a sort, and
+    Arrow brings them as one block of numbers."""
+    size = contents.select(F.size("vector")).first()[0]
+    share = min(FIT_ROWS, FIT_BYTES // (8 * size)) / n
+    if share < 1:
+        contents = contents.where(F.col("content") < int(share * 2**64) - 2**63)
+    table = contents.select("content", "vector").toArrow()
+    vectors = table["vector"].combine_chunks().flatten().to_numpy().reshape(-1, size)
+    return vectors[np.argsort(table["content"].to_numpy())]
+
+
 def _links_of_length(contents: DataFrame, cosine: float, exact: bool) -> DataFrame:
     """(content, links, tied): parts of each vector's number of links, and
     ties that connect what the links connect."""
     n = contents.count()
-    sample = contents.select("vector").orderBy("content").limit(FIT_ROWS).toPandas()["vector"]
-    index = fit_index(_unit(sample.to_list()), n)
+    index = fit_index(_unit(_fit_sample(contents, n)), n)
     shared = contents.sparkSession.sparkContext.broadcast(index)
     radius = np.sqrt(2 * (1 - cosine))
 

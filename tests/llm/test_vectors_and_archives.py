@@ -3,6 +3,7 @@
 import glob
 import gzip
 import hashlib
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -47,6 +48,24 @@ def test_vectors_of_low_rank_keep_their_links(spark):
     assert links(exact=True) == want
 
 
+def test_fitting_an_index_holds_little_more_than_its_sample():
+    sample = np.random.default_rng(4).normal(size=(20_000, 8))
+    tracemalloc.start()
+    index = vector_index.fit_index(sample, 1_000_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(index.centres) == 1_000 and peak < 60 << 20
+
+
+def test_an_index_is_fitted_on_the_smallest_hashes(spark, monkeypatch):
+    rows = spark.range(4_000).select(F.xxhash64("id").alias("content"), F.array(F.col("id").cast("double"), F.lit(1.0)).alias("vector"))
+    ordered = [r["vector"] for r in rows.orderBy("content").collect()]
+    assert vector_index._fit_sample(rows, 4_000).tolist() == ordered
+    monkeypatch.setattr(vector_index, "FIT_ROWS", 1_000)
+    some = vector_index._fit_sample(rows, 4_000).tolist()
+    assert 800 < len(some) < 1_200 and some == ordered[: len(some)]
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(7, i) for i in range(8, 60)]
