@@ -41,6 +41,9 @@ STATISTICS = [
     "beyond_ascii",
 ]
 
+#: Labelled rows for each partition that the weights are fitted over.
+ROWS_PER_PARTITION = 20_000
+
 _ASCII = np.arange(256)
 #: Which bytes each share counts.
 _SHARES = {
@@ -184,6 +187,8 @@ def fit_rules(
     held = F.array(*[_holds(rule, F.col("statistics")).cast("double") for rule in rules])
     # Rows that meet the same rules are summed up before the fit.
     patterns = labelled.select(held.alias("held"), "label").groupBy("held", "label").agg(F.count("*").cast("double").alias("n"))
+    # The fit passes over them up to a hundred times, so few rows lie in few partitions.
+    patterns = patterns.coalesce(max(1, sum(counts.values()) // ROWS_PER_PARTITION))
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=50, weightCol="n", standardization=False).fit(
         patterns.select(array_to_vector("held").alias("features"), "label", "n")
     )

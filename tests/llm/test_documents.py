@@ -222,6 +222,26 @@ def test_places_follow_the_training_order(spark, tmp_path):
     assert [i for _, i in placed] == [r["doc_id"] for r in mixing.training_order(docs).collect()]
 
 
+def test_few_labelled_rows_are_weighed_in_few_partitions(spark, monkeypatch):
+    seen = []
+    fit = quality.LogisticRegression.fit
+
+    def counted(self, patterns):
+        seen.append(patterns.rdd.getNumPartitions())
+        return fit(self, patterns)
+
+    monkeypatch.setattr(quality.LogisticRegression, "fit", counted)
+    width = len(quality.STATISTICS)
+    rows = spark.createDataFrame([([float(i % 7 + j) for j in range(width)], int(i % 7 > 3)) for i in range(80)], "statistics array<double>, label int")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        model = quality.fit_rules(rows)
+    finally:
+        spark.conf.unset(setting)
+    assert seen == [1] and model.rules
+
+
 def test_quality_rules_on_held_out_texts(spark):
     import random
 
