@@ -4,19 +4,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pricepool.models.evaluate import summary_frame
-from pricepool.models.features import LABEL, hash_bucket
-from pricepool.models.regressors import fit_tree, predict
+from pricepool.models.features import hash_bucket
+from pricepool.models.regressors import fit_tree
+from pricepool.models.tree_growth import held_out_errors
 
 
 def tune_depth(
-    rows: DataFrame, path: str, depths: Sequence[int] = (0, 5, 10, 20, 30), folds: int = 5, seed: int = 42, at_once: int = 4,
+    rows: DataFrame, path: str, depths: Sequence[int] = (0, 5, 10, 20, 30), folds: int = 5, seed: int = 42,
 ) -> DataFrame:
     """depth, n, rmse and chosen: how well trees of each depth predict rows that
     they were not fitted on.  The tree of the chosen depth, fitted on all rows,
@@ -24,26 +22,15 @@ def tune_depth(
 
     A row's fold follows from its time_label, so rows of one minute share it.
     Errors are pooled over all rows; of equally good depths the smallest is
-    chosen.  ``at_once`` fits share the cluster.  The rows must lie in at
-    least two folds."""
+    chosen.  The trees of all folds and depths are grown together.  The rows
+    must lie in at least two folds."""
     rows = rows.withColumn("fold", hash_bucket("time_label", seed, folds)).persist()
     parts = sorted(r[0] for r in rows.select("fold").distinct().collect())
     if len(parts) < 2:
         raise ValueError("cross-validation needs rows in at least two folds")
 
-    def score(task: tuple[int, int]) -> tuple[int, int, float]:
-        depth, fold = task
-        tree = fit_tree(rows.where(F.col("fold") != fold), max_depth=depth)
-        errors = predict(tree, rows.where(F.col("fold") == fold)).agg(F.count(LABEL), F.sum((F.col(LABEL) - F.col("prediction")) ** 2))
-        return depth, *errors.first()
-
-    with ThreadPoolExecutor(at_once) as pool:
-        deepest_first = [(d, f) for d in sorted(depths, reverse=True) for f in parts]
-        scores = list(pool.map(inheritable_thread_target(rows.sparkSession)(score), deepest_first))
-    found = []
-    for depth in depths:
-        n = sum(s[1] for s in scores if s[0] == depth)
-        found.append((depth, n, math.sqrt(math.fsum(s[2] for s in scores if s[0] == depth) / n)))
+    errors = held_out_errors(rows, depths, parts)
+    found = [(depth, n, math.sqrt(squares / n)) for depth, (n, squares) in errors.items()]
     best = min(found, key=lambda f: (f[2], f[0]))[0]
     fit_tree(rows, max_depth=best).save(path)
     rows.unpersist()

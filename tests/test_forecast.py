@@ -5,6 +5,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from pricepool.models import tuning
+from pricepool.models.regressors import fit_tree, predict
+from pricepool.models.tree_growth import held_out_errors
 from pricepool.models.tuning import tune_depth
 from pricepool.operators.lead_lag import lagged_correlations
 from pricepool.queries import models
@@ -56,3 +59,26 @@ def test_depth_is_chosen_by_held_out_errors(spark, tmp_path):
     assert (tmp_path / "tree" / "metadata").exists()
     with pytest.raises(ValueError, match="two folds"):
         tune_depth(frame.limit(1), str(tmp_path / "other"))
+
+
+def test_errors_of_trees_grown_together_equal_those_of_single_trees(spark):
+    # A made-up price over three features with repeated values.
+    rows = [(i % 3, i * 17 % 40, i * 29 % 23, i * 7 % 11, float((i * 17 % 40) ** 2 + 50 * (i * 29 % 23) + i * 31 % 13)) for i in range(300)]
+    frame = spark.createDataFrame(rows, "fold long, a long, b long, c long, label double")
+    found = held_out_errors(frame, (0, 2, 4), [0, 1, 2], ("a", "b", "c"))
+    for depth, (n, squares) in found.items():
+        want = 0.0
+        for fold in range(3):
+            tree = fit_tree(frame.where(F.col("fold") != fold), ("a", "b", "c"), max_depth=depth)
+            scored = predict(tree, frame.where(F.col("fold") == fold), ("a", "b", "c"))
+            want += scored.agg(F.sum((F.col("label") - F.col("prediction")) ** 2)).first()[0]
+        assert n == 300 and squares == pytest.approx(want, rel=1e-6)
+
+
+def test_choosing_a_depth_fits_one_tree_at_the_driver(spark, tmp_path, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(tuning, "fit_tree", lambda rows, **k: fitted.append(k) or fit_tree(rows, **k))
+    rows = [(f"2018-01-01 {h:02d}:00", h, 1.0, 1.0, float(h // 6)) for h in range(24)]
+    frame = spark.createDataFrame(rows, "time_label string, epoch_s long, dominance_pct double, market_cap double, label double")
+    best = [r["depth"] for r in tune_depth(frame, str(tmp_path / "tree"), depths=(0, 3)).collect() if r["chosen"]]
+    assert fitted == [{"max_depth": best[0]}]
